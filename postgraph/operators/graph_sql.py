@@ -179,3 +179,19 @@ SELECT d.language, d.count, coalesce(l.name, 'Not available') AS name FROM (
 LEFT JOIN languages l ON l.code = d.language""")
 REPOST_DISTRIBUTION = _with(GRAPH_CTE, """
 SELECT retweet, count(*)::BIGINT AS count FROM posts GROUP BY retweet""")
+
+WALK_TRANSITIONS = _with(GRAPH_CTE, """
+SELECT src, dst,
+       (coalesce(sum(weight) OVER (PARTITION BY src ORDER BY dst
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::BIGINT AS lo,
+       (sum(weight) OVER (PARTITION BY src ORDER BY dst
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS hi,
+       (sum(weight) OVER (PARTITION BY src))::BIGINT AS total
+FROM edges""")
+USER_LANGUAGE = _with(GRAPH_CTE, """
+SELECT v.id, f.language FROM vertices v LEFT JOIN (
+  SELECT src AS id, language,
+         row_number() OVER (PARTITION BY src ORDER BY timestamp_ms, tweet_id, language NULLS LAST) AS r
+  FROM mentions) f ON f.id = v.id AND f.r = 1""")
+LANGUAGE_VERTICES = _with(GRAPH_CTE, """
+SELECT DISTINCT user_name AS id FROM posts WHERE language = 'en'""")
