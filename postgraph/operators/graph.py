@@ -299,26 +299,35 @@ def largest_components(components: DataFrame, k: int = 5) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, vertices: DataFrame, reset: float = 0.15, max_iter: int = 10,
-             reverse: bool = False) -> DataFrame:
+             reverse: bool = False, checkpoint_every: int = 3) -> DataFrame:
     """Fixed-iteration unweighted PageRank.
 
     Every rank starts at 1; each round r(v) = reset + (1 - reset) * sum of
     r(u) / outdeg(u) over edges u -> v.  Rank held by vertices without
     out-edges is not redistributed.  Ranks are finally scaled to sum to |V|.
+
+    Only the incoming sums are carried between rounds: a vertex without
+    in-edges always has rank ``reset``, so a round is one join of the edge
+    table with the previous sums and one aggregation by destination.  The
+    vertex table is joined once, at the end.
     """
     e = edges.select("src", "dst")
     if reverse:
         e = reverse_edges(e)
-    e = e.distinct()
+    e = e.where(F.col("src") != F.col("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     share = cut_lineage(e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    ids = vertices.select("id")
-    ranks = ids.select("id", F.lit(1.0).alias("r"))
-    for _ in range(max_iter):
-        sent = (ranks.join(share, ranks["id"] == share["src"])
-                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("s")))
-        ranks = cut_lineage(ids.join(sent, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("r")))
+    damp = F.lit(1.0 - reset)
+    sums = share.groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("s"))
+    for i in range(1, max_iter):
+        if i % checkpoint_every == 0:
+            sums = cut_lineage(sums)
+        prev = sums.select(F.col("id").alias("src"), "s")
+        rank = F.lit(reset) + damp * F.coalesce(F.col("s"), F.lit(0.0))
+        sums = (share.join(prev, "src", "left")
+                .groupBy(F.col("dst").alias("id")).agg(F.sum(rank * F.col("w")).alias("s")))
+    ranks = cut_lineage(vertices.select("id").join(sums, "id", "left").select(
+        "id", (F.lit(reset) + damp * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
     n, total = ranks.agg(F.count(F.lit(1)), F.sum("r")).first()
     scale = float(n) / total if total else 1.0
     return ranks.select("id", (F.col("r") * F.lit(scale)).alias("pagerank"))

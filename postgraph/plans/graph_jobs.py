@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postgraph.operators import graph as G
 from postgraph.operators import stats as St
 from postgraph.plans import ingest
+from postgraph.session import cut_lineage
 
 
 def vertices(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +64,7 @@ def top_mentioned_users(spark: SparkSession, root: str, k: int = 20) -> DataFram
 
 
 def degree_histograms(spark: SparkSession, root: str) -> DataFrame:
-    e = edges(spark, root).cache()
+    e = cut_lineage(edges(spark, root))
     parts = []
     for direction, table, col in (("in", G.in_degrees(e), "in_degree"),
                                   ("out", G.out_degrees(e), "out_degree")):
@@ -84,7 +85,8 @@ def approx_degree_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
-    return G.triangle_counts(edges(spark, root), vertices(spark, root))
+    v, e = graph(spark, root)
+    return G.triangle_counts(e, v)
 
 
 def triangle_total(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +94,8 @@ def triangle_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, root: str) -> DataFrame:
-    return G.connected_components(edges(spark, root), vertices(spark, root))
+    v, e = graph(spark, root)
+    return G.connected_components(e, v)
 
 
 def component_count(spark: SparkSession, root: str) -> DataFrame:
@@ -120,12 +123,12 @@ def two_hop_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ego_networks(spark: SparkSession, root: str) -> DataFrame:
-    e, v = edges(spark, root), vertices(spark, root)
+    v, e = graph(spark, root)
     return G.ego_networks(e, v, G.triangle_counts(e, v))
 
 
 def clustering_coefficients(spark: SparkSession, root: str) -> DataFrame:
-    e, v = edges(spark, root), vertices(spark, root)
+    v, e = graph(spark, root)
     return G.clustering_coefficients(e, G.triangle_counts(e, v))
 
 
@@ -133,9 +136,17 @@ def coefficient_histogram(spark: SparkSession, root: str) -> DataFrame:
     return St.trimmed_histogram(clustering_coefficients(spark, root), "coefficient", 0.0, 1.0)
 
 
+def graph(spark: SparkSession, root: str):
+    """(vertices, weighted edges) from one parse of the message log."""
+    flat = cut_lineage(ingest.flat_posts(spark, root))
+    return G.user_vertices(flat), G.weighted_edges(G.mention_edges(flat))
+
+
 def pagerank(spark: SparkSession, root: str) -> DataFrame:
-    return G.pagerank(edges(spark, root), vertices(spark, root))
+    v, e = graph(spark, root)
+    return G.pagerank(e, v)
 
 
 def pagerank_reversed(spark: SparkSession, root: str) -> DataFrame:
-    return G.pagerank(edges(spark, root), vertices(spark, root), reverse=True)
+    v, e = graph(spark, root)
+    return G.pagerank(e, v, reverse=True)

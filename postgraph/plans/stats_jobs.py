@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postgraph.operators import graph as G
 from postgraph.operators import posts as P
 from postgraph.operators import stats as St
-from postgraph.plans import graph_jobs, ingest
+from postgraph.plans import ingest
+from postgraph.session import cut_lineage
 from postgraph.sources import tables
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
-    return St.dataset_summary(ingest.posts(spark, root), graph_jobs.vertices(spark, root),
-                              graph_jobs.edges(spark, root))
+    flat = cut_lineage(ingest.flat_posts(spark, root))
+    return St.dataset_summary(flat.distinct(), G.user_vertices(flat),
+                              G.weighted_edges(G.mention_edges(flat)))
 
 
 def language_distribution(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
