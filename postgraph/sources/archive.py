@@ -26,7 +26,7 @@ def read_archive_files(spark: SparkSession, prefix: str) -> DataFrame:
     split into numbered lines.
     """
     files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
-             .option("wholetext", "true").text(prefix)
+             .text(prefix, wholetext=True)
              .select(F.input_file_name().alias("source_file"), "value"))
     lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
     return files.select("source_file", F.posexplode(lines).alias("line_no", "line")) \

@@ -1,13 +1,15 @@
 """Posts as delimited text files that read back to exactly the same rows.
 
-Fields are quoted and quotes escaped, so newlines, tab runs, quotes and
-commas in text survive; lists are written as JSON arrays; NULL has its own
-marker, distinct from the empty string, ``[]`` and a NULL list.
+Every field is written as text, quoted, with quotes escaped, so newlines, tab
+runs, quotes and commas survive.  Lists are written as JSON arrays.  As in
+database COPY files, a backslash in a value is doubled and NULL is the bare
+marker ``\\N``, so NULL, the empty string, the text ``\\N``, ``[]`` and a NULL
+list all stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,13 +17,17 @@ from postgraph import schemas
 
 NULL_MARKER = "\\N"
 
+# Spark's own NULL marker must never match an encoded field; with backslashes
+# doubled, no field is ever a single backslash and a dash.
+NEVER_A_FIELD = "\\-"
+
 CSV_OPTIONS = {
     "sep": "\t",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
-    "nullValue": NULL_MARKER,
     "emptyValue": "",
+    "nullValue": NEVER_A_FIELD,
     "header": "true",
     "multiLine": "true",
     "encoding": "UTF-8",
@@ -29,21 +35,27 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_LIST_COLUMNS = [f.name for f in schemas.POST.fields if isinstance(f.dataType, T.ArrayType)]
+
+def _encode(c: Column, data_type: T.DataType) -> Column:
+    text = F.to_json(c) if isinstance(data_type, T.ArrayType) else c.cast("string")
+    return F.when(text.isNull(), F.lit(NULL_MARKER)).otherwise(F.replace(text, F.lit("\\"), F.lit("\\\\")))
+
+
+def _decode(c: Column, data_type: T.DataType) -> Column:
+    text = F.when(c != NULL_MARKER, F.replace(c, F.lit("\\\\"), F.lit("\\")))
+    if isinstance(data_type, T.ArrayType):
+        return F.from_json(text, data_type)
+    return text.cast(data_type)
 
 
 def write_post_rows(posts: DataFrame, path: str, files: int = 2) -> None:
     """Write ``files`` text files of quoted, tab-separated post rows."""
-    cols = [F.to_json(c).alias(c) if c in _LIST_COLUMNS else F.col(c) for c in schemas.POST_COLUMNS]
-    (posts.select(*cols).repartition(files).write.mode("overwrite")
-     .options(**CSV_OPTIONS).csv(path))
+    cols = [_encode(F.col(f.name), f.dataType).alias(f.name) for f in schemas.POST.fields]
+    posts.select(*cols).repartition(files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_post_rows(spark: SparkSession, path: str) -> DataFrame:
     """Read files written by :func:`write_post_rows` back with the declared schema."""
-    text_schema = T.StructType([
-        T.StructField(f.name, T.StringType() if f.name in _LIST_COLUMNS else f.dataType)
-        for f in schemas.POST.fields])
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.POST.fields])
     raw = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
-    return raw.select(*[F.from_json(c, schemas.STRINGS).alias(c) if c in _LIST_COLUMNS else F.col(c)
-                        for c in schemas.POST_COLUMNS])
+    return raw.select(*[_decode(F.col(f.name), f.dataType).alias(f.name) for f in schemas.POST.fields])
