@@ -73,13 +73,17 @@ def missing_extended(c: Column) -> Column:
 
 
 def listed(items: Column, field: str) -> Column:
-    """Field of every entry, in order; ``[]`` when there is none."""
-    return F.coalesce(F.transform(items, lambda x: x[field]), F.array().cast("array<string>"))
+    """Field of every entry, in order; ``[]`` when there is none.
+
+    Reading a field of an array of structs yields the array of that field,
+    which (unlike a lambda) stays inside whole-stage code generation.
+    """
+    return F.coalesce(items[field], F.array().cast("array<string>"))
 
 
 def listed_or_null(items: Column, field: str) -> Column:
     """Field of every entry, in order; NULL when there is none."""
-    values = F.transform(items, lambda x: x[field])
+    values = items[field]
     return F.when(F.size(values) > 0, values)
 
 

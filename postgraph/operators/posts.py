@@ -20,9 +20,15 @@ REASONS = ("bad_json", "not_a_post", "missing_user", "missing_timestamp", "missi
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``msg`` (the parsed struct) and ``parsed`` (value is one JSON object)."""
-    msg = m.parse_message(F.col("value"))
-    return (messages.withColumn("msg", msg)
+    """Add ``msg`` (the parsed struct) and ``parsed`` (value is one JSON object).
+
+    The struct is produced by a one-element generator.  As a plain projection,
+    the optimizer would substitute ``from_json`` into every filter pushed
+    below it and parse each message again; a generated column is computed
+    once and later filters read it.
+    """
+    msg = F.explode(F.array(m.parse_message(F.col("value")))).alias("msg")
+    return (messages.select(*messages.columns, msg)
             .withColumn("parsed", m.is_json_object(F.col("value"), F.col("msg"))))
 
 
