@@ -22,9 +22,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+
+    JSON parsing is the costliest step of every job.  A log stored in a few
+    large unsplittable files would otherwise be parsed by a few tasks; a
+    round-robin spread of the raw text costs one light shuffle.  A log of
+    many files already has enough partitions and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_post_messages(spark: SparkSession, root: str) -> DataFrame:
     """The broker message log: partition, offset, topic, arrival time and JSON text."""
-    return read_table(spark, root, "post_messages").select(*MESSAGE_COLUMNS)
+    return spread_for_parsing(read_table(spark, root, "post_messages").select(*MESSAGE_COLUMNS))
 
 
 def read_post_archive(spark: SparkSession, root: str) -> DataFrame:
