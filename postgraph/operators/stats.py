@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postgraph.operators.ordering import number_rows
+
 HISTOGRAM_SCHEMA = "bin int, lo double, hi double, count bigint"
 
 
@@ -62,8 +64,8 @@ def trimmed_histogram(values: DataFrame, column: str, lower: float = 0.0, upper:
     last one; a single value v uses [v - 0.5, v + 0.5]).  All bins are
     returned, empty ones with count 0.
 
-    Values are first reduced to (value, multiplicity), so the rank step sorts
-    distinct values only; without trimming there is no rank step at all.
+    Ranks come from a distributed sort (no single task ranks every value);
+    without trimming there is no rank step at all.
     """
     spark = values.sparkSession
     counts = (values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
@@ -77,11 +79,10 @@ def trimmed_histogram(values: DataFrame, column: str, lower: float = 0.0, upper:
     if first <= 0 and stop >= n:
         kept = counts.select("x", F.col("c").alias("k"))
     else:
-        before = F.coalesce(F.sum("c").over(
-            Window.orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        ranked = counts.withColumn("before", before)
-        k = F.least(F.lit(stop), F.col("before") + F.col("c")) - F.greatest(F.lit(first), F.col("before"))
-        kept = ranked.select("x", k.alias("k")).where(F.col("k") > 0)
+        x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+        ranked = number_rows(x, [F.col("x").desc()], name="i")
+        kept = (ranked.where((F.col("i") >= F.lit(first)) & (F.col("i") < F.lit(stop)))
+                .groupBy("x").agg(F.count(F.lit(1)).alias("k")))
     mn, mx = kept.agg(F.min("x"), F.max("x")).first()
     if mn == mx:
         start, width = mn - 0.5, 1.0 / bins

@@ -13,10 +13,11 @@ on (language, token) and regrouping each document in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgraph.functions import text as tx
+from postgraph.operators.ordering import number_rows
 
 DOC_KEY = ["tweet_id", "language"]
 
@@ -172,18 +173,18 @@ def prune_tokens(prepared: DataFrame, stopwords: DataFrame) -> DataFrame:
 def build_vocabulary(pruned: DataFrame, min_df: int = 2, max_size: int = MAX_VOCABULARY) -> DataFrame:
     """Terms in at least ``min_df`` documents, most frequent first, ties by term.
 
-    The row-number filter lets Spark keep only the best ``max_size`` rows per
-    partition before the per-language sort.
+    Terms are numbered by a distributed sort per language (no single task
+    ranks a whole language), and the first ``max_size`` are kept.
     """
     per_doc = (pruned.select(*DOC_KEY, F.explode("tokens").alias("term"))
                .groupBy(*DOC_KEY, "term").agg(F.count(F.lit(1)).alias("n")))
     stats = (per_doc.groupBy("language", "term")
              .agg(F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).alias("doc_freq"))
              .where(F.col("doc_freq") >= min_df))
-    order = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("term"))
-    ranked = stats.withColumn("term_index", (F.row_number().over(order) - 1).cast("int"))
-    return (ranked.where(F.col("term_index") < max_size)
-            .select("language", "term_index", "term", "count", "doc_freq"))
+    ranked = number_rows(stats, [F.col("count").desc(), F.col("term")], ["language"], "position")
+    return (ranked.where(F.col("position") < max_size)
+            .select("language", F.col("position").cast("int").alias("term_index"), "term", "count",
+                    "doc_freq"))
 
 
 def count_vectors(pruned: DataFrame, vocabulary: DataFrame) -> DataFrame:

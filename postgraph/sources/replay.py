@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postgraph.session import cut_lineage
+from postgraph.operators.ordering import number_rows
 
 REPLAY_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -20,20 +20,11 @@ REPLAY_SCHEMA = T.StructType([
 def number_in_arrival_order(messages: DataFrame) -> DataFrame:
     """Add ``seq``, the 0-based position by (received_at, kafka_partition, kafka_offset).
 
-    The sort is distributed (range partitioned); row ids inside each sorted
-    partition are consecutive, so a partition's first position is the sum of
-    the sizes of the partitions before it, a table of one row per partition.
+    The numbering is distributed: see :func:`postgraph.operators.ordering.number_rows`.
     """
-    ordered = cut_lineage(messages.orderBy("received_at", "kafka_partition", "kafka_offset")
-                          .withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), 33)
-    sizes = ordered.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select("_p", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
-    # One row per sorted partition: a bounded table.
-    numbered = ordered.withColumn("_p", part).join(F.broadcast(starts), "_p")
-    seq = F.col("_start") + F.col("_mid") - F.col("_p") * F.lit(1 << 33)
-    return numbered.select(seq.alias("seq"), *[c for c in messages.columns])
+    order = [F.col("received_at"), F.col("kafka_partition"), F.col("kafka_offset")]
+    numbered = number_rows(messages, order, name="seq")
+    return numbered.select("seq", *messages.columns)
 
 
 def publish_messages(messages: DataFrame, path_or_topic: str, fmt: str = "json",

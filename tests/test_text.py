@@ -90,3 +90,16 @@ def test_join_path_equals_inline_path(spark, data_dir):
     a = Tx.stem_corpus(inline, rules)
     b = Tx.stem_corpus(inline, rules, max_inline=0)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_distributed_numbering_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    from postgraph.operators.ordering import number_rows
+
+    rows = [(lang, f"t{i:03d}", (i * 7) % 13) for lang in ("en", "es") for i in range(200)]
+    df = spark.createDataFrame(rows, "language string, term string, count long").repartition(6)
+    got = number_rows(df, [F.col("count").desc(), F.col("term")], ["language"], "pos")
+    w = Window.partitionBy("language").orderBy(F.col("count").desc(), F.col("term"))
+    want = df.withColumn("pos", F.row_number().over(w) - 1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
