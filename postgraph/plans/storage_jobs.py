@@ -70,23 +70,34 @@ def graph_analysis_report(spark: SparkSession, root: str, out: str | None = None
     triangles = cut_lineage(G.triangle_counts(edges, vertices))
     components = cut_lineage(G.connected_components(edges, vertices))
     ranks = G.pagerank(edges, vertices)
-    metrics = (vertices
-               .join(G.in_degrees(edges).select("id", "in_degree"), "id", "left")
-               .join(G.out_degrees(edges).select("id", "out_degree"), "id", "left")
-               .join(triangles, "id", "left")
-               .join(components, "id", "left")
-               .join(G.two_hop_path_counts(edges), "id", "left")
-               .join(G.two_hop_reach(edges), "id", "left")
-               .join(G.clustering_coefficients(edges, triangles).select("id", "coefficient"),
-                     "id", "left")
-               .join(ranks, "id", "left")
-               .select("id",
-                       F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
-                       F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
-                       "triangles", "component",
-                       F.coalesce("paths", F.lit(0)).cast("bigint").alias("paths"),
-                       F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach"),
-                       "coefficient", "pagerank"))
+    # Each measure contributes rows (id, its columns); one aggregation by id
+    # lines them up, so the table costs one shuffle instead of a join per measure.
+    parts = [
+        vertices.select("id"),
+        G.in_degrees(edges).select("id", "in_degree"),
+        G.out_degrees(edges).select("id", "out_degree"),
+        triangles.select("id", "triangles"),
+        components.select("id", "component"),
+        G.two_hop_path_counts(edges),
+        G.two_hop_reach(edges),
+        G.clustering_coefficients(edges, triangles).select("id", "coefficient"),
+        ranks.select("id", "pagerank"),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    zero = F.lit(0).cast("bigint")
+    metrics = (stacked.groupBy("id").agg(*[F.max(c).alias(c) for c in (
+        "in_degree", "out_degree", "triangles", "component", "paths", "reach", "coefficient",
+        "pagerank")])
+        .join(vertices.select("id"), "id", "left_semi")
+        .select("id",
+                F.coalesce("in_degree", zero).alias("in_degree"),
+                F.coalesce("out_degree", zero).alias("out_degree"),
+                "triangles", "component",
+                F.coalesce("paths", zero).alias("paths"),
+                F.coalesce("reach", zero).alias("reach"),
+                "coefficient", "pagerank"))
     metrics.write.mode("overwrite").parquet(f"{out}/user_metrics")
     summary = St.dataset_summary(flat.distinct(), vertices, edges)
     totals = G.triangle_total(triangles).unionByName(
