@@ -21,13 +21,30 @@ def _w2v_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism // 4)
 
 
+class GraphParts:
+    """Flat posts, vertices, mention edges and weighted edges from one parse of the log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.flat = cut_lineage(ingest.flat_posts(spark, root))
+        self.vertices = cut_lineage(G.user_vertices(self.flat))
+        self.mentions = G.mention_edges(self.flat)
+        self.edges = cut_lineage(G.weighted_edges(self.mentions))
+        self._transitions = None
+
+    @property
+    def transitions(self) -> DataFrame:
+        if self._transitions is None:
+            self._transitions = cut_lineage(W.walk_transitions(self.edges))
+        return self._transitions
+
+
 def walk_transitions(spark: SparkSession, root: str, weighted: bool = True) -> DataFrame:
     return W.walk_transitions(graph_jobs.edges(spark, root), weighted)
 
 
 def walks(spark: SparkSession, root: str, seed: int = WALK_SEED) -> DataFrame:
-    trans = cut_lineage(W.walk_transitions(graph_jobs.edges(spark, root)))
-    return W.random_walks(graph_jobs.vertices(spark, root), trans, 5, 20, seed)
+    parts = GraphParts(spark, root)
+    return W.random_walks(parts.vertices, parts.transitions, 5, 20, seed)
 
 
 def random_walks(spark: SparkSession, root: str) -> DataFrame:
@@ -55,48 +72,43 @@ def language_vertices(spark: SparkSession, root: str, language: str = "en") -> D
     return En.language_vertices(ingest.posts(spark, root), language)
 
 
-def language_walk_embeddings(spark: SparkSession, root: str, language: str,
+def language_walk_embeddings(spark: SparkSession, parts: GraphParts, language: str,
                              seed: int = WALK_SEED) -> DataFrame:
     """Walks from the authors of one language across the whole graph, embedded."""
-    edges = graph_jobs.edges(spark, root)
-    trans = cut_lineage(W.walk_transitions(edges))
-    starts = En.language_vertices(ingest.posts(spark, root), language).join(
-        graph_jobs.vertices(spark, root), "id", "left_semi")
-    usable = cut_lineage(W.nontrivial_walks(W.random_walks(starts, trans, 5, 20, seed)))
+    starts = En.language_vertices(parts.flat, language).join(parts.vertices, "id", "left_semi")
+    usable = cut_lineage(W.nontrivial_walks(W.random_walks(starts, parts.transitions, 5, 20, seed)))
     return Em.vertex_embeddings(usable, num_partitions=_w2v_partitions(spark))
 
 
 def language_embeddings(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
-    return language_walk_embeddings(spark, root, language)
+    return language_walk_embeddings(spark, GraphParts(spark, root), language)
 
 
 def user_language(spark: SparkSession, root: str) -> DataFrame:
-    return En.user_language(graph_jobs.vertices(spark, root), graph_jobs.mentions(spark, root))
+    flat = cut_lineage(ingest.flat_posts(spark, root))
+    return En.user_language(G.user_vertices(flat), G.mention_edges(flat))
 
 
-def graph_metrics(spark: SparkSession, root: str):
+def graph_metrics(parts: GraphParts):
     """Language, clustering coefficient, PageRank and triangles of every user."""
-    edges = cut_lineage(graph_jobs.edges(spark, root))
-    vertices = cut_lineage(graph_jobs.vertices(spark, root))
-    triangles = cut_lineage(G.triangle_counts(edges, vertices))
-    languages = En.user_language(vertices, graph_jobs.mentions(spark, root))
-    coefficients = G.clustering_coefficients(edges, triangles)
-    ranks = G.pagerank(edges, vertices)
+    triangles = cut_lineage(G.triangle_counts(parts.edges, parts.vertices))
+    languages = En.user_language(parts.vertices, parts.mentions)
+    coefficients = G.clustering_coefficients(parts.edges, triangles)
+    ranks = G.pagerank(parts.edges, parts.vertices)
     return languages, coefficients, ranks, triangles
 
 
 def user_embedding_map(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Walks, 20-d vectors, 2-D points with graph metrics, and the plot grids, all stored."""
     out = out or run_folder(spark, "user_embedding_map")
-    edges = cut_lineage(graph_jobs.edges(spark, root))
-    trans = cut_lineage(W.walk_transitions(edges))
-    all_walks = W.random_walks(graph_jobs.vertices(spark, root), trans, 5, 20, WALK_SEED)
+    parts = GraphParts(spark, root)
+    all_walks = W.random_walks(parts.vertices, parts.transitions, 5, 20, WALK_SEED)
     all_walks.write.mode("overwrite").parquet(f"{out}/walks")
     usable = W.nontrivial_walks(spark.read.parquet(f"{out}/walks"))
     Em.vertex_embeddings(usable, num_partitions=_w2v_partitions(spark)) \
         .write.mode("overwrite").parquet(f"{out}/vectors")
     points = Em.project_embeddings(spark.read.parquet(f"{out}/vectors"))
-    labelled = En.embedding_attributes(points, *graph_metrics(spark, root))
+    labelled = En.embedding_attributes(points, *graph_metrics(parts))
     labelled.write.mode("overwrite").parquet(f"{out}/points")
     stored = spark.read.parquet(f"{out}/points")
     En.embedding_group_grid(stored, "language").write.mode("overwrite").parquet(f"{out}/language_grid")
@@ -113,10 +125,10 @@ def topic_embedding_map(spark: SparkSession, root: str, out: str | None = None)
     run = topic_jobs.TopicRun(spark, root)
     run.post_topics().write.mode("overwrite").parquet(f"{out}/post_topics")
     topics = spark.read.parquet(f"{out}/post_topics")
-    everyone = ingest.posts(spark, root)
-    parts = []
+    graph = GraphParts(spark, root)
+    everyone = graph.flat.distinct()
     for language in topic_jobs.LANGUAGES:
-        vectors = cut_lineage(language_walk_embeddings(spark, root, language))
+        vectors = cut_lineage(language_walk_embeddings(spark, graph, language))
         points = Em.project_embeddings(vectors)
         by_k = [Tp.user_topic(everyone, topics, language, k)
                 .select(F.col("user_name").alias("id"), F.col("topic_first").alias("topic"))
@@ -124,6 +136,5 @@ def topic_embedding_map(spark: SparkSession, root: str, out: str | None = None)
         labelled = En.embedding_topics(points, *by_k)
         labelled.select(F.lit(language).alias("language"), "*").write.mode("overwrite").parquet(
             f"{out}/points/language={language}")
-        parts.append(language)
     stored = spark.read.parquet(f"{out}/points")
     return stored.select("language", "id", "x", "y", "topic10", "topic20")
