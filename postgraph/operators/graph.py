@@ -63,21 +63,27 @@ def hashtag_vertices(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_pairs(posts: DataFrame) -> DataFrame:
-    """Every ordered choice of positions (i, j) in a post's tags with h_i < h_j.
+    """Co-occurring tag pairs of each post with their number of position choices.
 
-    Pairs are formed inside the row (a post's own tag list), so nothing is
-    shuffled until they are counted.
+    For tags a < b occurring m and n times in a post, the ordered choices of
+    positions (i, j) with h_i < h_j that give (a, b) number m * n.  Counting
+    each distinct tag once keeps one row per distinct pair of a post's tags,
+    formed inside the row, so nothing is shuffled until pairs are summed.
     """
     tags = F.col("hashtags")
-    pairs = F.flatten(F.transform(
-        tags, lambda x: F.transform(F.filter(tags, lambda y: x < y),
-                                    lambda y: F.struct(x.alias("src"), y.alias("dst")))))
+    counted = F.transform(F.array_distinct(F.filter(tags, lambda t: t.isNotNull())),
+                          lambda t: F.struct(t.alias("tag"),
+                                             F.size(F.filter(tags, lambda u: u == t)).alias("n")))
+    pairs = F.flatten(F.transform(counted, lambda x: F.transform(
+        F.filter(counted, lambda y: x["tag"] < y["tag"]),
+        lambda y: F.struct(x["tag"].alias("src"), y["tag"].alias("dst"),
+                           (x["n"] * y["n"]).cast("bigint").alias("n")))))
     return posts.where(F.size(tags) > 1).select(F.inline(pairs))
 
 
 def hashtag_edges(posts: DataFrame) -> DataFrame:
     """Undirected tag co-occurrence counts, stored as (smaller, larger) tag."""
-    return hashtag_pairs(posts).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    return hashtag_pairs(posts).groupBy("src", "dst").agg(F.sum("n").cast("bigint").alias("weight"))
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
