@@ -90,9 +90,12 @@ def remove_stopwords(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
 def lemmatize_corpus(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     """English documents with every lexicon form replaced by its lemma."""
     english = corpus.where(F.col("language") == "en")
-    mapping = lexicon.select(F.lit("en").alias("language"), F.col("form").alias("term"),
+    # Every lexicon entry is English.  The language is tied to a column rather
+    # than a bare literal so the optimizer keeps the lookup an equi-join.
+    language = F.when(F.col("form").isNotNull(), F.lit("en"))
+    mapping = lexicon.select(language.alias("language"), F.col("form").alias("term"),
                              F.col("lemma").alias("replacement"))
-    return map_tokens(english, mapping, F.lit("en"))
+    return map_tokens(english, mapping, F.col("language"))
 
 
 def _stem_inline(corpus: DataFrame, rules: DataFrame) -> DataFrame:
