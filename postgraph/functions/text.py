@@ -30,17 +30,25 @@ def strip_links(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Whitespace-separated words, empty strings dropped."""
-    return F.filter(F.split(text, WHITESPACE), lambda w: w != "")
+    return F.array_remove(F.split(text, WHITESPACE), "")
+
+
+# A word that starts with @: not preceded by a non-space character.
+_SPACE_CLASS = WHITESPACE[:-1]
+_AT_WORD = r"(?<!" + _SPACE_CLASS.replace("[", "[^", 1) + r")@" + _SPACE_CLASS.replace("[", "[^", 1) + "*"
 
 
 def strip_entities(text: Column) -> Column:
     """Punctuation (except @) to spaces, @-words dropped, words joined by one space."""
     spaced = F.translate(text, PUNCTUATION_EXCEPT_AT, " " * len(PUNCTUATION_EXCEPT_AT))
-    kept = F.filter(words(spaced), lambda w: ~w.startswith("@"))
-    return F.array_join(kept, " ")
+    return F.array_join(words(F.regexp_replace(spaced, _AT_WORD, "")), " ")
 
 
 def tokens(text: Column) -> Column:
-    """Lower-case tokens with @, curly double quotes and inverted exclamation deleted."""
-    cleaned = F.transform(words(text), lambda w: F.translate(F.lower(w), TOKEN_DELETIONS, ""))
-    return F.filter(cleaned, lambda w: w != "")
+    """Lower-case tokens with @, curly double quotes and inverted exclamation deleted.
+
+    Lower-casing and deleting those characters never creates or removes
+    whitespace, so both are applied to the whole text before splitting; a
+    token left empty by the deletions is dropped like any empty word.
+    """
+    return words(F.translate(F.lower(text), TOKEN_DELETIONS, ""))
