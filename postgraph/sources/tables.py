@@ -30,8 +30,13 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     round-robin spread of the raw text costs one light shuffle.  A log of
     many files already has enough partitions and is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
