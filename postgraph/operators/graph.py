@@ -247,8 +247,9 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     sym = _symmetric(pairs)
     low = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # Duplicates are harmless here: small-star aggregates them away.
     return (sym.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+            .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:

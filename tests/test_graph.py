@@ -18,9 +18,10 @@ SQL_CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", SQL_CASES)
-def test_matches_reference_sql(spark, data_dir, name):
-    root = f"{data_dir}/sf0.01"
+def test_matches_reference_sql(spark, data_dir, scale, name):
+    root = f"{data_dir}/{scale}"
     assert_same(getattr(graph_jobs, name)(spark, root), duck(root), getattr(S, name.upper()))
 
 
