@@ -33,10 +33,16 @@ def vectorizer_for(vocabulary: DataFrame, language: str) -> CountVectorizerModel
 
 
 def fit_topic_model(pruned: DataFrame, vocabulary: DataFrame, language: str, k: int,
-                    max_iter: int = 5, seed: int = 123, **lda_params) -> TopicModel:
-    """Fit LDA on one language's documents (other settings at Spark's defaults)."""
-    cv = vectorizer_for(vocabulary, language)
-    docs = cv.transform(pruned.where(F.col("language") == language))
+                    max_iter: int = 5, seed: int = 123, vectorizer: CountVectorizerModel | None = None,
+                    docs: DataFrame | None = None, **lda_params) -> TopicModel:
+    """Fit LDA on one language's documents (other settings at Spark's defaults).
+
+    ``vectorizer`` and ``docs`` (its output) may be passed in to share them
+    between models of the same language.
+    """
+    cv = vectorizer or vectorizer_for(vocabulary, language)
+    if docs is None:
+        docs = cv.transform(pruned.where(F.col("language") == language))
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="features", **lda_params)
     return TopicModel(language, k, lda.fit(docs), cv)
 

@@ -93,8 +93,14 @@ class TopicRun:
         self.vocabulary = cut_lineage(Tx.build_vocabulary(self.pruned))
         self.vectors = cut_lineage(Tx.count_vectors(self.pruned, self.vocabulary))
         present = {r.language for r in self.vocabulary.select("language").distinct().collect()}
-        self.models = [Tp.fit_topic_model(self.pruned, self.vocabulary, lang, k, max_iter, seed)
-                       for lang in languages if lang in present for k in topic_counts]
+        self.models = []
+        for lang in languages:
+            if lang not in present:
+                continue
+            cv = Tp.vectorizer_for(self.vocabulary, lang)
+            docs = cut_lineage(cv.transform(self.pruned.where(F.col("language") == lang)))
+            self.models += [Tp.fit_topic_model(self.pruned, self.vocabulary, lang, k, max_iter, seed,
+                                               vectorizer=cv, docs=docs) for k in topic_counts]
 
     def _union(self, parts):
         out = parts[0]
