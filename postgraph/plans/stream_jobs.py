@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postgraph.session import run_folder
@@ -9,10 +11,18 @@ from postgraph.sources import tables
 from postgraph.streaming import collector as C
 
 
+def log_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stored message log as a stream: a folder of files, or a single file."""
+    path = tables.table_path(root, "post_messages")
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return C.message_stream(spark, folder, file_glob=name)
+    return C.message_stream(spark, path)
+
+
 def _run(spark: SparkSession, root: str, job: str, start, out: str | None):
     out = out or run_folder(spark, job)
-    stream = C.message_stream(spark, root.rstrip("/"),
-                              file_glob=tables.table_path("", "post_messages").lstrip("/"))
+    stream = log_stream(spark, root)
     query = start(stream, f"{out}/store", f"{out}/checkpoint")
     query.awaitTermination()
     return f"{out}/store"

@@ -90,3 +90,14 @@ def test_ingest_of_replayed_stream_equals_original(spark, data_dir, scratch):
     C.ingest_post_stream(stream, f"{scratch}/s", f"{scratch}/sc").awaitTermination()
     assert rows_of_spark(C.read_batches(spark, f"{scratch}/s/posts")) == \
         rows_of_spark(P.flatten_posts(msgs))
+
+
+def test_log_stored_as_a_folder_streams_too(spark, data_dir, scratch):
+    from postgraph.plans import stream_jobs
+
+    root = f"{data_dir}/sf0.001"
+    msgs = tables.read_post_messages(spark, root)
+    msgs.repartition(3).write.parquet(f"{scratch}/tables/post_messages.parquet")
+    out = f"{scratch}/run"
+    got = stream_jobs.ingest_post_stream(spark, f"{scratch}/tables", out=out)
+    assert rows_of_spark(got) == rows_of_spark(P.flatten_posts(msgs))
