@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postgraph.llm import decontamination, quality_rules, shingle_join, token_codes, toxicity
+from postgraph.llm import (decontamination, language_model, quality_rules, shingle_join, token_codes,
+                           toxicity)
 from postgraph.sources.tables import read_table
 
 
@@ -42,3 +43,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, learned from labelled ones."""
     docs = read_table(spark, root, "documents")
     return toxicity.score_documents(docs, toxicity.fit(docs, read_table(spark, root, "labels")))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under a model of the other documents."""
+    return language_model.score_texts(read_table(spark, root, "documents"))

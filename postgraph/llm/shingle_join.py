@@ -34,8 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from postgraph.llm.word_hashes import (WHITESPACE, Texts, byte_set, combine, mix, split_words, sums,
-                                       text_slices)
+from postgraph.llm.word_hashes import (WHITESPACE, Texts, byte_set, combine, distinct, mix,
+                                       split_words, text_slices)
 from postgraph.operators.graph import connected_components
 from postgraph.session import cut_lineage
 
@@ -70,7 +70,7 @@ class ShingleSets:
             alone = [combine(*(words.hashes[i:i + 1] for i in range(*words.offsets[d:d + 2])))[0] for d in short]
             hashes = np.concatenate([hashes, np.array(alone, np.uint64)])
             owners = np.concatenate([owners, short])
-        keys = np.unique(owners.astype(np.uint64) << _HASH_BITS | hashes >> np.uint64(16))
+        keys = distinct(owners.astype(np.uint64) << _HASH_BITS | hashes >> np.uint64(16))
         self.owners = (keys >> _HASH_BITS).astype(np.int64)
         self.hashes = keys & _HASH_MASK
         self.offsets = np.searchsorted(self.owners, np.arange(len(texts) + 1))

@@ -167,3 +167,9 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     out[order[1:][same]] = True
     out[order[:-1][same]] = True
     return out
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in ascending order."""
+    keys = np.sort(keys)
+    return keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
