@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postgraph.llm import (decontamination, language_model, quality_rules, shingle_join, token_codes,
-                           toxicity)
+from postgraph.llm import (decontamination, language_model, quality_rules, secret_scan,
+                           shingle_join, source_mixing, token_codes, token_counts, toxicity,
+                           url_filter)
 from postgraph.sources.tables import read_table
 
 
@@ -48,3 +49,25 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable each document is under a model of the other documents."""
     return language_model.score_texts(read_table(spark, root, "documents"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages the list of hosts and language sections lets through."""
+    rules = spark.createDataFrame(url_filter.LANGUAGE_SECTIONS, "rule string, verdict string")
+    return url_filter.judge_urls(read_table(spark, root, "pages"), rules)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document a training mix takes."""
+    return source_mixing.mix_sources(read_table(spark, root, "documents"))
+
+
+def token_counts_with_redactions(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document as stored and with personal data and keys replaced."""
+    return token_counts.count_with_redactions(read_table(spark, root, "documents"),
+                                              tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def found_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold credentials."""
+    return secret_scan.scan_secrets(read_table(spark, root, "documents"))
