@@ -85,6 +85,18 @@ class ShingleSets:
         own = total[self.offsets[1:]] - total[self.offsets[:-1]]
         return (combine(own, self.sizes) >> np.uint64(1)).astype(np.int64)
 
+    def sketches(self) -> list[bytes]:
+        """For each set, in which of n buckets an odd number of shingles falls.
+
+        n is a power of two of at least the set's size and 64.  Two sketches differ
+        in no more buckets than the sets do in shingles.
+        """
+        bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64))
+        ends = np.cumsum(bits)
+        cell = (ends - bits)[self.owners] + (mix(self.hashes) & (bits[self.owners] - 1).astype(np.uint64)).astype(np.int64)
+        packed = np.packbits(np.bincount(cell, minlength=int(bits.sum())) & 1 > 0, bitorder="little").tobytes()
+        return [packed[(e - b) // 8:e // 8] for b, e in zip(bits, ends)]
+
     def without(self, frequent: np.ndarray) -> "ShingleSets":
         """The same documents without the given (sorted) shingles."""
         if not len(frequent):
@@ -179,23 +191,24 @@ def signatures(sets: ShingleSets, frequent: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """Rows of documents (doc_id, n_shingles, set_id) and of locally frequent shingles."""
+    """Rows of documents (doc_id, n_shingles, set_id, sketch) and of locally frequent shingles."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def frequent(hashes: list[np.ndarray]) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(hashes or [np.empty(0, np.uint64)]), return_counts=True)
             often = counts >= 4
             none = pa.nulls(int(often.sum()), pa.int64())
             return pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(values[often].astype(np.int64)), pa.array(counts[often])], names)
+                [none, none, none, pa.nulls(len(none), pa.binary()), pa.array(values[often].astype(np.int64)),
+                 pa.array(counts[often])], names)
 
-        names, gathered, size = ["doc_id", "n_shingles", "set_id", "shingle", "documents"], [], 0
+        names, gathered, size = ["doc_id", "n_shingles", "set_id", "sketch", "shingle", "documents"], [], 0
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 sets = ShingleSets(texts)
                 none = pa.nulls(len(texts), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(texts)), pa.array(sets.sizes),
-                     pa.array(sets.identities()), none, none], names)
+                     pa.array(sets.identities()), pa.array(sets.sketches(), pa.binary()), none, none], names)
                 gathered.append(sets.hashes)
                 size += len(sets.hashes)
                 if size > CHUNK_SIGNATURES:
@@ -204,7 +217,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
         yield frequent(gathered)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id long, shingle long, documents long")
+        describe, "doc_id long, n_shingles long, set_id long, sketch binary, shingle long, documents long")
 
 
 def _frequent_shingles(described: DataFrame, share: float) -> np.ndarray:
@@ -346,11 +359,38 @@ def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs (src, dst) whose exact similarity reaches the threshold."""
-    left = sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("set_id").alias("dst"), F.col("shingles").alias("b"))
-    return pairs.join(left, "src").join(right, "dst").where(_linked("a", "b")).select("src", "dst")
+@F.arrow_udf(returnType=BooleanType())
+def _may_link(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
+    """False where the sketches differ in more buckets than linked sets do in shingles."""
+    out = []
+    for x, y, n in zip(a, b, np.asarray(size_a) + np.asarray(size_b)):
+        x, y = sorted((np.frombuffer(x.as_py(), "<u8"), np.frombuffer(y.as_py(), "<u8")), key=len)
+        while len(y) > len(x):  # half of the buckets: each takes in the one half the range away
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
+        out.append(int(np.bitwise_count(x ^ y).sum()) <= n // 7)
+    return pa.array(out, pa.bool_())
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
+
+
+def verify(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
+    """The candidate pairs (src, dst) whose exact similarity reaches the threshold.
+
+    Sketches (set_id, n_shingles, sketch) rule out nearly all other pairs, so only
+    few whole sets are built and moved.
+    """
+    def both(table: DataFrame, *columns: str) -> DataFrame:
+        sides = [table.select(F.col("set_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
+                 for end in ("src", "dst")]
+        return pairs.join(sides[0], "src").join(sides[1], "dst")
+
+    pairs = cut_lineage(both(sketched, "sketch", "n_shingles")
+                        .where(_may_link("sketch_src", "sketch_dst", "n_shingles_src", "n_shingles_dst"))
+                        .select("src", "dst"))
+    sets = cut_lineage(shingle_sets(docs, _ends(pairs).withColumnRenamed("id", "set_id")))
+    return cut_lineage(both(sets, "shingles").where(_linked("shingles_src", "shingles_dst")).select("src", "dst"))
 
 
 def _pairs_between_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
@@ -384,20 +424,19 @@ def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHAR
     frequent = _frequent_shingles(described, frequent_share)
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lists = cut_lineage(shared_segments(docs, frequent, parts))
-    sets = cut_lineage(shingle_sets(docs, lists.select("set_id").distinct()))
+    sketched = cut_lineage(described.where("n_shingles > 0").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
     first_pairs = cut_lineage(lists.where("set_id != first_set")
                               .select(F.col("first_set").alias("src"), F.col("set_id").alias("dst")).distinct())
-    links = cut_lineage(verify(first_pairs, sets))
-    ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    groups = cut_lineage(connected_components(links, ends))
+    links = verify(first_pairs, sketched, docs)
+    groups = cut_lineage(connected_components(links, _ends(links)))
 
     more = _pairs_between_groups(lists, groups).join(first_pairs, ["src", "dst"], "left_anti")
-    bridges = cut_lineage(verify(more, sets))
+    bridges = verify(more, sketched, docs)
     if not bridges.isEmpty():
         links = links.union(bridges)
-        ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-        groups = cut_lineage(connected_components(links, ends))
+        groups = cut_lineage(connected_components(links, _ends(links)))
 
     labelled = cut_lineage(
         documents.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
