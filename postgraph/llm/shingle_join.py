@@ -15,9 +15,10 @@ indexes just enough of its segments:
    segment without one shingle), which allows for two differences each, and as a
    last resort every single shingle.
 
-Sets that share a segment are candidates.  Their exact similarity decides, first
-against one member of each segment's list, then between lists' members that are
-still in different groups, so large groups of copies never form all pairs.
+Sets that share a segment are candidates.  Small parity sketches rule out most
+of them, and the exact similarity decides the rest: first against the central
+member of each segment's list, then between members that are still in different
+groups, so large groups of copies never form all pairs.
 
 Defined cases: a text of fewer words than a shingle is one shingle; null and empty
 texts have no shingles and stand alone; repeated rows and ids are copies of each
@@ -229,7 +230,7 @@ def _frequent_shingles(described: DataFrame, share: float) -> np.ndarray:
 
 
 def shared_segments(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
-    """Lists of different sets that share a segment: (list_id, set_id, first_set).
+    """Lists of different sets that share a segment: (list_id, set_id).
 
     Signatures travel as packed arrays, one for each task and range of
     signatures, which takes a tenth of the bytes of a row each.
@@ -297,11 +298,10 @@ def shared_segments(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFr
         wanted[first] = True
         wanted &= lengths > 1
         rows = np.repeat(wanted, lengths)
-        return pa.table({"list_id": np.repeat(list_id.astype(np.int64), lengths)[rows], "set_id": owner[rows],
-                         "first_set": np.repeat(owner[starts], lengths)[rows]})
+        return pa.table({"list_id": np.repeat(list_id.astype(np.int64), lengths)[rows], "set_id": owner[rows]})
 
     packed = docs.select("text").mapInArrow(index, "part int, codes binary, sets binary, counts binary")
-    return (packed.groupBy("part").applyInArrow(match, "list_id long, set_id long, first_set long")
+    return (packed.groupBy("part").applyInArrow(match, "list_id long, set_id long")
             .distinct())
 
 
@@ -359,61 +359,83 @@ def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-@F.arrow_udf(returnType=BooleanType())
-def _may_link(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-    """False where the sketches differ in more buckets than linked sets do in shingles."""
-    out = []
-    for x, y, n in zip(a, b, np.asarray(size_a) + np.asarray(size_b)):
-        x, y = sorted((np.frombuffer(x.as_py(), "<u8"), np.frombuffer(y.as_py(), "<u8")), key=len)
-        while len(y) > len(x):  # half of the buckets: each takes in the one half the range away
-            y = y[:len(y) // 2] ^ y[len(y) // 2:]
-        out.append(int(np.bitwise_count(x ^ y).sum()) <= n // 7)
-    return pa.array(out, pa.bool_())
+class SketchedList:
+    """Members of one list, with sketches folded to a common number of buckets."""
 
+    def __init__(self, sketches: list[np.ndarray], sizes: np.ndarray):
+        width = min(map(len, sketches))
+        # Half of the buckets: each takes in the one half the range away.
+        self.sketches = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width)) for s in sketches])
+        self.sizes = sizes
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
+    def may_link(self, member: int, others: np.ndarray) -> np.ndarray:
+        """Those others whose sketch differs in no more buckets than linked sets do in shingles."""
+        apart = np.bitwise_count(self.sketches[others] ^ self.sketches[member]).sum(axis=1)
+        return others[apart <= (self.sizes[others] + self.sizes[member]) // 7]
+
+    def centre(self) -> int:
+        """The member closest to the majority in every bucket, such as the original of many copies."""
+        bits = np.unpackbits(self.sketches.view(np.uint8), axis=1)
+        majority = np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).view(np.uint64)
+        return int(np.bitwise_count(self.sketches ^ majority).sum(axis=1).argmin())
 
 
-def verify(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
-    """The candidate pairs (src, dst) whose exact similarity reaches the threshold.
+def candidate_pairs(lists: DataFrame, sketched: DataFrame, parts: int) -> DataFrame:
+    """Pairs (src, dst) of list members in different components that sketches do not rule out.
 
-    Sketches (set_id, n_shingles, sketch) rule out nearly all other pairs, so only
-    few whole sets are built and moved.
+    ``lists`` has list_id, set_id and component.  With a null component the list's
+    central member meets all others.  Otherwise the members outside the largest
+    component meet all members of other components, so large groups that have
+    found together are never paired with themselves.
     """
-    def both(table: DataFrame, *columns: str) -> DataFrame:
-        sides = [table.select(F.col("set_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
-                 for end in ("src", "dst")]
-        return pairs.join(sides[0], "src").join(sides[1], "dst")
-
-    pairs = cut_lineage(both(sketched, "sketch", "n_shingles")
-                        .where(_may_link("sketch_src", "sketch_dst", "n_shingles_src", "n_shingles_dst"))
-                        .select("src", "dst"))
-    sets = cut_lineage(shingle_sets(docs, _ends(pairs).withColumnRenamed("id", "set_id")))
-    return cut_lineage(both(sets, "shingles").where(_linked("shingles_src", "shingles_dst")).select("src", "dst"))
+    def pair(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("list_id", "ascending"), ("set_id", "ascending")])
+        list_ids, ids, sizes = (table[c].to_numpy() for c in ("list_id", "set_id", "n_shingles"))
+        sketches = [np.frombuffer(s.as_py(), "<u8") for s in table["sketch"]]
+        joined = table["component"].null_count == 0
+        components = table["component"].to_numpy() if joined else None
+        edges = np.flatnonzero(np.diff(list_ids)) + 1
+        src, dst = [], []
+        for a, b in zip([0, *edges], [*edges, len(ids)]):
+            members, everyone = SketchedList(sketches[a:b], sizes[a:b]), np.arange(b - a)
+            if joined:
+                own = components[a:b]
+                names, place, counts = np.unique(own, return_inverse=True, return_counts=True)
+                main = place == counts.argmax()
+                meetings = [(i, everyone[(own != own[i]) & (main | (everyone > i))]) for i in everyone[~main]]
+            else:
+                centre = members.centre() if b - a > 2 else 0
+                meetings = [(centre, everyone[everyone != centre])]
+            for member, others in meetings:
+                found = ids[a:b][members.may_link(member, others)]
+                src.append(np.minimum(found, ids[a + member]))
+                dst.append(np.maximum(found, ids[a + member]))
+        pairs = np.unique(np.stack([np.concatenate(src), np.concatenate(dst)], 1), axis=0)
+        return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
+
+    return (lists.join(sketched, "set_id").withColumn("part", F.pmod("list_id", F.lit(parts)))
+            .groupBy("part").applyInArrow(pair, "src long, dst long").distinct())
 
 
-def _pairs_between_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """Candidates in lists whose members are still in different groups.
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
 
-    In each such list the members outside its largest group meet all members of
-    other groups, so the largest group is never paired with itself.
-    """
-    placed = cut_lineage(
-        lists.select("list_id", "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id")))
-    shares = placed.groupBy("list_id", "component").count()
-    mixed = (shares.groupBy("list_id").agg(F.max(F.struct("count", "component")).alias("main"),
-                                           F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("list_id", F.col("main.component").alias("main")))
-    members = cut_lineage(placed.join(mixed, "list_id"))
-    outside = members.where("component != main").select(
-        "list_id", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
-    return (members.join(outside, "list_id")
-            .where((F.col("component") != F.col("other_component"))
-                   & ((F.col("component") == F.col("main")) | (F.col("set_id") < F.col("other"))))
-            .select(F.least("set_id", "other").alias("src"), F.greatest("set_id", "other").alias("dst"))
-            .distinct())
+
+def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The candidate pairs (src, dst) whose exact similarity reaches the threshold."""
+    sets = cut_lineage(shingle_sets(docs, _ends(pairs).withColumnRenamed("id", "set_id")))
+    left = sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("a"))
+    right = sets.select(F.col("set_id").alias("dst"), F.col("shingles").alias("b"))
+    return cut_lineage(pairs.join(left, "src").join(right, "dst").where(_linked("a", "b")).select("src", "dst"))
+
+
+def _between_components(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists whose members are still in different components, with each member's component."""
+    placed = cut_lineage(lists.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+                         .withColumn("component", F.coalesce("component", "set_id")))
+    mixed = (placed.groupBy("list_id").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+             .where("a != b").select("list_id"))
+    return placed.join(mixed, "list_id")
 
 
 def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
@@ -427,15 +449,15 @@ def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHAR
     sketched = cut_lineage(described.where("n_shingles > 0").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
-    first_pairs = cut_lineage(lists.where("set_id != first_set")
-                              .select(F.col("first_set").alias("src"), F.col("set_id").alias("dst")).distinct())
-    links = verify(first_pairs, sketched, docs)
+    alone = lists.withColumn("component", F.lit(None).cast("long"))
+    first_pairs = cut_lineage(candidate_pairs(alone, sketched, parts))
+    links = verify(first_pairs, docs)
     groups = cut_lineage(connected_components(links, _ends(links)))
 
-    more = _pairs_between_groups(lists, groups).join(first_pairs, ["src", "dst"], "left_anti")
-    bridges = verify(more, sketched, docs)
-    if not bridges.isEmpty():
-        links = links.union(bridges)
+    more = cut_lineage(candidate_pairs(_between_components(lists, groups), sketched, parts)
+                       .join(first_pairs, ["src", "dst"], "left_anti"))
+    if not more.isEmpty():
+        links = links.union(verify(more, docs))
         groups = cut_lineage(connected_components(links, _ends(links)))
 
     labelled = cut_lineage(
