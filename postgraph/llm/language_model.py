@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ _SPACES = byte_set(WHITESPACE)
 _START, _END = np.uint64(1), np.uint64(2)
 _PAIR_BYTES = 5
 _BUCKETS = 48
+#: Bytes of text in a block, about; a longer text is a block of its own.
+BLOCK_BYTES = 6 << 20
 _WORDS, _PAIRS = 0, 1
 
 #: Parts of the training texts by crc32(doc_id) mod 10: 0 is not learned from, and
@@ -84,16 +87,20 @@ def _unpack(data: bytes, kind: int) -> np.ndarray:
 def _with_blocks(docs: DataFrame) -> DataFrame:
     """Rows with the number of their block; a block holds only tuning texts or none.
 
-    A block is a batch of a partition, so ``docs`` must read the same each time,
+    A block is a stretch of a partition, so ``docs`` must read the same each time,
     as a stored table does.
     """
     def number(batches):
-        task = TaskContext.get().partitionId()
-        for i, batch in enumerate(batches):
-            tuning = np.asarray(batch.column(1)) == TUNING
-            block = (task << 24 | i << 1) + tuning.astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(block), *batch.columns],
-                                             ["block", *batch.schema.names])
+        task, block = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(False).astype(np.int64))
+            cuts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(sizes)]):
+                rows = batch.slice(a, b - a)
+                tuning = np.asarray(rows.column(1)) == TUNING
+                yield pa.RecordBatch.from_arrays([pa.array(task + block + tuning.astype(np.int64)), *rows.columns],
+                                                 ["block", *rows.schema.names])
+                block += 2
 
     part = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10, F.lit(-1)).cast("int")
     return (docs.select(F.col("doc_id").cast("long"), part.alias("part_of_ten"), "text")

@@ -368,10 +368,11 @@ class SketchedList:
         self.sketches = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width)) for s in sketches])
         self.sizes = sizes
 
-    def may_link(self, member: int, others: np.ndarray) -> np.ndarray:
+    def may_link(self, member: int, others: np.ndarray, nearest: int | None = None) -> np.ndarray:
         """Those others whose sketch differs in no more buckets than linked sets do in shingles."""
         apart = np.bitwise_count(self.sketches[others] ^ self.sketches[member]).sum(axis=1)
-        return others[apart <= (self.sizes[others] + self.sizes[member]) // 7]
+        found = np.flatnonzero(apart <= (self.sizes[others] + self.sizes[member]) // 7)
+        return others[found if nearest is None else found[np.argsort(apart[found], kind="stable")[:nearest]]]
 
     def centre(self) -> int:
         """The member closest to the majority in every bucket, such as the original of many copies."""
@@ -380,37 +381,40 @@ class SketchedList:
         return int(np.bitwise_count(self.sketches ^ majority).sum(axis=1).argmin())
 
 
-def candidate_pairs(lists: DataFrame, sketched: DataFrame, parts: int) -> DataFrame:
+def candidate_pairs(lists: DataFrame, sketched: DataFrame, parts: int, nearest: int | None = None) -> DataFrame:
     """Pairs (src, dst) of list members in different components that sketches do not rule out.
 
-    ``lists`` has list_id, set_id and component.  With a null component the list's
-    central member meets all others.  Otherwise the members outside the largest
-    component meet all members of other components, so large groups that have
-    found together are never paired with themselves.
+    ``lists`` has list_id, set_id, component and asks.  With a null component the
+    list's central member meets all others that ask.  Otherwise those that ask and
+    lie outside the list's largest component meet members of other components, all
+    or the ``nearest`` ones, so large groups that have found together are never
+    paired with themselves.
     """
     def pair(table: pa.Table) -> pa.Table:
         table = table.sort_by([("list_id", "ascending"), ("set_id", "ascending")])
         list_ids, ids, sizes = (table[c].to_numpy() for c in ("list_id", "set_id", "n_shingles"))
         sketches = [np.frombuffer(s.as_py(), "<u8") for s in table["sketch"]]
-        joined = table["component"].null_count == 0
+        asks, joined = table["asks"].to_numpy(), table["component"].null_count == 0
         components = table["component"].to_numpy() if joined else None
         edges = np.flatnonzero(np.diff(list_ids)) + 1
         src, dst = [], []
         for a, b in zip([0, *edges], [*edges, len(ids)]):
-            members, everyone = SketchedList(sketches[a:b], sizes[a:b]), np.arange(b - a)
+            members, everyone, asking = SketchedList(sketches[a:b], sizes[a:b]), np.arange(b - a), asks[a:b]
             if joined:
                 own = components[a:b]
                 names, place, counts = np.unique(own, return_inverse=True, return_counts=True)
                 main = place == counts.argmax()
-                meetings = [(i, everyone[(own != own[i]) & (main | (everyone > i))]) for i in everyone[~main]]
+                once = nearest is None  # all pairs are wanted, so each from one side only
+                meetings = [(i, everyone[(own != own[i]) & (main | (everyone > i) | (not once))])
+                            for i in everyone[~main & asking]]
             else:
                 centre = members.centre() if b - a > 2 else 0
-                meetings = [(centre, everyone[everyone != centre])]
+                meetings = [(centre, everyone[asking & (everyone != centre)])]
             for member, others in meetings:
-                found = ids[a:b][members.may_link(member, others)]
+                found = ids[a:b][members.may_link(member, others, nearest)]
                 src.append(np.minimum(found, ids[a + member]))
                 dst.append(np.maximum(found, ids[a + member]))
-        pairs = np.unique(np.stack([np.concatenate(src), np.concatenate(dst)], 1), axis=0)
+        pairs = np.unique(np.stack([np.concatenate(src or [ids[:0]]), np.concatenate(dst or [ids[:0]])], 1), axis=0)
         return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
 
     return (lists.join(sketched, "set_id").withColumn("part", F.pmod("list_id", F.lit(parts)))
@@ -438,6 +442,19 @@ def _between_components(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(mixed, "list_id")
 
 
+def _ask_once(lists: DataFrame) -> DataFrame:
+    """Mark each set's largest list as the one where it asks; drop lists where none does.
+
+    The members of a large group share hundreds of lists, and one of them is
+    enough to bring most of the group together.
+    """
+    sized = lists.join(lists.groupBy("list_id").agg(F.count(F.lit(1)).alias("n")), "list_id")
+    largest = cut_lineage(sized.groupBy("set_id").agg(F.max(F.struct("n", "list_id")).alias("largest"))
+                          .select("set_id", F.col("largest.list_id").alias("list_id"), F.lit(True).alias("asks")))
+    return (lists.join(largest.select("list_id").distinct(), "list_id", "left_semi")
+            .join(largest, ["list_id", "set_id"], "left").withColumn("asks", F.coalesce("asks", F.lit(False))))
+
+
 def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id linked to it)."""
     spark = docs.sparkSession
@@ -449,15 +466,20 @@ def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHAR
     sketched = cut_lineage(described.where("n_shingles > 0").groupBy("set_id").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
-    alone = lists.withColumn("component", F.lit(None).cast("long"))
-    first_pairs = cut_lineage(candidate_pairs(alone, sketched, parts))
-    links = verify(first_pairs, docs)
+    # First each set meets the centre of one list, then the nearest members of another
+    # component, and last whatever is still apart, until every candidate is decided.
+    tested = cut_lineage(candidate_pairs(
+        _ask_once(lists).withColumn("component", F.lit(None).cast("long")), sketched, parts))
+    links = verify(tested, docs)
     groups = cut_lineage(connected_components(links, _ends(links)))
-
-    more = cut_lineage(candidate_pairs(_between_components(lists, groups), sketched, parts)
-                       .join(first_pairs, ["src", "dst"], "left_anti"))
-    if not more.isEmpty():
-        links = links.union(verify(more, docs))
+    for nearest in (2, None):
+        apart = cut_lineage(_between_components(lists, groups))
+        apart = _ask_once(apart) if nearest else apart.withColumn("asks", F.lit(True))
+        more = cut_lineage(candidate_pairs(apart, sketched, parts, nearest)
+                           .join(tested, ["src", "dst"], "left_anti"))
+        if more.isEmpty():
+            continue
+        tested, links = tested.union(more), links.union(verify(more, docs))
         groups = cut_lineage(connected_components(links, _ends(links)))
 
     labelled = cut_lineage(
