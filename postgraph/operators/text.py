@@ -4,11 +4,9 @@ Documents flow through: links stripped, punctuation and mentions stripped,
 tokens, stop words removed, English lemmatised / Spanish stemmed, domain stop
 words and one-character tokens pruned, then a vocabulary and term counts.
 
-Token lookups (stop words, lexicon, stems, domain stop words) are applied
-with :func:`map_tokens`: a lookup whose size is checked to be small is
-broadcast as one map per language and applied inside each row (no shuffle);
-a bigger one is applied by exploding tokens with their positions, joining
-on (language, token) and regrouping each document in order.
+Token lookups (stop words, lexicon, stems, domain stop words) take documents
+apart into tokens with their positions, join them on (language, token) and
+gather each document again in order.
 """
 
 from __future__ import annotations
@@ -21,9 +19,6 @@ from postgraph.operators.ordering import number_rows
 
 DOC_KEY = ["tweet_id", "language"]
 
-# Lookups up to this many entries are broadcast and applied inside each row.
-MAX_INLINE_LOOKUP = 200_000
-
 # Most terms a per-language vocabulary keeps.
 MAX_VOCABULARY = 262_144
 
@@ -45,114 +40,109 @@ def lookup_language(language: Column) -> Column:
     return F.when(language == "es", F.lit("es")).otherwise(F.lit("en"))
 
 
-def map_tokens(corpus: DataFrame, mapping: DataFrame, key: Column, drop: bool = False,
-               max_inline: int = MAX_INLINE_LOOKUP) -> DataFrame:
+def _spread(corpus: DataFrame) -> DataFrame:
+    """One row per token: the document's columns, ``_doc``, ``_pos`` and ``_tok`` (NULL if it has none)."""
+    others = [c for c in corpus.columns if c != "tokens"]
+    return corpus.select(*others, F.xxhash64("tokens").alias("_doc"),
+                         F.posexplode_outer("tokens").alias("_pos", "_tok"))
+
+
+def _replace(spread: DataFrame, mapping: DataFrame, key: Column, drop: bool = False) -> DataFrame:
+    """Replace or drop the tokens that ``mapping`` lists; a dropped token leaves a NULL."""
+    listed = mapping.select(F.col("language").alias("_lk"), F.col("term").alias("_term"),
+                            F.col("replacement").alias("_new"), F.lit(True).alias("_hit"))
+    joined = spread.withColumn("_key", key).join(
+        listed, (F.col("_key") == F.col("_lk")) & (F.col("_tok") == F.col("_term")), "left")
+    changed = F.lit(None).cast("string") if drop else F.col("_new")
+    return joined.select(*(c for c in spread.columns if c != "_tok"),
+                         F.when(F.col("_hit"), changed).otherwise(F.col("_tok")).alias("_tok"))
+
+
+def _gather(spread: DataFrame) -> DataFrame:
+    """Documents again, each as often as before, with the kept tokens in order.
+
+    Documents of one key with different tokens stay apart by their hash; equal
+    ones are counted by their first token.
+    """
+    others = [c for c in spread.columns if c not in ("_doc", "_pos", "_tok")]
+    entry = F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok"))
+    grouped = spread.groupBy(*others, "_doc").agg(
+        F.array_sort(F.collect_set(entry)).alias("_e"),
+        F.count_if(F.coalesce("_pos", F.lit(0)) == 0).cast("int").alias("_n"))
+    return (grouped.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+            .select(*others, F.col("_e")["_tok"].alias("tokens")))
+
+
+def map_tokens(corpus: DataFrame, mapping: DataFrame, key: Column, drop: bool = False) -> DataFrame:
     """Rewrite each document's tokens through a (language, term, replacement) lookup.
 
     ``key`` gives the lookup language of a document.  With ``drop`` the listed
     terms are removed; otherwise they are replaced and other tokens kept.
-    Order and repeats of the kept tokens are preserved.
+    Order and repeats of the kept tokens are preserved.  Tokens are joined with
+    the lookup, whatever its size, so Spark broadcasts small ones by itself.
     """
-    mapping = mapping.select("language", "term", "replacement")
-    size = mapping.count()
-    docs = corpus.withColumn("_lk", key)
-    if size <= max_inline:
-        maps = (mapping.groupBy(F.col("language").alias("_lk"))
-                .agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("_m")))
-        j = docs.join(F.broadcast(maps), "_lk", "left")
-        m = F.col("_m")
-        if drop:
-            new = F.filter("tokens", lambda t: ~F.coalesce(F.map_contains_key(m, t), F.lit(False)))
-        else:
-            new = F.transform("tokens", lambda t: F.when(
-                F.coalesce(F.map_contains_key(m, t), F.lit(False)), m[t]).otherwise(t))
-        return j.withColumn("tokens", new).drop("_lk", "_m")
-    others = [c for c in corpus.columns if c != "tokens"]
-    flat = docs.select(*others, "_lk", F.posexplode_outer("tokens").alias("_pos", "_tok"))
-    mp = mapping.select(F.col("language").alias("_lk"), F.col("term").alias("_tok"),
-                        F.col("replacement").alias("_rep"), F.lit(True).alias("_hit"))
-    j = flat.join(mp, ["_lk", "_tok"], "left")
-    if drop:
-        j = j.withColumn("_new", F.when(F.col("_hit").isNull(), F.col("_tok")))
-    else:
-        j = j.withColumn("_new", F.when(F.col("_hit").isNull(), F.col("_tok")).otherwise(F.col("_rep")))
-    entry = F.when(F.col("_new").isNotNull(), F.struct("_pos", "_new"))
-    regrouped = j.groupBy(*others).agg(F.array_sort(F.collect_list(entry)).alias("_e"))
-    return regrouped.select(*others, F.transform("_e", lambda e: e["_new"]).alias("tokens"))
+    return _gather(_replace(_spread(corpus), mapping, key, drop))
 
 
-def remove_stopwords(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
-    mapping = stopwords.select("language", F.col("word").alias("term"),
-                               F.lit(None).cast("string").alias("replacement")).distinct()
-    return map_tokens(corpus, mapping, lookup_language(F.col("language")), drop=True)
+def _stopword_mapping(stopwords: DataFrame) -> DataFrame:
+    return stopwords.select("language", F.col("word").alias("term"),
+                            F.lit(None).cast("string").alias("replacement")).distinct()
 
 
-def lemmatize_corpus(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """English documents with every lexicon form replaced by its lemma."""
-    english = corpus.where(F.col("language") == "en")
+def _lemma_mapping(lexicon: DataFrame) -> DataFrame:
     # Every lexicon entry is English.  The language is tied to a column rather
     # than a bare literal so the optimizer keeps the lookup an equi-join.
     language = F.when(F.col("form").isNotNull(), F.lit("en"))
-    mapping = lexicon.select(language.alias("language"), F.col("form").alias("term"),
-                             F.col("lemma").alias("replacement"))
-    return map_tokens(english, mapping, F.col("language"))
-
+    return lexicon.select(language.alias("language"), F.col("form").alias("term"),
+                          F.col("lemma").alias("replacement"))
 
-def _stem_inline(corpus: DataFrame, rules: DataFrame) -> DataFrame:
-    """Apply the rules of each document's language inside the row, longest suffix first."""
-    per_lang = (rules.groupBy("language").agg(
-        F.array_sort(F.collect_list(F.struct(
-            (-F.length("suffix")).alias("order"), "suffix", "replacement", "min_stem"))).alias("_r")))
-    j = corpus.join(F.broadcast(per_lang), "language", "left")
-    r = F.coalesce(F.col("_r"), F.array().cast(per_lang.schema["_r"].dataType))
 
-    def stem(t):
-        fits = F.filter(r, lambda x: t.endswith(x["suffix"])
-                        & (F.length(t) - F.length(x["suffix"]) >= x["min_stem"]))
-        best = F.get(fits, 0)
-        return F.when(best.isNull(), t).otherwise(F.concat(
-            F.substring(t, 1, F.length(t) - F.length(best["suffix"])), best["replacement"]))
-
-    return j.withColumn("tokens", F.transform("tokens", stem)).drop("_r")
-
-
-def _stem_by_terms(corpus: DataFrame, rules: DataFrame) -> DataFrame:
-    """The same rules for very large rule sets: join each distinct term's suffixes."""
-    terms = corpus.select("language", F.explode("tokens").alias("term")).distinct()
+def _stem_mapping(spread: DataFrame, rules: DataFrame) -> DataFrame:
+    """Stems of the different terms in use: the longest rule suffix that fits is replaced."""
+    rules = rules.select("language", "suffix", "replacement", "min_stem").distinct()
+    terms = spread.where("_tok IS NOT NULL").select("language", F.col("_tok").alias("term")).distinct()
     ends = terms.select("language", "term", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("term")), lambda i: F.substring("term", -i, i))).alias("suffix"))
+        F.sequence(F.lit(0), F.length("term")), lambda i: F.substring("term", i + 1, F.length("term")))).alias("suffix"))
     fit = (ends.join(rules, ["language", "suffix"])
            .where(F.length("term") - F.length("suffix") >= F.col("min_stem")))
     best = fit.groupBy("language", "term").agg(
         F.max_by(F.struct("suffix", "replacement"), F.length("suffix")).alias("b"))
-    mapping = best.select("language", "term", F.concat(
+    return best.select("language", "term", F.concat(
         F.substring("term", F.lit(1), F.length("term") - F.length(F.col("b")["suffix"])),
         F.col("b")["replacement"]).alias("replacement"))
-    return map_tokens(corpus, mapping, F.col("language"))
 
 
-def stem_corpus(corpus: DataFrame, rules: DataFrame, mode: str = "es",
-                max_inline: int = MAX_INLINE_LOOKUP) -> DataFrame:
+def remove_stopwords(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
+    return map_tokens(corpus, _stopword_mapping(stopwords), lookup_language(F.col("language")), drop=True)
+
+
+def lemmatize_corpus(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """English documents with every lexicon form replaced by its lemma."""
+    return map_tokens(corpus.where(F.col("language") == "en"), _lemma_mapping(lexicon), F.col("language"))
+
+
+def stem_corpus(corpus: DataFrame, rules: DataFrame, mode: str = "es") -> DataFrame:
     """Stem Spanish documents (and English ones when ``mode='stem'``) by suffix rules.
 
     Of the rules whose suffix ends the token and leaves at least ``min_stem``
     characters, the longest suffix is replaced by its replacement, once.
     """
     langs = ["es", "en"] if mode == "stem" else ["es"]
-    docs = corpus.where(F.col("language").isin(*langs))
-    rules = rules.select("language", "suffix", "replacement", "min_stem").distinct()
-    if rules.count() <= max_inline:
-        return _stem_inline(docs, rules).select("tweet_id", "language", "tokens")
-    return _stem_by_terms(docs, rules).select("tweet_id", "language", "tokens")
+    spread = _spread(corpus.where(F.col("language").isin(*langs)).select("tweet_id", "language", "tokens"))
+    return _gather(_replace(spread, _stem_mapping(spread, rules), F.col("language")))
 
 
 def prepared_corpus(corpus: DataFrame, stopwords: DataFrame, lexicon: DataFrame,
                     rules: DataFrame) -> DataFrame:
-    """Tokens after stop words, lemmas (English) and stems (Spanish)."""
-    toks = remove_stopwords(tokenize(strip_entities(strip_links(corpus))), stopwords)
-    english = lemmatize_corpus(toks, lexicon).select("tweet_id", "language", "tokens")
-    spanish = stem_corpus(toks, rules)
-    return english.unionByName(spanish)
+    """Tokens after stop words, lemmas (English) and stems (Spanish).
+
+    Documents are taken apart once, pass all lookups, and are put together once.
+    """
+    spread = _replace(_spread(tokenize(strip_entities(strip_links(corpus)))), _stopword_mapping(stopwords),
+                      lookup_language(F.col("language")), drop=True)
+    english = _replace(spread.where(F.col("language") == "en"), _lemma_mapping(lexicon), F.col("language"))
+    spanish = spread.where(F.col("language") == "es")
+    return _gather(english.unionByName(_replace(spanish, _stem_mapping(spanish, rules), F.col("language"))))
 
 
 def term_counts(prepared: DataFrame) -> DataFrame:

@@ -94,6 +94,8 @@ class TopicRun:
         self.vectors = cut_lineage(Tx.count_vectors(self.pruned, self.vocabulary))
         present = {r.language for r in self.vocabulary.select("language").distinct().collect()}
         self.models = []
+        # Documents of a language without vocabulary have no model and no topics.
+        self.without_model = [(lang, k) for lang in languages if lang not in present for k in topic_counts]
         for lang in languages:
             if lang not in present:
                 continue
@@ -115,8 +117,11 @@ class TopicRun:
         return self._union([Tp.describe_topics(m, self.vocabulary, n) for m in self.models])
 
     def distributions(self) -> DataFrame:
-        return self._union([Tp.topic_distributions(m, self.pruned, self.vectors)
-                            for m in self.models])
+        return self._union([Tp.topic_distributions(m, self.pruned, self.vectors) for m in self.models]
+                           + [self.pruned.where(F.col("language") == lang).select(
+                               "language", F.lit(k).alias("k"), "tweet_id",
+                               F.lit(None).cast("array<double>").alias("distribution"))
+                              for lang, k in self.without_model])
 
     def post_topics(self) -> DataFrame:
         return Tp.dominant_topic(self.distributions())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postgraph import schemas
 from postgraph.functions.messages import is_integer_text
+from postgraph.operators.ordering import number_rows
 
 FIELD_SEPARATOR = "\t\t"
 NULL_MARKER = "None"
@@ -95,10 +96,12 @@ def ingest_archive(lines: DataFrame, out: str) -> DataFrame:
 def compact_archive(lines: DataFrame, dst: str, files: int = 12) -> DataFrame:
     """Rewrite the lines as exactly ``files`` Parquet files (fewer only for fewer lines).
 
-    A round-robin repartition spreads the lines evenly, and adaptive execution
-    never merges an explicit partition count.
+    Lines are numbered in the order of their files and dealt out in turn, so no
+    file stays empty.
     """
-    lines.repartition(files).write.mode("overwrite").parquet(dst)
+    numbered = number_rows(lines, [F.col("source_file"), F.col("line_no")], name="_n")
+    (numbered.repartitionById(files, (F.col("_n") % files).cast("int")).drop("_n")
+     .write.mode("overwrite").parquet(dst))
     return lines.sparkSession.read.parquet(dst)
 
 

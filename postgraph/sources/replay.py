@@ -17,6 +17,10 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
+# Text formats keep milliseconds only unless told otherwise.
+MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def number_in_arrival_order(messages: DataFrame) -> DataFrame:
     """Add ``seq``, the 0-based position by (received_at, kafka_partition, kafka_offset).
 
@@ -39,8 +43,8 @@ def publish_messages(messages: DataFrame, path_or_topic: str, fmt: str = "json",
         (numbered.select(F.col("seq").cast("string").alias("key"), "value")
          .write.format("kafka").options(**(options or {})).option("topic", path_or_topic).save())
         return
-    numbered.write.mode("overwrite").format(fmt).options(**(options or {})).save(path_or_topic)
+    numbered.write.mode("overwrite").format(fmt).options(**MICROSECONDS | (options or {})).save(path_or_topic)
 
 
 def read_published(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    return spark.read.schema(REPLAY_SCHEMA).format(fmt).load(path)
+    return spark.read.schema(REPLAY_SCHEMA).options(**MICROSECONDS).format(fmt).load(path)

@@ -51,6 +51,21 @@ def test_compaction_writes_exact_file_count(spark, data_dir, scratch):
     assert len(glob.glob(f"{scratch}/lines/part-*.parquet")) == 5
 
 
+@pytest.mark.parametrize("lines,files", [(12, 12), (13, 12), (20, 12), (5, 5)])
+def test_compaction_leaves_no_file_empty(spark, scratch, lines, files):
+    df = spark.createDataFrame([("f", i, "x") for i in range(lines)],
+                               "source_file string, line_no long, line string")
+    archive.compact_archive(df, f"{scratch}/out", 12)
+    assert len(glob.glob(f"{scratch}/out/part-*.parquet")) == files
+
+
+def test_replay_keeps_microseconds(spark, scratch):
+    msgs = spark.sql("SELECT 0 AS kafka_partition, 0L AS kafka_offset, 't' AS topic, "
+                     "TIMESTAMP '2026-03-14 10:00:00.123456' AS received_at, '{}' AS value")
+    replay.publish_messages(msgs, f"{scratch}/out")
+    assert replay.read_published(spark, f"{scratch}/out").first().received_at == msgs.first().received_at
+
+
 def test_archive_line_rules(spark):
     good = "ann\t\tNone\t\t17\t\t55\t\tTrue\t\thi there\t\ten\t\tbob,cy\t\tNone\t\tNone"
     lines = [good, "", "a fragment", good + "\t\textra",

@@ -76,20 +76,14 @@ def test_stopwords_lemmas_and_stems(spark):
     assert Tx.stem_corpus(kept, rules).first().tokens == ["cas", "cant"]
 
 
-def test_join_path_equals_inline_path(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    toks = topic_jobs.tokenize(spark, root)
-    stop = topic_jobs.tables.read_stopwords(spark, root)
-    mapping = stop.select("language", F.col("word").alias("term"),
-                          F.lit(None).cast("string").alias("replacement"))
-    key = Tx.lookup_language(F.col("language"))
-    inline = Tx.map_tokens(toks, mapping, key, drop=True)
-    joined = Tx.map_tokens(toks, mapping, key, drop=True, max_inline=0)
-    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
-    rules = topic_jobs.tables.read_suffix_rules(spark, root)
-    a = Tx.stem_corpus(inline, rules)
-    b = Tx.stem_corpus(inline, rules, max_inline=0)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+def test_texts_of_one_post_stay_separate_documents(spark):
+    rows = [("1", "en", ["the", "cat"]), ("1", "en", ["the", "dog", "the"]), ("1", "en", ["the", "cat"]),
+            ("2", "en", []), ("2", "en", None), ("3", "es", ["el", "casa"])]
+    toks = spark.createDataFrame(rows, "tweet_id string, language string, tokens array<string>")
+    stop = spark.createDataFrame([("en", "the"), ("es", "el")], "language string, word string")
+    got = sorted(tuple(r) for r in Tx.remove_stopwords(toks, stop).collect())
+    assert got == [("1", "en", ["cat"]), ("1", "en", ["cat"]), ("1", "en", ["dog"]),
+                   ("2", "en", []), ("2", "en", []), ("3", "es", ["casa"])]
 
 
 def test_distributed_numbering_matches_a_window(spark):
