@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType
 from postgraph.llm.word_hashes import WHITESPACE, Texts, byte_set, mix, split_words, text_slices
 
 #: Labelled texts of each class to learn from, at most; the lowest hashes of doc_id are taken.
-TRAINING_ROWS_PER_CLASS = 2000
+TRAINING_ROWS_PER_CLASS = 1200
 LANDMARKS = 400
 
 _BUCKETS = 1 << 18
@@ -161,10 +161,11 @@ def train(texts: list[str | None], toxic: np.ndarray, toxic_share: float | None
     toxic_share = share if toxic_share is None else toxic_share
     if share in (0.0, 1.0):
         return ToxicityModel(None, 0.0, toxic_share)
-    sets = [list(dict.fromkeys((text or "").lower().encode().split())) for text in texts]
     number: dict[bytes, int] = {}
-    members = [np.array([number.setdefault(word, len(number)) for word in words], np.int64) for words in sets]
-    members = [m if len(m) else None for m in members]
+    members = []
+    for text in texts:
+        own = {number.setdefault(word, len(number)) for word in (text or "").lower().encode().split()}
+        members.append(np.array(sorted(own), np.int64) if own else None)
     vocabulary = list(number)
     bad, good = (np.zeros(len(vocabulary)) for _ in range(2))
     for own, label in zip(members, toxic):
@@ -182,7 +183,6 @@ def train(texts: list[str | None], toxic: np.ndarray, toxic_share: float | None
     values, vectors = np.linalg.eigh(marks @ marks.T)
     solid = values > 1e-6 * values.max()
     to_landmarks = vectors[:, solid] / np.sqrt(values[solid])
-    cells = _words_of(vocabulary)
     scores, weights = odds, np.zeros(_BUCKETS)
     clean_words: set[int] = set(common.tolist()) | set(spread.tolist())
     clean_words = {i for i in clean_words if good[i]}
@@ -199,7 +199,8 @@ def train(texts: list[str | None], toxic: np.ndarray, toxic_share: float | None
         machine = _train_svm(near @ to_landmarks, y)
         weights = np.zeros(_BUCKETS)
         weights[used] = (to_landmarks @ machine[:-1]) @ marks
-        scores = cells.scores(weights) + machine[-1]
+        scores = machine[-1] + np.concatenate([_words_of(vocabulary[k:k + 20_000]).scores(weights)
+                                               for k in range(0, len(vocabulary), 20_000)])
     model = ToxicityModel(weights, 1.0, 0.0)
     worst = np.concatenate([model.worst_words(part) for part in text_slices(pa.array(texts, pa.string()))])
     weight = np.where(toxic, toxic_share / share, (1 - toxic_share) / (1 - share))
@@ -222,9 +223,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_ROWS_PER_C
              for flag in (True, False)]
     # Bounded by twice per_class, so the broadcast and the rows sent to the driver are too.
     sample = (docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id")
-              .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]))
+              .select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     share = counts.get(True, 0) / max(sum(counts.values()), 1)
-    return train(sample["text"].tolist(), sample["toxic"].to_numpy(bool), share)
+    return train(sample["text"].to_pylist(), sample["toxic"].to_numpy().astype(bool), share)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
