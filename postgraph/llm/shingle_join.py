@@ -46,6 +46,8 @@ SHINGLE_WORDS = 5
 FREQUENT_SHARE = 1 / 2000
 #: Signatures that a task gathers before it hands them on.
 CHUNK_SIGNATURES = 2_000_000
+#: Lists that a set remembers, so that pairs which share many lists meet in few of them.
+REMEMBERED_LISTS = 16
 #: Ids that may be broadcast to filter documents; more are joined by shuffle.
 MAX_BROADCAST_IDS = 5_000_000
 
@@ -89,10 +91,10 @@ class ShingleSets:
     def sketches(self) -> list[bytes]:
         """For each set, in which of n buckets an odd number of shingles falls.
 
-        n is a power of two of at least the set's size and 64.  Two sketches differ
-        in no more buckets than the sets do in shingles.
+        n is a power of two of at least four times the set's size and 64.  Two sketches
+        differ in no more buckets than the sets do in shingles, and in few less.
         """
-        bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64))
+        bits = np.maximum(64, 4 << np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64))
         ends = np.cumsum(bits)
         cell = (ends - bits)[self.owners] + (mix(self.hashes) & (bits[self.owners] - 1).astype(np.uint64)).astype(np.int64)
         packed = np.packbits(np.bincount(cell, minlength=int(bits.sum())) & 1 > 0, bitorder="little").tobytes()
@@ -388,12 +390,16 @@ def candidate_pairs(lists: DataFrame, sketched: DataFrame, parts: int, nearest:
     list's central member meets all others that ask.  Otherwise those that ask and
     lie outside the list's largest component meet members of other components, all
     or the ``nearest`` ones, so large groups that have found together are never
-    paired with themselves.
+    paired with themselves.  When all meet, a pair is left to the first list that
+    both members remember.
     """
+    all_meet = "first_lists" in sketched.columns
+
     def pair(table: pa.Table) -> pa.Table:
         table = table.sort_by([("list_id", "ascending"), ("set_id", "ascending")])
         list_ids, ids, sizes = (table[c].to_numpy() for c in ("list_id", "set_id", "n_shingles"))
         sketches = [np.frombuffer(s.as_py(), "<u8") for s in table["sketch"]]
+        remembered = [frozenset(x) for x in table["first_lists"].to_pylist()] if all_meet else None
         asks, joined = table["asks"].to_numpy(), table["component"].null_count == 0
         components = table["component"].to_numpy() if joined else None
         edges = np.flatnonzero(np.diff(list_ids)) + 1
@@ -411,7 +417,11 @@ def candidate_pairs(lists: DataFrame, sketched: DataFrame, parts: int, nearest:
                 centre = members.centre() if b - a > 2 else 0
                 meetings = [(centre, everyone[asking & (everyone != centre)])]
             for member, others in meetings:
-                found = ids[a:b][members.may_link(member, others, nearest)]
+                near = members.may_link(member, others, nearest)
+                if all_meet and len(near):
+                    earlier = {x for x in remembered[a + member] if x < list_ids[a]}
+                    near = near[[earlier.isdisjoint(remembered[a + i]) for i in near]]
+                found = ids[a:b][near]
                 src.append(np.minimum(found, ids[a + member]))
                 dst.append(np.maximum(found, ids[a + member]))
         pairs = np.unique(np.stack([np.concatenate(src or [ids[:0]]), np.concatenate(dst or [ids[:0]])], 1), axis=0)
@@ -421,6 +431,12 @@ def candidate_pairs(lists: DataFrame, sketched: DataFrame, parts: int, nearest:
             .groupBy("part").applyInArrow(pair, "src long, dst long").distinct())
 
 
+def _remember_lists(sketched: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add to each listed set its lists with the smallest ids, up to ``REMEMBERED_LISTS``."""
+    own = lists.groupBy("set_id").agg(F.sort_array(F.collect_list("list_id")).alias("all"))
+    return sketched.join(own.select("set_id", F.slice("all", 1, REMEMBERED_LISTS).alias("first_lists")), "set_id")
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
 
@@ -474,8 +490,9 @@ def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHAR
     groups = cut_lineage(connected_components(links, _ends(links)))
     for nearest in (2, None):
         apart = cut_lineage(_between_components(lists, groups))
+        members = sketched if nearest else _remember_lists(sketched, apart)
         apart = _ask_once(apart) if nearest else apart.withColumn("asks", F.lit(True))
-        more = cut_lineage(candidate_pairs(apart, sketched, parts, nearest)
+        more = cut_lineage(candidate_pairs(apart, members, parts, nearest)
                            .join(tested, ["src", "dst"], "left_anti"))
         if more.isEmpty():
             continue
