@@ -1,7 +1,6 @@
 """Column expressions over a parsed message struct.
 
-``msg`` below is the struct produced by ``from_json`` with
-:data:`postgraph.schemas.MESSAGE`.  *Outer* is the message itself; *content*
+``msg`` below is a struct of the type :data:`postgraph.schemas.MESSAGE`.  *Outer* is the message itself; *content*
 is ``retweeted_status`` for a repost and the outer message otherwise.  Each has
 its own ``truncated`` flag that selects its own ``extended_tweet``.
 """
@@ -10,29 +9,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postgraph import schemas
 
 # JSON whitespace before the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
+# Follows each message in the array it is parsed in; it is missing or displaced if
+# the message closes the array itself or holds more than one value.
+_END_MARK = "end of message"
 
 
 def parse_message(value: Column) -> Column:
-    """Parse JSON text into the declared message struct (mistyped fields become NULL)."""
-    return F.from_json(value, schemas.MESSAGE,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN})
+    """Parse JSON text as ``[message, end mark]``, each of the declared message struct.
 
+    Mistyped fields become NULL.  The parser stops after the first complete value,
+    so only as part of an array does a message show what trails it.
+    """
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"id_str":"{_END_MARK}"}}]'))
+    return F.from_json(marked, T.ArrayType(schemas.MESSAGE), {"allowSingleQuotes": "false"})
 
-def is_json_object(value: Column, msg: Column) -> Column:
-    """True when ``value`` is one well-formed JSON object.
 
-    The struct parser flags both syntax errors and mistyped fields in the
-    corrupt column; only those (rare) rows are re-validated in full.
-    """
-    flagged = msg[schemas.CORRUPT_COLUMN].isNotNull()
-    return (value.isNotNull()
-            & value.rlike(_OBJECT_START)
-            & F.when(flagged, F.try_parse_json(value).isNotNull()).otherwise(F.lit(True)))
+def is_json_object(value: Column, parts: Column) -> Column:
+    """True when ``value`` is one well-formed JSON object, given its parsed ``parts``."""
+    return flag(value.rlike(_OBJECT_START) & (F.size(parts) == 2) & (F.get(parts, F.lit(1))["id_str"] == _END_MARK))
 
 
 def has_top_level_key(value: Column, msg: Column, key: str) -> Column:
@@ -88,4 +88,4 @@ def listed_or_null(items: Column, field: str) -> Column:
 
 
 def is_integer_text(c: Column) -> Column:
-    return c.rlike(r"^-?[0-9]+$") & c.try_cast("bigint").isNotNull()
+    return c.rlike(r"\A-?[0-9]+\z") & c.try_cast("bigint").isNotNull()

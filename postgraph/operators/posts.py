@@ -27,9 +27,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     below it and parse each message again; a generated column is computed
     once and later filters read it.
     """
-    msg = F.explode(F.array(m.parse_message(F.col("value")))).alias("msg")
-    return (messages.select(*messages.columns, msg)
-            .withColumn("parsed", m.is_json_object(F.col("value"), F.col("msg"))))
+    parts = F.explode(F.array(m.parse_message(F.col("value")))).alias("parts")
+    return (messages.select(*messages.columns, parts)
+            .withColumn("parsed", m.is_json_object(F.col("value"), F.col("parts")))
+            .withColumn("msg", F.when(F.col("parsed"), F.get("parts", F.lit(0))))
+            .drop("parts"))
 
 
 def _reason(value: Column, msg: Column, parsed: Column) -> Column:

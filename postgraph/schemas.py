@@ -13,8 +13,6 @@ S = T.StringType()
 B = T.BooleanType()
 L = T.LongType()
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 ENTITIES = T.StructType([
     T.StructField("user_mentions", T.ArrayType(T.StructType([
         T.StructField("screen_name", S), T.StructField("id_str", S)]))),
@@ -46,7 +44,6 @@ MESSAGE = T.StructType(CONTENT_FIELDS + [
     T.StructField("retweeted_status", CONTENT),
     T.StructField("delete", S),
     T.StructField("limit", S),
-    T.StructField(CORRUPT_COLUMN, S),
 ])
 
 # Broker message log as stored or streamed.

@@ -21,6 +21,8 @@ from postgraph.operators import graph as G
 from postgraph.operators import posts as P
 
 BATCH_PARTITION = "batch"
+#: First and last millisecond of the years 1 to 9999, which a timestamp can hold.
+EVENT_TIME_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -151,10 +153,12 @@ def stream_graph_merge(stream: DataFrame, out: str, checkpoint: str, lateness: s
     Redelivered posts are dropped by ``status_id`` and repeated edges by their
     full value while they are within ``lateness`` of the newest event time;
     each trigger stores its new (day, src, dst) counts, summed on read by
-    :func:`merged_graph`.
+    :func:`merged_graph`.  Posts dated outside the years 1 to 9999 belong to no
+    day and are left out; such a date would also end the wait for late posts.
     """
-    flat = P.flatten_posts(stream).withColumn(
-        "event_time", F.timestamp_millis("timestamp_ms"))
+    flat = (P.flatten_posts(stream)
+            .where(F.col("timestamp_ms").between(*EVENT_TIME_RANGE_MS))
+            .withColumn("event_time", F.timestamp_millis("timestamp_ms")))
     unique_posts = (flat.withWatermark("event_time", lateness)
                     .dropDuplicatesWithinWatermark(["status_id"]))
     edge_cols = schemas.MENTION_EDGE_COLUMNS

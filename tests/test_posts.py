@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from postgraph.operators import posts as P
@@ -86,6 +88,18 @@ def test_every_reject_reason(spark):
         "missing_extended", None]
 
 
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Deliberately malformed variants of a made-up post.
+    good = json.dumps(post("1"))
+    bad = [good + " xyz", good + good, good + "}", good + "] xyz", good + "," + good, good + "] " + good,
+           good.replace('"', "'"), good[:-5], "", '"text"']
+    fine = [good, f" \n{good} \n", json.dumps(post("2", truncated="mistyped"))]
+    parsed = [r.parsed for r in P.parse_posts(log(spark, bad + fine)).orderBy("kafka_offset").collect()]
+    assert parsed == [False] * len(bad) + [True] * len(fine)
+    ends_in_newline = post("3", ts="1773446400000\n")
+    assert P.split_valid_posts(log(spark, [ends_in_newline])).first().reason == "missing_timestamp"
+
+
 def test_text_is_kept_exactly_and_redelivery_collapses(spark):
     text = 'line one\nline "two"\t\tcomma, ¡hola! 😂'
     m = post("20", text=text)
