@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postgraph.operators import posts as P
 from postgraph.sources import archive_sql, replay, tables
 from postgraph.streaming import collector as C
+from tests.messages import log, post
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -101,3 +102,12 @@ def test_log_stored_as_a_folder_streams_too(spark, data_dir, scratch):
     out = f"{scratch}/run"
     got = stream_jobs.ingest_post_stream(spark, f"{scratch}/tables", out=out)
     assert rows_of_spark(got) == rows_of_spark(P.flatten_posts(msgs))
+
+
+def test_graph_merge_outlives_impossible_dates(spark, scratch):
+    # Made-up posts; the second one's date does not fit into a timestamp.
+    posts = [post("1", mentions=["bob"]), post("2", ts=9_000_000_000_000_000_000, mentions=["bob"]),
+             post("3", mentions=["bob"])]
+    log(spark, posts).write.parquet(f"{scratch}/log")
+    C.stream_graph_merge(C.message_stream(spark, f"{scratch}/log"), f"{scratch}/d", f"{scratch}/dc").awaitTermination()
+    assert [(r.src, r.dst, r.weight) for r in C.merged_graph(spark, f"{scratch}/d").collect()] == [("bob", "alice", 2)]
