@@ -8,8 +8,9 @@ Scale notes
 -----------
 * Hub vertices (a viral author mentioned by a tenth of all posts) are hot
   keys.  Aggregations keyed on a vertex combine map-side before the shuffle;
-  joins that fan out from a hub join a per-vertex table of one row per key,
-  which adaptive execution splits when a partition is skewed.
+  joins that fan out from a hub join a per-vertex table of one row per key.
+  Where that table is aggregated directly before the join, adaptive execution
+  cannot split the hub's partition.
 * Triangles orient every edge from lower to higher (degree, id) before
   forming wedges, so a vertex's out-list is at most sqrt(2m) long however big
   the hub (Suri and Vassilvitskii, 2011).

@@ -21,12 +21,15 @@ from postgraph.operators import graph as G
 from postgraph.operators import posts as P
 
 BATCH_PARTITION = "batch"
+#: What one trigger takes at most, so that a long backlog drains in many bounded steps.
+FILES_PER_TRIGGER = 100
+OFFSETS_PER_TRIGGER = 5_000_000
 #: First and last millisecond of the years 1 to 9999, which a timestamp can hold.
 EVENT_TIME_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                   options: dict | None = None, max_files_per_trigger: int | None = None,
+                   options: dict | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER,
                    file_glob: str | None = None) -> DataFrame:
     """The message log as a stream: (kafka_partition, kafka_offset, topic, received_at, value).
 
@@ -34,20 +37,21 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     ``options`` carry the servers; needs the Spark Kafka connector).  Any
     file format reads a folder or file of stored messages with the declared
     log schema from the folder ``source`` (only files matching ``file_glob``
-    when given), optionally a few files per trigger.
+    when given), at most ``max_files_per_trigger`` at a time.  A broker hands over
+    ``OFFSETS_PER_TRIGGER`` messages at a time unless ``options`` say otherwise.
     """
     options = dict(options or {})
     if fmt == "kafka":
+        options = {"maxOffsetsPerTrigger": OFFSETS_PER_TRIGGER} | options
         raw = (spark.readStream.format("kafka").option("subscribe", source).options(**options).load())
         return raw.select(F.col("partition").alias("kafka_partition"),
                           F.col("offset").alias("kafka_offset"), "topic",
                           F.col("timestamp").alias("received_at"),
                           F.col("value").cast("string").alias("value"))
+    options = {"maxFilesPerTrigger": max_files_per_trigger} | options
     reader = spark.readStream.schema(schemas.MESSAGE_LOG).format(fmt).options(**options)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source).select(*[f.name for f in schemas.MESSAGE_LOG.fields])
 
 

@@ -111,3 +111,11 @@ def test_graph_merge_outlives_impossible_dates(spark, scratch):
     log(spark, posts).write.parquet(f"{scratch}/log")
     C.stream_graph_merge(C.message_stream(spark, f"{scratch}/log"), f"{scratch}/d", f"{scratch}/dc").awaitTermination()
     assert [(r.src, r.dst, r.weight) for r in C.merged_graph(spark, f"{scratch}/d").collect()] == [("bob", "alice", 2)]
+
+
+def test_a_long_backlog_drains_in_several_triggers(spark, scratch):
+    posts = log(spark, [post(str(i)) for i in range(C.FILES_PER_TRIGGER + 1)])
+    posts.repartitionById(C.FILES_PER_TRIGGER + 1, F.col("kafka_offset").cast("int")).write.parquet(f"{scratch}/log")
+    C.stream_batch_stats(C.message_stream(spark, f"{scratch}/log"), f"{scratch}/b", f"{scratch}/bc").awaitTermination()
+    counts = [r.messages for r in C.read_batches(spark, f"{scratch}/b/metrics").collect()]
+    assert sorted(counts) == [1, C.FILES_PER_TRIGGER]
