@@ -18,7 +18,10 @@ indexes just enough of its segments:
 Sets that share a segment are candidates.  Small parity sketches rule out most
 of them, and the exact similarity decides the rest: first against the central
 member of each segment's list, then between members that are still in different
-groups, so large groups of copies never form all pairs.
+groups, so large groups of copies never form all pairs.  Long lists are cut into
+slices of bounded size, and every comparison that is left between two slices is a
+task's work of its own.  Members of one list that are never linked, such as
+documents that share half their text, do need all pairs of sketches.
 
 Defined cases: a text of fewer words than a shingle is one shingle; null and empty
 texts have no shingles and stand alone; repeated rows and ids are copies of each
@@ -27,7 +30,7 @@ other if their texts match; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,10 @@ SHINGLE_WORDS = 5
 FREQUENT_SHARE = 1 / 2000
 #: Signatures that a task gathers before it hands them on.
 CHUNK_SIGNATURES = 2_000_000
+#: Members of a list that are compared at a time, about; longer lists are cut into random slices.
+SLICE_MEMBERS = 2048
+#: Sketches whose buckets are counted at a time, each taking a byte per bucket.
+_COUNTED_SKETCHES = 64
 #: Lists that a set remembers, so that pairs which share many lists meet in few of them.
 REMEMBERED_LISTS = 16
 #: Ids that may be broadcast to filter documents; more are joined by shuffle.
@@ -232,7 +239,7 @@ def _frequent_shingles(described: DataFrame, share: float) -> np.ndarray:
 
 
 def shared_segments(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
-    """Lists of different sets that share a segment: (list_id, set_id).
+    """Lists of different sets that share a segment: (list_id, set_id, n), n being the list's length.
 
     Signatures travel as packed arrays, one for each task and range of
     signatures, which takes a tenth of the bytes of a row each.
@@ -300,10 +307,11 @@ def shared_segments(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFr
         wanted[first] = True
         wanted &= lengths > 1
         rows = np.repeat(wanted, lengths)
-        return pa.table({"list_id": np.repeat(list_id.astype(np.int64), lengths)[rows], "set_id": owner[rows]})
+        return pa.table({"list_id": np.repeat(list_id.astype(np.int64), lengths)[rows], "set_id": owner[rows],
+                         "n": np.repeat(lengths, lengths)[rows]})
 
     packed = docs.select("text").mapInArrow(index, "part int, codes binary, sets binary, counts binary")
-    return (packed.groupBy("part").applyInArrow(match, "list_id long, set_id long")
+    return (packed.groupBy("part").applyInArrow(match, "list_id long, set_id long, n long")
             .distinct())
 
 
@@ -362,7 +370,7 @@ def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 class SketchedList:
-    """Members of one list, with sketches folded to a common number of buckets."""
+    """Members of one list or slice, with sketches folded to a common number of buckets."""
 
     def __init__(self, sketches: list[np.ndarray], sizes: np.ndarray):
         width = min(map(len, sketches))
@@ -378,57 +386,152 @@ class SketchedList:
 
     def centre(self) -> int:
         """The member closest to the majority in every bucket, such as the original of many copies."""
-        bits = np.unpackbits(self.sketches.view(np.uint8), axis=1)
-        majority = np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).view(np.uint64)
+        packed = self.sketches.view(np.uint8)
+        counts = sum(np.unpackbits(packed[i:i + _COUNTED_SKETCHES], axis=1).sum(axis=0, dtype=np.int64)
+                     for i in range(0, len(packed), _COUNTED_SKETCHES))
+        majority = np.packbits(2 * counts > len(packed)).view(np.uint64)
         return int(np.bitwise_count(self.sketches ^ majority).sum(axis=1).argmin())
 
 
-def candidate_pairs(lists: DataFrame, sketched: DataFrame, parts: int, nearest: int | None = None) -> DataFrame:
-    """Pairs (src, dst) of list members in different components that sketches do not rule out.
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups and where each group starts, from batches sorted by ``keys``."""
+    def starts(table: pa.Table) -> np.ndarray:
+        new = np.zeros(len(table), bool)
+        new[:1] = True
+        for key in keys:
+            new[1:] |= np.diff(table[key].to_numpy()) != 0
+        return np.flatnonzero(new)
 
-    ``lists`` has list_id, set_id, component and asks.  With a null component the
-    list's central member meets all others that ask.  Otherwise those that ask and
-    lie outside the list's largest component meet members of other components, all
-    or the ``nearest`` ones, so large groups that have found together are never
-    paired with themselves.  When all meet, a pair is left to the first list that
-    both members remember.
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        first = int(starts(pa.Table.from_batches([batch]))[-1])
+        goes_on = not first and held and all(held[-1][k][-1] == batch[k][0] for k in keys)
+        if not goes_on:
+            done = held + ([batch.slice(0, first)] if first else [])
+            if done:
+                table = pa.Table.from_batches(done)
+                yield table, starts(table)
+            held, batch = [], batch.slice(first)
+        held.append(batch)
+    if held:
+        table = pa.Table.from_batches(held)
+        yield table, starts(table)
+
+
+def _compare(members: DataFrame, keys: list[str], meet: Callable[[dict], list[tuple]], names: list[str],
+             parts: int) -> DataFrame:
+    """Rows of ``names`` that ``meet`` finds among the members of each group of equal ``keys``.
+
+    ``meet`` takes the group's columns and gives tuples of arrays or numbers.  Groups
+    are spread over tasks one by one, and a task reads them one after the other.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_groups(batches, keys):
+            columns = {c: table[c].to_pylist() if c == "first_lists" else
+                       [np.frombuffer(s.as_py(), "<u8") for s in table[c]] if c == "sketch" else table[c].to_numpy()
+                       for c in table.column_names}
+            found = [np.stack(np.broadcast_arrays(*map(np.atleast_1d, row)), 1)
+                     for a, b in zip(starts, [*starts[1:], len(table)])
+                     for row in meet({name: column[a:b] for name, column in columns.items()})]
+            if found:
+                rows = np.concatenate(found)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[:, i], pa.int64()) for i in range(len(names))], names)
+
+    return (members.repartition(parts, *keys).sortWithinPartitions(*keys, "set_id")
+            .mapInArrow(run, ", ".join(f"{name} long" for name in names)))
+
+
+def _ordered(member: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.minimum(others, member), np.maximum(others, member)
+
+
+def _slice(seed: int, slices: str) -> str:
+    return f"pmod(xxhash64(set_id, {seed}), {slices})"
+
+
+def meet_centres(lists: DataFrame, sketched: DataFrame, parts: int, most: int = SLICE_MEMBERS) -> DataFrame:
+    """Pairs (src, dst) of central members with those that ask, unless sketches rule them out.
+
+    ``lists`` has list_id, set_id, n and asks.  Each slice of a list has its own
+    centre, and the centres of a list's slices meet as a list again.  So a large
+    group comes together without one member that all others are compared with.
+    """
+    def meet(of: dict) -> list[tuple]:
+        asks, ids = of["asks"], of["set_id"]
+        if not asks.any():
+            return []
+        members = SketchedList(of["sketch"], of["n_shingles"])
+        centre = members.centre() if len(ids) > 2 else 0
+        near = members.may_link(centre, np.flatnonzero(asks & (np.arange(len(ids)) != centre)))
+        upper = [(ids[centre], ids[centre], of["list_id"][0], of["slices"][0])] if of["slices"][0] > 1 else []
+        return [(*_ordered(ids[centre], ids[near]), 0, 0), *upper]
+
+    pairs = None
+    while True:
+        members = (lists.join(sketched, "set_id").withColumn("slices", F.expr(f"ceil(n / {most})"))
+                   .withColumn("slice", F.expr(_slice(1, "slices"))))
+        met = cut_lineage(_compare(members, ["list_id", "slice"], meet, ["src", "dst", "list_id", "n"], parts))
+        found = met.where("n = 0").select("src", "dst")
+        pairs = found if pairs is None else pairs.union(found)
+        lists = met.where("n > 0").select("list_id", F.col("src").alias("set_id"), "n", F.lit(True).alias("asks"))
+        if lists.isEmpty():
+            return pairs.distinct()
+
+
+def meet_nearest(apart: DataFrame, sketched: DataFrame, parts: int, most: int = SLICE_MEMBERS) -> DataFrame:
+    """Pairs (src, dst) of members with the two nearest ones of other components in their slice.
+
+    ``apart`` is the result of ``_between_components``.  Members of a slice's largest
+    component do not ask, so large groups are never paired with themselves.
     """
-    all_meet = "first_lists" in sketched.columns
-
-    def pair(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("list_id", "ascending"), ("set_id", "ascending")])
-        list_ids, ids, sizes = (table[c].to_numpy() for c in ("list_id", "set_id", "n_shingles"))
-        sketches = [np.frombuffer(s.as_py(), "<u8") for s in table["sketch"]]
-        remembered = [frozenset(x) for x in table["first_lists"].to_pylist()] if all_meet else None
-        asks, joined = table["asks"].to_numpy(), table["component"].null_count == 0
-        components = table["component"].to_numpy() if joined else None
-        edges = np.flatnonzero(np.diff(list_ids)) + 1
-        src, dst = [], []
-        for a, b in zip([0, *edges], [*edges, len(ids)]):
-            members, everyone, asking = SketchedList(sketches[a:b], sizes[a:b]), np.arange(b - a), asks[a:b]
-            if joined:
-                own = components[a:b]
-                names, place, counts = np.unique(own, return_inverse=True, return_counts=True)
-                main = place == counts.argmax()
-                once = nearest is None  # all pairs are wanted, so each from one side only
-                meetings = [(i, everyone[(own != own[i]) & (main | (everyone > i) | (not once))])
-                            for i in everyone[~main & asking]]
-            else:
-                centre = members.centre() if b - a > 2 else 0
-                meetings = [(centre, everyone[asking & (everyone != centre)])]
-            for member, others in meetings:
-                near = members.may_link(member, others, nearest)
-                if all_meet and len(near):
-                    earlier = {x for x in remembered[a + member] if x < list_ids[a]}
-                    near = near[[earlier.isdisjoint(remembered[a + i]) for i in near]]
-                found = ids[a:b][near]
-                src.append(np.minimum(found, ids[a + member]))
-                dst.append(np.maximum(found, ids[a + member]))
-        pairs = np.unique(np.stack([np.concatenate(src or [ids[:0]]), np.concatenate(dst or [ids[:0]])], 1), axis=0)
-        return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
-
-    return (lists.join(sketched, "set_id").withColumn("part", F.pmod("list_id", F.lit(parts)))
-            .groupBy("part").applyInArrow(pair, "src long, dst long").distinct())
+    def meet(of: dict) -> list[tuple]:
+        own, ids = of["component"], of["set_id"]
+        _, place, counts = np.unique(own, return_inverse=True, return_counts=True)
+        asking = np.flatnonzero((place != counts.argmax()) & of["asks"])
+        if not len(asking):
+            return []
+        members = SketchedList(of["sketch"], of["n_shingles"])
+        return [_ordered(ids[i], ids[members.may_link(i, np.flatnonzero(own != own[i]), 2)]) for i in asking]
+
+    # Other slices than those that have met their centres.
+    members = _ask_once(apart).join(sketched, "set_id").withColumn("slice", F.expr(_slice(2, f"ceil(n / {most})")))
+    return _compare(members, ["list_id", "slice"], meet, ["src", "dst"], parts).distinct()
+
+
+def meet_all(apart: DataFrame, sketched: DataFrame, parts: int, most: int = SLICE_MEMBERS) -> DataFrame:
+    """All pairs (src, dst) of list members in different components that sketches do not rule out.
+
+    A list's members outside its largest component fill the slices 0 to outer - 1, and
+    the others the slices from outer on.  Each outer slice meets itself and all later
+    ones, each time as a group of its own.  A pair is left to the first list that both
+    members remember.
+    """
+    def meet(of: dict) -> list[tuple]:
+        own, ids, remembered, list_id = of["component"], of["set_id"], of["first_lists"], of["list_id"][0]
+        members = SketchedList(of["sketch"], of["n_shingles"])
+        left, right = (np.flatnonzero(of["slice"] == of[side][0]) for side in ("a", "b"))
+        within, found = of["a"][0] == of["b"][0], []
+        for i in left:
+            near = members.may_link(i, right[(own[right] != own[i]) & ((right > i) | (not within))])
+            if len(near):
+                earlier = {x for x in remembered[i] if x < list_id}
+                near = near[[earlier.isdisjoint(remembered[j]) for j in near]]
+                found.append(_ordered(ids[i], ids[near]))
+        return found
+
+    members = (apart.join(_remember_lists(sketched, apart), "set_id")
+               .withColumn("outer", F.expr(f"ceil((n - n_main) / {most})"))
+               .withColumn("slices", F.expr(f"outer + ceil(n_main / {most})"))
+               .withColumn("slice", F.expr(f"IF(component = main, outer + {_slice(3, 'slices - outer')}, "
+                                           f"{_slice(3, 'outer')})"))
+               .withColumn("met", F.explode(F.expr("""concat(
+                   transform(sequence(0L, least(slice, outer - 1)), a -> struct(a AS a, slice AS b)),
+                   IF(slice < outer, transform(sequence(least(slice + 1, slices - 1), slices - 1),
+                                               b -> struct(slice AS a, b AS b)), array()))""")))
+               .select("list_id", "set_id", "component", "n_shingles", "sketch", "first_lists", "slice", "met.*"))
+    return _compare(members, ["list_id", "a", "b"], meet, ["src", "dst"], parts).distinct()
 
 
 def _remember_lists(sketched: DataFrame, lists: DataFrame) -> DataFrame:
@@ -450,12 +553,17 @@ def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _between_components(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lists whose members are still in different components, with each member's component."""
+    """Lists whose members are still in different components.
+
+    Adds each member's component, the list's largest one (main) and its members there (n_main).
+    """
     placed = cut_lineage(lists.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
                          .withColumn("component", F.coalesce("component", "set_id")))
-    mixed = (placed.groupBy("list_id").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-             .where("a != b").select("list_id"))
-    return placed.join(mixed, "list_id")
+    largest = (placed.groupBy("list_id", "component").agg(F.count(F.lit(1)).alias("n_main"))
+               .groupBy("list_id").agg(F.max(F.struct("n_main", F.col("component").alias("main"))).alias("largest"),
+                                       F.count(F.lit(1)).alias("components"))
+               .where("components > 1").select("list_id", "largest.*"))
+    return placed.join(largest, "list_id")
 
 
 def _ask_once(lists: DataFrame) -> DataFrame:
@@ -464,8 +572,7 @@ def _ask_once(lists: DataFrame) -> DataFrame:
     The members of a large group share hundreds of lists, and one of them is
     enough to bring most of the group together.
     """
-    sized = lists.join(lists.groupBy("list_id").agg(F.count(F.lit(1)).alias("n")), "list_id")
-    largest = cut_lineage(sized.groupBy("set_id").agg(F.max(F.struct("n", "list_id")).alias("largest"))
+    largest = cut_lineage(lists.groupBy("set_id").agg(F.max(F.struct("n", "list_id")).alias("largest"))
                           .select("set_id", F.col("largest.list_id").alias("list_id"), F.lit(True).alias("asks")))
     return (lists.join(largest.select("list_id").distinct(), "list_id", "left_semi")
             .join(largest, ["list_id", "set_id"], "left").withColumn("asks", F.coalesce("asks", F.lit(False))))
@@ -484,16 +591,12 @@ def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHAR
 
     # First each set meets the centre of one list, then the nearest members of another
     # component, and last whatever is still apart, until every candidate is decided.
-    tested = cut_lineage(candidate_pairs(
-        _ask_once(lists).withColumn("component", F.lit(None).cast("long")), sketched, parts))
+    tested = cut_lineage(meet_centres(_ask_once(lists), sketched, parts))
     links = verify(tested, docs)
     groups = cut_lineage(connected_components(links, _ends(links)))
-    for nearest in (2, None):
+    for meet in (meet_nearest, meet_all):
         apart = cut_lineage(_between_components(lists, groups))
-        members = sketched if nearest else _remember_lists(sketched, apart)
-        apart = _ask_once(apart) if nearest else apart.withColumn("asks", F.lit(True))
-        more = cut_lineage(candidate_pairs(apart, members, parts, nearest)
-                           .join(tested, ["src", "dst"], "left_anti"))
+        more = cut_lineage(meet(apart, sketched, parts).join(tested, ["src", "dst"], "left_anti"))
         if more.isEmpty():
             continue
         tested, links = tested.union(more), links.union(verify(more, docs))

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,6 +53,29 @@ def test_near_duplicates_equal_all_pairs(spark, odd, none):
     assert shingle_join.near_duplicate_groups(none).collect() == []
 
 
+def test_long_lists_are_compared_in_slices(spark):
+    """No member of a long list meets all others, yet every link is found."""
+    rng = np.random.default_rng(2)
+    base = np.unique(rng.integers(1, 1 << 48, 60).astype(np.uint64))
+    sets = object.__new__(shingle_join.ShingleSets)
+    copies = [np.sort(np.append(base[np.arange(len(base)) != i % 60], np.uint64(i + 1))) for i in range(200)]
+    sets.hashes, sets.owners = np.concatenate(copies), np.repeat(np.arange(200), list(map(len, copies)))
+    sets.offsets = np.searchsorted(sets.owners, np.arange(201))
+    sketched = spark.createDataFrame([(i, int(n), bytearray(s)) for i, (n, s) in enumerate(
+        zip(sets.sizes, sets.sketches()))], "set_id long, n_shingles long, sketch binary")
+    lists = spark.range(200).selectExpr("7L AS list_id", "id AS set_id", "200L AS n", "true AS asks")
+    pairs = shingle_join.meet_centres(lists, sketched, 4, most=10).collect()
+    partners = Counter(i for pair in pairs for i in pair)
+    assert len(partners) == 200 and max(partners.values()) < 60
+
+    # All pairs between components 0 (the largest), 1 and 2 are left.
+    groups = spark.range(200).selectExpr("id", "IF(id < 100, 0L, 1 + id % 2) AS component")
+    apart = shingle_join._between_components(lists.drop("asks"), groups)
+    pairs = [tuple(p) for p in shingle_join.meet_all(apart, sketched, 4, most=10).collect()]
+    component = [0 if i < 100 else 1 + i % 2 for i in range(200)]
+    assert sorted(pairs) == [(i, j) for i in range(200) for j in range(i, 200) if component[i] != component[j]]
+
+
 def test_signatures_of_every_linked_pair_meet():
     """Sets at the similarity bound share a signature, with any shingles counted as frequent."""
     rng = np.random.default_rng(5)
