@@ -81,11 +81,12 @@ def _find(docs: DataFrame) -> DataFrame:
 def _linked(found: DataFrame, scope: int) -> DataFrame:
     """(row, linked): weak spans with a completing part in scope.
 
-    Each strong part is entered in the interval of its start and in both
-    neighbours, so a weak part meets only what is near it in its own text.
+    Each part is entered in all intervals that it touches, and a strong one also in
+    both neighbours, so a weak part meets only what is near it in its own text.
     """
     weak = (found.select("row", F.explode("weak").alias("weak"))
-            .withColumn("interval", F.expr(f"weak.start div {scope}")))
+            .withColumn("interval", F.explode(F.sequence(F.expr(f"weak.start div {scope}"),
+                                                         F.expr(f"weak.end div {scope}")))))
     strong = (found.where(F.size("weak") > 0).select("row", F.explode("strong").alias("strong"))
               .withColumn("interval", F.explode(F.sequence(F.expr(f"strong.start div {scope} - 1"),
                                                            F.expr(f"strong.end div {scope} + 1")))))

@@ -227,3 +227,13 @@ def test_weak_secrets_need_a_partner(spark):
     got = {r.doc_id: r for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
     assert got[0].spans == "access:2:22,key:28:64" and got[1].spans == "" and "key" not in got[2].spans
     assert got[3].n_assign == 0 and got[4].spans == "assign:0:20,endpoint:25:37" and got[5].spans == ""
+
+
+def test_weak_secrets_are_linked_wherever_they_stand(spark):
+    # These credentials are made up for the test.
+    access, key, url = "AKIA" + "Z9" * 8, "aB3" * 13 + "a", "https://host/" + "x" * 587
+    cases = [(weak, gap, first) for weak in (key, url) for gap in (1, 250, 256, 257) for first in (True, False)]
+    texts = [" " * offset + (" " * gap).join((weak, access) if first else (access, weak))
+             for weak, gap, first in cases for offset in range(0, 256)]
+    got = {r.doc_id: r.spans.count(",") for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [int(gap <= 256) for _, gap, _ in cases for _ in range(256)]
