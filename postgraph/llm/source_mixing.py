@@ -69,7 +69,7 @@ def _rank(copies: Column, seed: int) -> Column:
 
 def _copies(preference: str) -> Column:
     """Copies wanted of a document, by its source's target and its preference within the source."""
-    wanted = F.col("target") / F.col("preferred_size") * F.expr(preference)
+    wanted = F.try_divide("target", "preferred_size") * F.expr(preference)
     return F.least(F.coalesce(wanted, F.lit(0.0)), F.lit(float(MAX_COPIES)))
 
 

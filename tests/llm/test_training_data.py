@@ -207,6 +207,13 @@ def test_mix_meets_targets(spark, none):
     assert source_mixing.mix_sources(none).collect() == []
 
 
+def test_source_without_words_gets_nothing(spark):
+    docs = documents(spark, ["a b c", "d e", None, "", " \n"], ["full", "full", "empty", "empty", "empty"])
+    assert {r.doc_id: r.taken > 0 for r in source_mixing.mix_sources(docs).collect()} == {
+        0: True, 1: True, 2: False, 3: False, 4: False}
+    assert {r.doc_id for r in source_mixing.take_mix(docs).collect()} == {0, 1}
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.net/en/1?q", "https://x.net/", "http://example.com/de/", "http://badexample.com/de/",
             "http://w.org/fr/x#y", "http://w.org/fr", None, "no scheme net/", "http://example.com?/de/"]
