@@ -52,9 +52,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Which pages the list of hosts and language sections lets through."""
+    """Which pages the lists of language sections and of junk URLs let through."""
+    pages = read_table(spark, root, "pages")
     rules = spark.createDataFrame(url_filter.LANGUAGE_SECTIONS, "rule string, verdict string")
-    return url_filter.judge_urls(read_table(spark, root, "pages"), rules)
+    return url_filter.judge_urls(pages, rules, url_filter.junk_urls(pages))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

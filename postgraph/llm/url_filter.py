@@ -1,8 +1,9 @@
-"""URL filter: listed hosts and paths, found through a blocked Bloom filter.
+"""URL filter: listed hosts, paths and whole URLs, found through a blocked Bloom filter.
 
 An entry like ``example.com/de/`` covers the host, its subdomains and every path
-that starts with the entry's; the longest entry that covers a URL decides.  Each
-URL yields the few keys that an entry covering it could have.  A Bloom filter of
+that starts with the entry's; the longest entry that covers a URL decides.  Where
+none does, a list of blocked URLs decides, compared in canonical form.  Each URL
+yields the few keys that an entry covering it could have.  A Bloom filter of
 bounded size, one 64-bit word for each block, drops almost all keys that are not
 listed, and a join on the exact keys removes the rest.
 
@@ -27,6 +28,11 @@ _PROBES = 4
 #: The shortest rule set in use: whole top-level domains and language sections.
 LANGUAGE_SECTIONS = (("net/", "block"), ("example.net/en/", "allow"),
                      ("example.com/de/", "block"), ("org/fr/", "allow"))
+#: Words between dots and hyphens of a host that sells or tracks instead of informing.
+JUNK_WORDS = ("casino", "bets", "pills", "adult", "ads", "spam")
+_TRACKING = r"^(utm_[^=]*|gclid|fbclid|msclkid|mc_eid)(=|$)"
+#: Starts the key of a whole URL; no host or path contains it.
+_WHOLE = "?"
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -39,6 +45,22 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, upper, lower), F.lit("")), F.coalesce(path, F.lit(""))
 
 
+def canonical_url(url: Column) -> Column:
+    """A URL without scheme, user, port, www., closing slash, fragment and tracking; parameters sorted."""
+    host, path = split_url(url)
+    host = F.regexp_replace(F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", ""), r"^www\.", "")
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^?#]*\?([^#]*)", 1)
+    kept = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))), "&")
+    return F.concat(host, F.regexp_replace(path, "/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
+
+
+def junk_urls(pages: DataFrame, words: tuple[str, ...] = JUNK_WORDS) -> DataFrame:
+    """Canonical URLs (url) of pages on hosts named by one of the words."""
+    host, _ = split_url(F.col("url"))
+    return (pages.where(F.arrays_overlap(F.split(host, r"[.:-]"), F.array(*map(F.lit, words))))
+            .select(canonical_url(F.col("url")).alias("url")).distinct())
+
+
 def _probe(key: Column, blocks: int) -> tuple[Column, Column]:
     """The block of a key and its bits there."""
     bits = F.xxhash64(key, F.lit("bits"))
@@ -65,30 +87,37 @@ def possible_rules(host: Column, path: Column, path_lengths: list[int]) -> Colum
         fitting, lambda n: F.concat(suffix, F.substring(path, F.lit(1), n)))))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = None,
+               default: str = "allow") -> DataFrame:
     """One row per page: host, path, the rule that decides (or null) and the verdict.
 
-    ``rules`` has the columns ``rule`` (host/path) and ``verdict``.
+    ``rules`` has the columns ``rule`` (host/path) and ``verdict``; ``blocked`` has
+    canonical URLs (``url``) to block where no rule decides.
     """
     rules = rules.where("rule IS NOT NULL").groupBy("rule").agg(F.min("verdict").alias("verdict"))
     # Path prefixes are few in number of lengths, whatever the length of the list.
     lengths = sorted(r[0] for r in rules.select(
         (F.length("rule") - F.instr("rule", "/") + 1).alias("n")).distinct().collect())
+    if blocked is not None:
+        rules = cut_lineage(rules.union(blocked.where("url IS NOT NULL").distinct().select(
+            F.concat(F.lit(_WHOLE), "url"), F.lit("block"))))
     blocks = min(rules.count() // _ENTRIES_PER_BLOCK + 1, MAX_BLOCKS)
     host, path = split_url(F.col("url"))
-    split = cut_lineage(pages.select("page_id", host.alias("host"), path.alias("path"))
+    split = cut_lineage(pages.select("page_id", host.alias("host"), path.alias("path"),
+                                     F.concat(F.lit(_WHOLE), canonical_url(F.col("url"))).alias("whole"))
                         .withColumn("row", F.monotonically_increasing_id()))
-    if not lengths:
-        return split.select("page_id", "host", "path", F.lit(None).cast("string").alias("rule"),
-                            F.lit(default).alias("verdict"))
-    keys = split.select("row", F.explode(possible_rules(F.col("host"), F.col("path"), lengths)).alias("rule"))
+    possible = F.array("whole")
+    if lengths:
+        possible = F.concat(possible, possible_rules(F.col("host"), F.col("path"), lengths))
+    keys = split.select("row", F.explode(possible).alias("rule"))
     block, mask = _probe(F.col("rule"), blocks)
     hits = (keys.withColumns({"block": block, "mask": mask})
             .join(F.broadcast(bloom_filter(rules, blocks)), "block")
             .where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"))
             .select("row", "rule"))
+    covers = ~F.col("rule").startswith(_WHOLE)
     decided = (hits.join(rules, "rule").groupBy("row")
-               .agg(F.max(F.struct(F.length("rule").alias("n"), "rule", "verdict")).alias("best")))
+               .agg(F.max(F.struct(covers.alias("covers"), F.length("rule").alias("n"), "rule", "verdict")).alias("best")))
     return (split.join(decided, "row", "left")
-            .select("page_id", "host", "path", F.col("best.rule").alias("rule"),
+            .select("page_id", "host", "path", F.when(F.col("best.covers"), F.col("best.rule")).alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))

@@ -226,6 +226,26 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_blocked_urls_decide_where_no_rule_does(spark):
+    urls = ["http://WWW.free-bets.example.com:80/en/1/?utm_source=feed#top", "https://free-bets.example.com/en/1",
+            "https://free-bets.example.com/en/2", "http://free-bets.example.com/en/1?b=2&gclid=x&a=1",
+            "http://pills.example.net/en/1", "http://alphabets.example.com/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame(url_filter.LANGUAGE_SECTIONS, "rule string, verdict string")
+
+    def judged(rules, blocked):
+        return [(r.rule, r.verdict) for r in sorted(url_filter.judge_urls(pages, rules, blocked).collect())]
+
+    junk = url_filter.junk_urls(pages)
+    assert {r.url for r in junk.collect()} == {
+        "free-bets.example.com/en/1", "free-bets.example.com/en/2", "free-bets.example.com/en/1?a=1&b=2",
+        "pills.example.net/en/1"}
+    allow, block = (None, "allow"), (None, "block")
+    assert judged(rules, junk) == [block] * 4 + [("example.net/en/", "allow"), allow, allow]
+    one = spark.createDataFrame([("free-bets.example.com/en/1",)], "url string")
+    assert judged(rules.limit(0), one) == [block, block, allow, allow, allow, allow, allow]
+
+
 def test_weak_secrets_need_a_partner(spark):
     # These credentials are made up for the test.
     key, access = "aB3" * 12, "AKIA" + "Z9" * 8
