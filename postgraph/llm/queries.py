@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postgraph.llm import (decontamination, language_model, quality_rules, secret_scan,
+from postgraph.llm import (decontamination, language_model, personal_data, quality_rules, secret_scan,
                            shingle_join, source_mixing, token_codes, token_counts, toxicity,
                            url_filter)
 from postgraph.sources.tables import read_table
@@ -72,3 +72,8 @@ def token_counts_with_redactions(spark: SparkSession, root: str) -> DataFrame:
 def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold credentials."""
     return secret_scan.scan_secrets(read_table(spark, root, "documents"))
+
+
+def found_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold personal data."""
+    return personal_data.find_personal_data(read_table(spark, root, "documents"))
