@@ -54,7 +54,7 @@ SLICE_MEMBERS = 2048
 #: Sketches whose buckets are counted at a time, each taking a byte per bucket.
 _COUNTED_SKETCHES = 64
 #: Lists that a set remembers, so that pairs which share many lists meet in few of them.
-REMEMBERED_LISTS = 16
+REMEMBERED_LISTS = 8
 #: Ids that may be broadcast to filter documents; more are joined by shuffle.
 MAX_BROADCAST_IDS = 5_000_000
 
@@ -95,13 +95,14 @@ class ShingleSets:
         own = total[self.offsets[1:]] - total[self.offsets[:-1]]
         return (combine(own, self.sizes) >> np.uint64(1)).astype(np.int64)
 
-    def sketches(self) -> list[bytes]:
+    def sketches(self, buckets: int = 4) -> list[bytes]:
         """For each set, in which of n buckets an odd number of shingles falls.
 
-        n is a power of two of at least four times the set's size and 64.  Two sketches
-        differ in no more buckets than the sets do in shingles, and in few less.
+        n is a power of two of at least ``buckets`` times the set's size and 64.  Two
+        sketches differ in no more buckets than the sets do in shingles, and in few less
+        if there are many buckets.
         """
-        bits = np.maximum(64, 4 << np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64))
+        bits = np.maximum(64, buckets << np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64))
         ends = np.cumsum(bits)
         cell = (ends - bits)[self.owners] + (mix(self.hashes) & (bits[self.owners] - 1).astype(np.uint64)).astype(np.int64)
         packed = np.packbits(np.bincount(cell, minlength=int(bits.sum())) & 1 > 0, bitorder="little").tobytes()
@@ -201,24 +202,30 @@ def signatures(sets: ShingleSets, frequent: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """Rows of documents (doc_id, n_shingles, set_id, sketch) and of locally frequent shingles."""
+    """Rows of documents and of locally frequent shingles.
+
+    A document has doc_id, text_id (a hash of its text), n_shingles, set_id, a sketch and
+    an outline, which is a quarter of the sketch.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def frequent(hashes: list[np.ndarray]) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(hashes or [np.empty(0, np.uint64)]), return_counts=True)
             often = counts >= 4
             none = pa.nulls(int(often.sum()), pa.int64())
             return pa.RecordBatch.from_arrays(
-                [none, none, none, pa.nulls(len(none), pa.binary()), pa.array(values[often].astype(np.int64)),
-                 pa.array(counts[often])], names)
+                [none, none, none, none, *[pa.nulls(len(none), pa.binary())] * 2,
+                 pa.array(values[often].astype(np.int64)), pa.array(counts[often])], names)
 
-        names, gathered, size = ["doc_id", "n_shingles", "set_id", "sketch", "shingle", "documents"], [], 0
+        names = ["doc_id", "text_id", "n_shingles", "set_id", "sketch", "outline", "shingle", "documents"]
+        gathered, size = [], 0
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(2)):
                 sets = ShingleSets(texts)
                 none = pa.nulls(len(texts), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, len(texts)), pa.array(sets.sizes),
-                     pa.array(sets.identities()), pa.array(sets.sketches(), pa.binary()), none, none], names)
+                    [*(batch.column(i).slice(texts.first, len(texts)) for i in (0, 1)), pa.array(sets.sizes),
+                     pa.array(sets.identities()), *(pa.array(sets.sketches(n), pa.binary()) for n in (4, 1)),
+                     none, none], names)
                 gathered.append(sets.hashes)
                 size += len(sets.hashes)
                 if size > CHUNK_SIGNATURES:
@@ -226,8 +233,9 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                     gathered, size = [], 0
         yield frequent(gathered)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id long, sketch binary, shingle long, documents long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(
+        describe, "doc_id long, text_id long, n_shingles long, set_id long, sketch binary, outline binary, "
+                  "shingle long, documents long")
 
 
 def _frequent_shingles(described: DataFrame, share: float) -> np.ndarray:
@@ -544,6 +552,28 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
 
 
+@F.arrow_udf(returnType=BooleanType())
+def _sketches_allow(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Whether two sketches differ in no more buckets than linked sets do in shingles."""
+    out = []
+    for x, y, size in zip(a, b, sizes):
+        pair = SketchedList([np.frombuffer(s.as_py(), "<u8") for s in (x, y)], np.array([0, size.as_py()]))
+        out.append(len(pair.may_link(0, np.array([1]))) > 0)
+    return pa.array(out, pa.bool_())
+
+
+def sharpen(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (src, dst) that whole sketches do not rule out either."""
+    ends = cut_lineage(_ends(pairs).withColumnRenamed("id", "set_id"))
+    ends = F.broadcast(ends) if ends.count() <= MAX_BROADCAST_IDS // 5 else ends
+    full = cut_lineage(described.join(ends, "set_id", "left_semi")
+                       .groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")))
+    left, right = (full.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"of_{end}"))
+                   for end in ("src", "dst"))
+    return cut_lineage(pairs.join(left, "src").join(right, "dst").where(
+        _sketches_allow("of_src", "of_dst", F.col("n_src") + F.col("n_dst"))).select("src", "dst"))
+
+
 def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The candidate pairs (src, dst) whose exact similarity reaches the threshold."""
     sets = cut_lineage(shingle_sets(docs, _ends(pairs).withColumnRenamed("id", "set_id")))
@@ -578,55 +608,67 @@ def _ask_once(lists: DataFrame) -> DataFrame:
             .join(largest, ["list_id", "set_id"], "left").withColumn("asks", F.coalesce("asks", F.lit(False))))
 
 
-def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id (the smallest doc_id linked to it)."""
+def _labelled(docs: DataFrame, frequent_share: float) -> DataFrame:
+    """(doc_id, text_id, n_shingles, label) of every document; texts without words have no label."""
     spark = docs.sparkSession
     described = cut_lineage(describe_sets(docs))
-    documents = described.where("set_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
+    documents = described.where("set_id IS NOT NULL").select("doc_id", "text_id", "n_shingles", "set_id")
     frequent = _frequent_shingles(described, frequent_share)
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lists = cut_lineage(shared_segments(docs, frequent, parts))
-    sketched = cut_lineage(described.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+    # List members travel with their outlines; whole sketches meet only for the pairs that are left.
+    outlined = cut_lineage(described.where("n_shingles > 0").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("sketch")))
 
     # First each set meets the centre of one list, then the nearest members of another
     # component, and last whatever is still apart, until every candidate is decided.
-    tested = cut_lineage(meet_centres(_ask_once(lists), sketched, parts))
-    links = verify(tested, docs)
+    tested = cut_lineage(meet_centres(_ask_once(lists), outlined, parts))
+    links = verify(sharpen(tested, described), docs)
     groups = cut_lineage(connected_components(links, _ends(links)))
     for meet in (meet_nearest, meet_all):
         apart = cut_lineage(_between_components(lists, groups))
-        more = cut_lineage(meet(apart, sketched, parts).join(tested, ["src", "dst"], "left_anti"))
+        more = cut_lineage(meet(apart, outlined, parts).join(tested, ["src", "dst"], "left_anti"))
         if more.isEmpty():
             continue
-        tested, links = tested.union(more), links.union(verify(more, docs))
+        tested, links = tested.union(more), links.union(verify(sharpen(more, described), docs))
         groups = cut_lineage(connected_components(links, _ends(links)))
 
-    labelled = cut_lineage(
+    return cut_lineage(
         documents.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-        .select("doc_id", "n_shingles",
+        .select("doc_id", "text_id", "n_shingles",
                 F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("label")))
+
+
+def near_duplicate_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id (the smallest doc_id linked to it)."""
+    labelled = _labelled(docs, frequent_share)
     smallest = cut_lineage(labelled.where("label IS NOT NULL").groupBy("label")
                            .agg(F.min("doc_id").alias("component_id")))
     return (labelled.join(smallest, "label", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without documents that have a near-duplicate with a smaller doc_id.
+def keep_one_of_each_group(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest doc_id.
 
-    Rows that repeat both id and text become one.  Few ids to drop are broadcast,
-    more than ``MAX_BROADCAST_IDS`` are joined by shuffle.
+    Rows are told apart by id and text together, so a text that shares its id with a
+    copy stays, and copies without an id go.  Rows without an id come last in their group.
+    Rows that repeat both id and text become one.  Few rows to drop are broadcast, more
+    than ``MAX_BROADCAST_IDS`` are joined by shuffle.
     """
-    groups = cut_lineage(near_duplicate_groups(docs))
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-
-    def small(ids: DataFrame) -> DataFrame:
-        return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-    dropped, repeated = small(cut_lineage(dropped)), small(cut_lineage(repeated))
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-                            ).select(docs.columns)
+    labelled = _labelled(docs, frequent_share)
+    row = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_id")
+    first = cut_lineage(labelled.where("label IS NOT NULL").groupBy("label").agg(F.min(row).alias("kept")))
+    dropped = labelled.join(first, "label").where(row != F.col("kept")).select("doc_id", "text_id").distinct()
+    repeated = labelled.groupBy("doc_id", "text_id").count().where("count > 1").select("doc_id", "text_id")
+
+    def among(rows: DataFrame, some: DataFrame, how: str) -> DataFrame:
+        same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_text") == F.col("text_id"))
+        some = cut_lineage(some)
+        return rows.join(F.broadcast(some) if some.count() <= MAX_BROADCAST_IDS else some, same, how)
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("_id"),
+                       F.xxhash64("text").alias("_text"))
+    kept = among(rows, dropped, "left_anti")
+    repeats = among(kept, repeated, "left_semi").dropDuplicates(["_id", "_text"])
+    return among(kept, repeated, "left_anti").unionByName(repeats).select("row.*")

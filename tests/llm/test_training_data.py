@@ -264,3 +264,14 @@ def test_weak_secrets_are_linked_wherever_they_stand(spark):
              for weak, gap, first in cases for offset in range(0, 256)]
     got = {r.doc_id: r.spans.count(",") for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == [int(gap <= 256) for _, gap, _ in cases for _ in range(256)]
+
+
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    """A text that shares its id with a copy stays; copies without an id go."""
+    rows = [(1, FILLER), (2, FILLER), (2, "a text of its own"), (None, FILLER), (None, FILLER), (None, "no id, own text"),
+            (3, None), (3, None), (4, ""), (2, FILLER + " more")]
+    docs = spark.createDataFrame([(i, t, "row", -1) for i, t in rows], "doc_id long, text string, _text string, label int")
+    kept = shingle_join.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, FILLER), (2, "a text of its own"), (0, "no id, own text"), (3, None), (4, "")], key=str)
