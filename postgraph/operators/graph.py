@@ -8,9 +8,8 @@ Scale notes
 -----------
 * Hub vertices (a viral author mentioned by a tenth of all posts) are hot
   keys.  Aggregations keyed on a vertex combine map-side before the shuffle;
-  joins that fan out from a hub join a per-vertex table of one row per key.
-  Where that table is aggregated directly before the join, adaptive execution
-  cannot split the hub's partition.
+  joins that give every edge a value of its vertex cut a hub's edges into
+  parts of bounded size and copy the hub's one row to each (``per_edge``).
 * Triangles orient every edge from lower to higher (degree, id) before
   forming wedges, so a vertex's out-list is at most sqrt(2m) long however big
   the hub (Suri and Vassilvitskii, 2011).
@@ -28,6 +27,44 @@ from pyspark.sql import functions as F
 from postgraph import schemas
 from postgraph.session import cut_lineage
 
+#: Edges of one vertex that a task may get in a join; a hub's edges are cut into parts of about this size.
+HUB_EDGES = 100_000
+#: Rows of a per-vertex table that may be broadcast; larger tables are joined by shuffle.
+BROADCAST_VERTICES = 100_000
+
+
+# ---------------------------------------------------------------------------
+# Joins along edges
+
+
+def find_hubs(counts: DataFrame, key: str, count: str, most: int = HUB_EDGES) -> DataFrame | None:
+    """(hub, parts) of the vertices with more than ``most`` edges, or None without any.
+
+    ``counts`` holds the number of edges of each vertex.  There are at most
+    (edges / most) hubs, so their table is broadcast.
+    """
+    hubs = cut_lineage(counts.where(F.col(count) > most)
+                       .select(F.col(key).alias("hub"), F.ceil(F.col(count) / most).cast("int").alias("parts")))
+    return None if hubs.isEmpty() else hubs
+
+
+def per_edge(edges: DataFrame, rows: DataFrame, key: str, other: str, hubs: DataFrame | None,
+             how: str = "inner") -> DataFrame:
+    """Join ``rows`` (one for each value of ``key``) to the edges of their vertex.
+
+    A hub's edges are dealt out by their ``other`` end, and its row is copied to every part.
+    """
+    if hubs is None:
+        return edges.join(rows, key, how)
+    hubs = F.broadcast(hubs)
+    dealt = (edges.join(hubs, F.col(key) == F.col("hub"), "left")
+             .withColumn("part", F.coalesce(F.pmod(F.xxhash64(other), F.col("parts")), F.lit(0))).drop("hub", "parts"))
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    copied = (rows.join(hubs, F.col(key) == F.col("hub"), "left")
+              .withColumn("part", F.explode(parts).cast("long")).drop("hub", "parts"))
+    return dealt.join(copied, [key, "part"], how).drop("part")
+
+
 # ---------------------------------------------------------------------------
 # Construction
 
@@ -137,13 +174,14 @@ def neighbour_counts(edges: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
 
 
-def _oriented_edges(edges: DataFrame) -> DataFrame:
+def _oriented_edges(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Undirected edges pointed from lower to higher (degree, id)."""
-    und = undirected_edges(edges)
-    deg = neighbour_counts(edges)
+    und = cut_lineage(undirected_edges(edges))
+    deg = cut_lineage(neighbour_counts(und.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    hubs = find_hubs(deg, "id", "neighbours", hub_edges)
     da = deg.select(F.col("id").alias("a"), F.col("neighbours").alias("da"))
     db = deg.select(F.col("id").alias("b"), F.col("neighbours").alias("db"))
-    j = und.join(da, "a").join(db, "b")
+    j = per_edge(per_edge(und, da, "a", "b", hubs), db, "b", "a", hubs)
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     return j.select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
@@ -245,48 +283,54 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
             .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))))
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    sym = _symmetric(pairs)
-    low = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    # Duplicates are harmless here: small-star aggregates them away.
-    return (sym.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")))
+def _stars(sym: DataFrame) -> DataFrame:
+    """Each vertex's smallest neighbour (low), its smaller neighbours and its neighbours."""
+    return sym.groupBy("u").agg(
+        F.min("v").alias("low"), F.count_if(F.col("v") < F.col("u")).alias("smaller"), F.count(F.lit(1)).alias("n"))
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    lower = _symmetric(pairs).where(F.col("v") < F.col("u"))
-    low = lower.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (lower.join(low, "u").where(F.col("v") != F.col("m"))
-             .select(F.col("v").alias("a"), F.col("m").alias("b")))
-    return moved.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+def _with_star(sym: DataFrame, stars: DataFrame, small: bool, hub_edges: int) -> DataFrame:
+    """Add each row's star; a small graph's stars are broadcast, and hubs are cut otherwise."""
+    if small:
+        return sym.join(F.broadcast(stars), "u")
+    return per_edge(sym, stars, "u", "v", find_hubs(stars, "u", "n", hub_edges))
 
 
-def _unsettled(pairs: DataFrame) -> int:
-    """Vertices with a smaller neighbour and more than one neighbour.
-
-    When there is none, every component is a star around its smallest id.
-    """
-    per = _symmetric(pairs).groupBy("u").agg(
-        F.sum(F.when(F.col("v") < F.col("u"), 1).otherwise(0)).alias("smaller"),
-        F.count(F.lit(1)).alias("n"))
-    return per.where((F.col("smaller") > 0) & (F.col("n") > 1)).count()
+def _gather(pairs: DataFrame, stars: DataFrame, small: bool, hub_edges: int) -> DataFrame:
+    """One round: large-star, then small-star.  Each adds no edge and shortens paths."""
+    low = F.least("u", "low")
+    # Duplicates are harmless here: the distinct below removes them.
+    larger = cut_lineage(_with_star(_symmetric(pairs).where(F.col("v") > F.col("u")), stars, small, hub_edges)
+                         .select(F.col("v").alias("a"), low.alias("b")))
+    lower = _symmetric(larger).where(F.col("v") < F.col("u"))
+    own = cut_lineage(_stars(lower))
+    moved = _with_star(lower, own, small, hub_edges).where(F.col("v") != F.col("low"))
+    return (moved.select(F.col("v").alias("a"), F.col("low").alias("b"))
+            .unionByName(own.select(F.col("u").alias("a"), F.col("low").alias("b"))).distinct())
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 64,
+                         hub_edges: int = HUB_EDGES) -> DataFrame:
     """Weak components; the label is the smallest id of the component.
 
-    Alternates large-star and small-star until every component is a star,
-    which takes O(log^2 n) rounds; each round is checkpointed.
+    Alternates large-star and small-star until every component is a star around its
+    smallest id, which takes O(log^2 n) rounds; each round is checkpointed.  The
+    smallest ids become hubs of their components, so their edges are cut into parts.
     """
     pairs = cut_lineage(undirected_edges(edges))
     for _ in range(max_rounds):
-        if _unsettled(pairs) == 0:
+        small = pairs.count() <= BROADCAST_VERTICES // 2
+        if small:
+            pairs = pairs.coalesce(1)
+        stars = cut_lineage(_stars(_symmetric(pairs)))
+        # In a finished star, a vertex with a smaller neighbour has no other.
+        if stars.where("smaller > 0 AND n > 1").isEmpty():
             break
-        pairs = cut_lineage(_small_star(_large_star(pairs)))
+        pairs = cut_lineage(_gather(pairs, stars, small, hub_edges))
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    labels = _symmetric(pairs).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
-    return (vertices.join(labels.withColumnRenamed("u", "id"), "id", "left")
+    labels = stars.select(F.col("u").alias("id"), F.least("u", "low").alias("component"))
+    return (vertices.join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
@@ -307,7 +351,7 @@ def largest_components(components: DataFrame, k: int = 5) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, vertices: DataFrame, reset: float = 0.15, max_iter: int = 10,
-             reverse: bool = False, checkpoint_every: int = 3) -> DataFrame:
+             reverse: bool = False, checkpoint_every: int = 3, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Fixed-iteration unweighted PageRank.
 
     Every rank starts at 1; each round r(v) = reset + (1 - reset) * sum of
@@ -323,8 +367,10 @@ def pagerank(edges: DataFrame, vertices: DataFrame, reset: float = 0.15, max_ite
     if reverse:
         e = reverse_edges(e)
     e = e.where(F.col("src") != F.col("dst")).distinct()
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    share = cut_lineage(e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    e = cut_lineage(e)
+    outdeg = cut_lineage(e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
+    hubs = find_hubs(outdeg, "src", "deg", hub_edges)
+    share = cut_lineage(per_edge(e, outdeg, "src", "dst", hubs).select("src", "dst", (1.0 / F.col("deg")).alias("w")))
     damp = F.lit(1.0 - reset)
     sums = share.groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("s"))
     for i in range(1, max_iter):
@@ -332,7 +378,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, reset: float = 0.15, max_ite
             sums = cut_lineage(sums)
         prev = sums.select(F.col("id").alias("src"), "s")
         rank = F.lit(reset) + damp * F.coalesce(F.col("s"), F.lit(0.0))
-        sums = (share.join(prev, "src", "left")
+        sums = (per_edge(share, prev, "src", "dst", hubs, "left")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(rank * F.col("w")).alias("s")))
     ranks = cut_lineage(vertices.select("id").join(sums, "id", "left").select(
         "id", (F.lit(reset) + damp * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
