@@ -94,6 +94,19 @@ def weighted_edges(mentions: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
 
+def merged_edges(live: DataFrame, archived: DataFrame) -> DataFrame:
+    """Weights of each ordered pair in either set of mention edges, and over both together.
+
+    An edge that agrees in all its columns is the same edge and counts once in ``weight``.
+    """
+    both = live.withColumn("live", F.lit(1)).unionByName(archived.withColumn("live", F.lit(0)))
+    edges = (both.where(F.col("src") != F.col("dst")).groupBy(*schemas.MENTION_EDGE_COLUMNS)
+             .agg(F.max("live").alias("live"), F.max(1 - F.col("live")).alias("archived")))
+    return edges.groupBy("src", "dst").agg(
+        F.sum("live").cast("bigint").alias("live_weight"), F.sum("archived").cast("bigint").alias("archive_weight"),
+        F.count(F.lit(1)).alias("weight"))
+
+
 def hashtag_vertices(posts: DataFrame) -> DataFrame:
     """Distinct hashtags, case-sensitive."""
     return (posts.select(F.explode("hashtags").alias("id"))
@@ -385,3 +398,16 @@ def pagerank(edges: DataFrame, vertices: DataFrame, reset: float = 0.15, max_ite
     n, total = ranks.agg(F.count(F.lit(1)), F.sum("r")).first()
     scale = float(n) / total if total else 1.0
     return ranks.select("id", (F.col("r") * F.lit(scale)).alias("pagerank"))
+
+
+# ---------------------------------------------------------------------------
+# Hashtag graph
+
+
+def hashtag_measures(tags: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Degree, component and PageRank of every hashtag; pairs count in both directions."""
+    pairs = cut_lineage(pairs.select("src", "dst"))
+    both = pairs.unionByName(reverse_edges(pairs))
+    shared = both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    return (connected_components(pairs, tags).join(pagerank(both, tags), "id").join(shared, "id", "left")
+            .select("id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"), "component", "pagerank"))

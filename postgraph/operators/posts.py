@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postgraph import schemas
 from postgraph.functions import messages as m
+from postgraph.session import cut_lineage
 
 REASONS = ("bad_json", "not_a_post", "missing_user", "missing_timestamp", "missing_extended")
 
@@ -142,6 +143,28 @@ def dedup_posts(posts: DataFrame) -> DataFrame:
     return posts.distinct()
 
 
+#: Deleted ids that may be broadcast to the posts; more are joined by shuffle.
+MAX_BROADCAST_DELETED = 1_000_000
+
+
+def deleted_ids(messages: DataFrame) -> DataFrame:
+    """Ids that delete notices name, each once; only text counts as an id."""
+    notices = parse_messages(messages.where(F.contains("value", F.lit('"delete"')))).where("parsed")
+    named = F.try_variant_get(F.try_parse_json(F.col("msg")["delete"]), "$.status.id_str", "variant")
+    return (notices.select(F.when(F.schema_of_variant(named) == "STRING", named.cast("string")).alias("id"))
+            .where("id IS NOT NULL").distinct())
+
+
+def purge_posts(posts: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Posts whose own id and content id are both not deleted; deleting an original removes its reposts."""
+    deleted = cut_lineage(deleted)
+    if deleted.count() <= MAX_BROADCAST_DELETED:
+        deleted = F.broadcast(deleted)
+    for key in ("status_id", "tweet_id"):
+        posts = posts.join(deleted, F.col(key) == F.col("id"), "left_anti")
+    return posts
+
+
 def posts_from_messages(messages: DataFrame) -> DataFrame:
     """The deduplicated post table most analyses start from."""
     return dedup_posts(flatten_posts(messages))

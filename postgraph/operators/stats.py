@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,23 @@ def repost_distribution(posts: DataFrame) -> DataFrame:
     return posts.groupBy("retweet").agg(F.count(F.lit(1)).alias("count"))
 
 
+#: First and last millisecond of the years 1 to 9999.
+_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def event_hour(milliseconds: str = "timestamp_ms") -> Column:
+    """Start of the UTC hour of an event time; NULL outside the years 1 to 9999."""
+    hour = F.floor(F.col(milliseconds) / 3_600_000) * 3_600_000
+    return F.when(F.col(milliseconds).between(*_TIME_RANGE), F.timestamp_millis(hour))
+
+
+def daily_activity(posts: DataFrame) -> DataFrame:
+    """Posts, reposts and distinct authors for each hour of event time."""
+    return posts.groupBy(event_hour().alias("hour")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("retweet").alias("reposts"),
+        F.count_distinct("user_name").alias("authors"))
+
+
 def post_instance_counts(posts: DataFrame) -> DataFrame:
     """How often each content id occurs (the original and every repost)."""
     return (posts.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("count"))

@@ -150,3 +150,8 @@ def pagerank(spark: SparkSession, root: str) -> DataFrame:
 def pagerank_reversed(spark: SparkSession, root: str) -> DataFrame:
     v, e = graph(spark, root)
     return G.pagerank(e, v, reverse=True)
+
+
+def hashtag_graph_measures(spark: SparkSession, root: str) -> DataFrame:
+    posts = cut_lineage(ingest.posts(spark, root).select("hashtags"))
+    return G.hashtag_measures(cut_lineage(G.hashtag_vertices(posts)), G.hashtag_edges(posts))

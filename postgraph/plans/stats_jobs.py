@@ -47,3 +47,6 @@ def approx_user_counts(spark: SparkSession, root: str) -> DataFrame:
 def language_corpus(spark: SparkSession, root: str) -> DataFrame:
     return P.language_corpus(ingest.posts(spark, root))
 
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return St.daily_activity(ingest.posts(spark, root))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgraph.operators import graph as G
+from postgraph.operators import posts as P
 from postgraph.operators import stats as St
 from postgraph.plans import graph_jobs, ingest
 from postgraph.session import cut_lineage, run_folder
@@ -52,19 +53,47 @@ def archive_mention_graph(spark: SparkSession, root: str, out: str | None = None
     """Weighted mention graph of the archived records, stored with its vertices."""
     out = out or run_folder(spark, "archive_mention_graph")
     posts = archive.ingest_archive(tables.read_post_archive(spark, root), f"{out}/archive")
-    archive.archive_vertices(posts).write.mode("overwrite").parquet(f"{out}/vertices")
-    archive.archive_mention_edges(posts).write.mode("overwrite").parquet(f"{out}/edges")
+    G.user_vertices(posts).write.mode("overwrite").parquet(f"{out}/vertices")
+    G.weighted_edges(G.mention_edges(posts)).write.mode("overwrite").parquet(f"{out}/edges")
     return spark.read.parquet(f"{out}/edges")
 
 
+def archive_graph_analysis_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Measure every user of the archived graph like ``graph_analysis_report``, to compare the two."""
+    out = out or run_folder(spark, "archive_graph_analysis_report")
+    posts = archive.ingest_archive(tables.read_post_archive(spark, root), f"{out}/archive")
+    return measure_users(posts, out)
+
+
+def merge_user_graphs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One weighted graph of archived and live posts; a post that both hold counts once."""
+    out = out or run_folder(spark, "merge_user_graphs")
+    live = cut_lineage(ingest.flat_posts(spark, root))
+    archived = archive.ingest_archive(tables.read_post_archive(spark, root), f"{out}/archive")
+    G.user_vertices(live).union(G.user_vertices(archived)).distinct().write.mode("overwrite").parquet(f"{out}/vertices")
+    G.merged_edges(G.mention_edges(live), G.mention_edges(archived)).write.mode("overwrite").parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/edges")
+
+
+def purge_deleted_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the posts again without those that delete notices name, and without their reposts."""
+    out = out or run_folder(spark, "purge_deleted_posts")
+    deleted = P.deleted_ids(ingest.messages(spark, root))
+    P.purge_posts(ingest.posts(spark, root), deleted).write.mode("overwrite").parquet(f"{out}/posts")
+    return spark.read.parquet(f"{out}/posts")
+
+
 def graph_analysis_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Measure every user of the live mention graph."""
+    return measure_users(cut_lineage(ingest.flat_posts(spark, root)), out or run_folder(spark, "graph_analysis_report"))
+
+
+def measure_users(flat: DataFrame, out: str) -> DataFrame:
     """Every user's degrees, triangles, component, two-hop counts, clustering and PageRank.
 
     Stores the per-user table and a one-row summary (collection sizes with the
     triangle and component totals); returns the stored per-user table.
     """
-    out = out or run_folder(spark, "graph_analysis_report")
-    flat = cut_lineage(ingest.flat_posts(spark, root))
     vertices = cut_lineage(G.user_vertices(flat))
     edges = cut_lineage(G.weighted_edges(G.mention_edges(flat)))
     triangles = cut_lineage(G.triangle_counts(edges, vertices))
@@ -106,4 +135,4 @@ def graph_analysis_report(spark: SparkSession, root: str, out: str | None = None
     (summary.withColumn("n_triangles", F.lit(n_tri).cast("bigint"))
      .withColumn("n_components", F.lit(n_comp).cast("bigint"))
      .write.mode("overwrite").parquet(f"{out}/summary"))
-    return spark.read.parquet(f"{out}/user_metrics")
+    return flat.sparkSession.read.parquet(f"{out}/user_metrics")

@@ -9,7 +9,6 @@ a cluster session without it is a configuration error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/{job}/{uuid.uuid4().hex}"
-    if "://" not in base:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new, unique folder for one run of ``job`` under the shared folder."""
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -9,29 +9,56 @@ goes to quarantine with its file and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postgraph import schemas
 from postgraph.functions.messages import is_integer_text
 from postgraph.operators.ordering import number_rows
+from postgraph.session import cut_lineage
 
 FIELD_SEPARATOR = "\t\t"
 NULL_MARKER = "None"
 
 
+#: Blocks of files whose first line numbers may be broadcast to the lines.
+MAX_BROADCAST_BLOCKS = 100_000
+
+
+def _below(prefix: str) -> Column:
+    """The scanned file's path below an absolute prefix, without escapes."""
+    # A plus is itself in a path, but a space to url_decode.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = urlsplit(prefix).path if "://" in prefix else prefix
+    start = f"/{folder.strip('/')}/".replace("//", "/")
+    return F.substring(path, F.locate(start, path) + len(start), F.length(path))
+
+
 def read_archive_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every ``part-*`` file under ``prefix`` as (source_file, line_no, line).
+    """Every line of the ``part-`` files under ``prefix``, as (source_file, line_no, line).
 
-    Files are small batch outputs, so each is read whole by one task and
-    split into numbered lines.
+    Files of any size are read: a large one is split into blocks that different tasks
+    read, and a line's number is its place in its block plus the lines of the file's
+    earlier blocks.  Only a newline ends a line.  Files whose names start with ``.`` or
+    ``_`` are skipped.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
-             .text(prefix, wholetext=True)
-             .select(F.input_file_name().alias("source_file"), "value"))
-    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
-    return files.select("source_file", F.posexplode(lines).alias("line_no", "line")) \
-        .withColumn("line_no", F.col("line_no").cast("bigint"))
+    # Row ids are consecutive within a block, because one task reads it from start to end.
+    lines = cut_lineage(
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*part-*")
+        .option("lineSep", "\n").text(prefix)
+        .select(_below(prefix).alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+        ).where(~F.element_at(F.split("source_file", "/"), -1).rlike("^[._]"))
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = cut_lineage(
+        lines.groupBy("source_file", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+        .select("source_file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")))
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    return lines.join(blocks, ["source_file", "block"]).select(
+        "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def _fields(line: Column) -> Column:
@@ -103,20 +130,3 @@ def compact_archive(lines: DataFrame, dst: str, files: int = 12) -> DataFrame:
     (numbered.repartitionById(files, (F.col("_n") % files).cast("int")).drop("_n")
      .write.mode("overwrite").parquet(dst))
     return lines.sparkSession.read.parquet(dst)
-
-
-def archive_mention_edges(posts: DataFrame) -> DataFrame:
-    """Weighted mention edges of archived posts (repeated lines counted once)."""
-    distinct = posts.distinct()
-    src = F.explode(F.array_distinct("user_mentions"))
-    edges = (distinct.select(src.alias("src"), F.col("user_name").alias("dst"),
-                             "timestamp_ms", "tweet_id", "retweet", "text", "language",
-                             "hashtags", "urls")
-             .where(F.col("src").isNotNull()).distinct())
-    return (edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
-            .agg(F.count(F.lit(1)).alias("weight")))
-
-
-def archive_vertices(posts: DataFrame) -> DataFrame:
-    names = F.explode(F.concat(F.array("user_name"), "user_mentions"))
-    return posts.select(names.alias("id")).where(F.col("id").isNotNull()).distinct()
