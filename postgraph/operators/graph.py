@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postgraph import schemas
-from postgraph.session import cut_lineage
+from postgraph.session import cut_lineage, store
 
 #: Edges of one vertex that a task may get in a join; a hub's edges are cut into parts of about this size.
 HUB_EDGES = 100_000
@@ -58,10 +58,10 @@ def per_edge(edges: DataFrame, rows: DataFrame, key: str, other: str, hubs: Data
         return edges.join(rows, key, how)
     hubs = F.broadcast(hubs)
     dealt = (edges.join(hubs, F.col(key) == F.col("hub"), "left")
-             .withColumn("part", F.coalesce(F.pmod(F.xxhash64(other), F.col("parts")), F.lit(0))).drop("hub", "parts"))
+             .withColumn("part", F.coalesce(F.pmod(F.xxhash64(other), F.col("parts")).cast("int"), F.lit(0))).drop("hub", "parts"))
     parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
     copied = (rows.join(hubs, F.col(key) == F.col("hub"), "left")
-              .withColumn("part", F.explode(parts).cast("long")).drop("hub", "parts"))
+              .withColumn("part", F.explode(parts)).drop("hub", "parts"))
     return dealt.join(copied, [key, "part"], how).drop("part")
 
 
@@ -330,7 +330,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     smallest id, which takes O(log^2 n) rounds; each round is checkpointed.  The
     smallest ids become hubs of their components, so their edges are cut into parts.
     """
-    pairs = cut_lineage(undirected_edges(edges))
+    pairs = store(undirected_edges(edges))
     for _ in range(max_rounds):
         small = pairs.count() <= BROADCAST_VERTICES // 2
         if small:
@@ -339,7 +339,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         # In a finished star, a vertex with a smaller neighbour has no other.
         if stars.where("smaller > 0 AND n > 1").isEmpty():
             break
-        pairs = cut_lineage(_gather(pairs, stars, small, hub_edges))
+        pairs = store(_gather(pairs, stars, small, hub_edges))
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     labels = stars.select(F.col("u").alias("id"), F.least("u", "low").alias("component"))

@@ -85,3 +85,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one and return it as read from there.
+
+    Use it in loops.  A checkpoint keeps the planner's estimate of its size, which
+    multiplies with every join of every round; a stored table has its true size, so
+    small ones are broadcast as well.
+    """
+    path = run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
