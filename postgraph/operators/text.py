@@ -18,21 +18,28 @@ from postgraph.functions import text as tx
 from postgraph.operators.ordering import number_rows
 
 DOC_KEY = ["tweet_id", "language"]
+#: Hash of a document's text: tells apart documents that share a tweet id and language.
+TEXT_ID = "text_id"
 
 # Most terms a per-language vocabulary keeps.
 MAX_VOCABULARY = 262_144
 
 
+def document_key(corpus: DataFrame) -> list[str]:
+    """The columns that name a document; its text's hash is one of them where it is carried."""
+    return DOC_KEY + [c for c in (TEXT_ID,) if c in corpus.columns]
+
+
 def strip_links(corpus: DataFrame) -> DataFrame:
-    return corpus.select("tweet_id", "language", tx.strip_links(F.col("text")).alias("text"))
+    return corpus.select(*document_key(corpus), tx.strip_links(F.col("text")).alias("text"))
 
 
 def strip_entities(corpus: DataFrame) -> DataFrame:
-    return corpus.select("tweet_id", "language", tx.strip_entities(F.col("text")).alias("text"))
+    return corpus.select(*document_key(corpus), tx.strip_entities(F.col("text")).alias("text"))
 
 
 def tokenize(corpus: DataFrame) -> DataFrame:
-    return corpus.select("tweet_id", "language", tx.tokens(F.col("text")).alias("tokens"))
+    return corpus.select(*document_key(corpus), tx.tokens(F.col("text")).alias("tokens"))
 
 
 def lookup_language(language: Column) -> Column:
@@ -160,7 +167,7 @@ def prune_tokens(prepared: DataFrame, stopwords: DataFrame) -> DataFrame:
     mapping = stopwords.select("language", "term", F.lit(None).cast("string").alias("replacement"))
     pruned = map_tokens(prepared, mapping, F.col("language"), drop=True)
     return pruned.withColumn("tokens", F.filter("tokens", lambda t: F.length(t) != 1)) \
-                 .select("tweet_id", "language", "tokens")
+                 .select(*document_key(prepared), "tokens")
 
 
 def build_vocabulary(pruned: DataFrame, min_df: int = 2, max_size: int = MAX_VOCABULARY) -> DataFrame:
@@ -169,8 +176,9 @@ def build_vocabulary(pruned: DataFrame, min_df: int = 2, max_size: int = MAX_VOC
     Terms are numbered by a distributed sort per language (no single task
     ranks a whole language), and the first ``max_size`` are kept.
     """
-    per_doc = (pruned.select(*DOC_KEY, F.explode("tokens").alias("term"))
-               .groupBy(*DOC_KEY, "term").agg(F.count(F.lit(1)).alias("n")))
+    key = document_key(pruned)
+    per_doc = (pruned.select(*key, F.explode("tokens").alias("term"))
+               .groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n")))
     stats = (per_doc.groupBy("language", "term")
              .agg(F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).alias("doc_freq"))
              .where(F.col("doc_freq") >= min_df))

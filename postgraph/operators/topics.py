@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postgraph.operators.stats import event_hour
+from postgraph.operators.text import document_key
+
 
 @dataclass
 class TopicModel:
@@ -74,19 +77,18 @@ def describe_topics(tm: TopicModel, vocabulary: DataFrame, n: int = 5) -> DataFr
             .select("language", "k", "topic", "rank", "term", "weight"))
 
 
-def topic_distributions(tm: TopicModel, pruned: DataFrame, vectors: DataFrame) -> DataFrame:
+def topic_distributions(tm: TopicModel, pruned: DataFrame) -> DataFrame:
     """Each document's topic mixture under its own language's model.
 
-    ``vectors`` is the long-form count table; a document without a row there
-    has no vocabulary term and gets a NULL mixture.
+    A document without any term of the vocabulary gets a NULL mixture.
     """
     docs = tm.vectorizer.transform(pruned.where(F.col("language") == tm.language))
-    with_terms = (vectors.where(F.col("language") == tm.language)
-                  .select("tweet_id", F.lit(True).alias("_has")).distinct())
-    scored = tm.model.transform(docs).join(with_terms, "tweet_id", "left")
-    dist = F.when(F.col("_has"), vector_to_array("topicDistribution"))
-    return scored.select(F.lit(tm.language).alias("language"), F.lit(tm.k).alias("k"),
-                         "tweet_id", dist.alias("distribution"))
+    mixture = vector_to_array("topicDistribution")
+    # Spark gives a document without terms a mixture of zeros.
+    known = F.exists(mixture, lambda weight: weight > 0)
+    return tm.model.transform(docs).select(
+        *(c for c in document_key(pruned) if c != "language"), F.lit(tm.language).alias("language"),
+        F.lit(tm.k).alias("k"), F.when(known, mixture).alias("distribution"))
 
 
 def dominant_topic(distributions: DataFrame) -> DataFrame:
@@ -94,7 +96,24 @@ def dominant_topic(distributions: DataFrame) -> DataFrame:
     d = F.col("distribution")
     top = F.array_max(d)
     topic = F.when(top > 0, (F.array_position(d, top) - 1).cast("int"))
-    return distributions.select("language", "k", "tweet_id", topic.alias("topic"))
+    return distributions.select("language", "k", *(c for c in document_key(distributions) if c != "language"),
+                                topic.alias("topic"))
+
+
+def topic_trends(posts: DataFrame, topics: DataFrame) -> DataFrame:
+    """Posts of each topic per language, k and hour of event time, and their share of the hour.
+
+    ``topics`` names a document by tweet_id, language and text_id.  A post counts at its
+    own time with the topic of its own document, so reposts count when they were made.
+    """
+    own = posts.select("language", "tweet_id", F.xxhash64("text").alias("text_id"), event_hour().alias("hour"))
+    # Posts of one document and hour are counted first, so a viral post joins as a few rows.
+    hourly = own.groupBy(*own.columns).agg(F.count(F.lit(1)).alias("posts"))
+    document = [F.col(f"p.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("language", "tweet_id", "text_id")]
+    counted = (hourly.alias("p").join(topics.alias("t"), document)
+               .groupBy("p.language", "k", "hour", "topic").agg(F.sum("posts").alias("posts")))
+    everything = F.sum("posts").over(Window.partitionBy("language", "k", "hour"))
+    return counted.withColumn("share", F.col("posts") / everything)
 
 
 def user_topic(posts: DataFrame, topics: DataFrame, language: str = "en", k: int = 10) -> DataFrame:

@@ -123,7 +123,7 @@ def topic_embedding_map(spark: SparkSession, root: str, out: str | None = None)
     from postgraph.plans import topic_jobs
     out = out or run_folder(spark, "topic_embedding_map")
     run = topic_jobs.TopicRun(spark, root)
-    run.post_topics().write.mode("overwrite").parquet(f"{out}/post_topics")
+    run.post_topics().drop("text_id").write.mode("overwrite").parquet(f"{out}/post_topics")
     topics = spark.read.parquet(f"{out}/post_topics")
     graph = GraphParts(spark, root)
     everyone = graph.flat.distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,9 @@ def stem_corpus(spark: SparkSession, root: str, mode: str = "es") -> DataFrame:
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    return Tx.prepared_corpus(corpus(spark, root), tables.read_stopwords(spark, root),
+    # The corpus is stored once, since both languages and the stem lookup read it.
+    documents = cut_lineage(corpus(spark, root).withColumn(Tx.TEXT_ID, F.xxhash64("text")))
+    return Tx.prepared_corpus(documents, tables.read_stopwords(spark, root),
                               tables.read_lexicon(spark, root), tables.read_suffix_rules(spark, root))
 
 
@@ -64,7 +68,7 @@ def pruned(spark: SparkSession, root: str, threshold: int = 4000) -> DataFrame:
 
 
 def prune_tokens(spark: SparkSession, root: str, threshold: int = 4000) -> DataFrame:
-    return pruned(spark, root, threshold)
+    return pruned(spark, root, threshold).select("tweet_id", "language", "tokens")
 
 
 def build_vocabulary(spark: SparkSession, root: str, threshold: int = 4000) -> DataFrame:
@@ -91,7 +95,7 @@ class TopicRun:
                  seed: int = 123):
         self.pruned = cut_lineage(pruned(spark, root, threshold))
         self.vocabulary = cut_lineage(Tx.build_vocabulary(self.pruned))
-        self.vectors = cut_lineage(Tx.count_vectors(self.pruned, self.vocabulary))
+        self.spark = spark
         present = {r.language for r in self.vocabulary.select("language").distinct().collect()}
         self.models = []
         # Documents of a language without vocabulary have no model and no topics.
@@ -104,22 +108,23 @@ class TopicRun:
             self.models += [Tp.fit_topic_model(self.pruned, self.vocabulary, lang, k, max_iter, seed,
                                                vectorizer=cv, docs=docs) for k in topic_counts]
 
-    def _union(self, parts):
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def _union(self, parts, schema: str = "") -> DataFrame:
+        """The rows of all parts; without any, an empty table of ``schema``."""
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def topic_weights(self) -> DataFrame:
-        return self._union([Tp.fit_topics_table(m) for m in self.models])
+        return self._union([Tp.fit_topics_table(m) for m in self.models],
+                           "language string, k int, topic int, term_index int, weight double")
 
     def top_terms(self, n: int = 5) -> DataFrame:
-        return self._union([Tp.describe_topics(m, self.vocabulary, n) for m in self.models])
+        return self._union([Tp.describe_topics(m, self.vocabulary, n) for m in self.models],
+                           "language string, k int, topic int, rank int, term string, weight double")
 
     def distributions(self) -> DataFrame:
-        return self._union([Tp.topic_distributions(m, self.pruned, self.vectors) for m in self.models]
+        """Topic mixtures of all documents, named by language, tweet_id and text_id."""
+        return self._union([Tp.topic_distributions(m, self.pruned) for m in self.models]
                            + [self.pruned.where(F.col("language") == lang).select(
-                               "language", F.lit(k).alias("k"), "tweet_id",
+                               "language", F.lit(k).alias("k"), "tweet_id", Tx.TEXT_ID,
                                F.lit(None).cast("array<double>").alias("distribution"))
                               for lang, k in self.without_model])
 
@@ -136,7 +141,7 @@ def describe_topics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_distributions(spark: SparkSession, root: str) -> DataFrame:
-    return TopicRun(spark, root).distributions()
+    return TopicRun(spark, root).distributions().select("language", "k", "tweet_id", "distribution")
 
 
 def topic_modelling_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -148,7 +153,7 @@ def topic_modelling_report(spark: SparkSession, root: str, out: str | None = Non
     out = out or run_folder(spark, "topic_modelling_report")
     run = TopicRun(spark, root)
     run.top_terms(5).write.mode("overwrite").parquet(f"{out}/topic_terms")
-    topics = run.post_topics()
+    topics = run.post_topics().drop(Tx.TEXT_ID)
     topics.write.mode("overwrite").parquet(f"{out}/post_topics")
     stored = spark.read.parquet(f"{out}/post_topics")
     everyone = ingest.posts(spark, root)
@@ -157,3 +162,12 @@ def topic_modelling_report(spark: SparkSession, root: str, out: str | None = Non
         for lang in LANGUAGES for k in TOPIC_COUNTS]
     run._union(authors).write.mode("overwrite").parquet(f"{out}/author_topics")
     return stored
+
+
+def topic_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many posts each topic has in every hour; stored with the topics' top terms."""
+    out = out or run_folder(spark, "topic_trends")
+    run = TopicRun(spark, root)
+    run.top_terms(5).write.mode("overwrite").parquet(f"{out}/topic_terms")
+    Tp.topic_trends(ingest.posts(spark, root), run.post_topics()).write.mode("overwrite").parquet(f"{out}/hourly_topics")
+    return spark.read.parquet(f"{out}/hourly_topics")

@@ -4,8 +4,10 @@ import os
 import pytest
 
 from postgraph import schemas
+from postgraph.operators import graph, posts
 from postgraph.plans import storage_jobs
 from postgraph.sources import archive, archive_sql, export, replay
+from tests import graphs as brute
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -82,17 +84,52 @@ def test_archive_line_rules(spark):
     assert sorted(r.line_no for r in archive.archive_rejects(df).collect()) == [1, 2, 3, 4]
 
 
-def test_reads_part_files_with_line_numbers(spark, scratch):
-    for node, batch, part, text in [("n0", 1, 0, "l0\nl1\n"), ("n1", 2, 1, "only\n")]:
-        folder = f"{scratch}/{node}/tweets/tweets-{batch}"
-        os.makedirs(folder)
-        with open(f"{folder}/part-0000{part}", "w") as fh:
+@pytest.mark.parametrize("block", ["128m", "40"])
+def test_reads_every_line_of_every_part_file(spark, scratch, block):
+    """Also where a file spans several blocks: with 40 bytes each, most lines cross one."""
+    # Made-up lines that a reader could split, trim or drop.
+    texts = {"n0/tweets/tweets-1/part-00000": "l0\nl1\n", "n1/tweets-2/part-00001": "a\n\n", "old-part-3": "x\r\n\t y \n\u0085z",
+             "n 1/a+b%20c/part-é": "only\n" * 3, "part-empty": "", "part-long": "".join(f"line {i} of many\n" for i in range(500)),
+             "_part-0": "no\n", ".part-1": "no\n", "n0/_SUCCESS": "", "n0/other": "no\n"}
+    for path, text in texts.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w", newline="", encoding="utf-8") as fh:
             fh.write(text)
-    with open(f"{scratch}/n0/tweets/tweets-1/_SUCCESS", "w") as fh:
-        fh.write("")
-    rows = sorted((os.path.basename(os.path.dirname(r.source_file)), r.line_no, r.line)
-                  for r in archive.read_archive_files(spark, scratch).collect())
-    assert rows == [("tweets-1", 0, "l0"), ("tweets-1", 1, "l1"), ("tweets-2", 0, "only")]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        rows = sorted(map(tuple, archive.read_archive_files(spark, scratch).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == sorted((path, i, line) for path, text in texts.items() if "no" not in text
+                          for i, line in enumerate((text[:-1] if text.endswith("\n") else text).split("\n")) if text)
+
+
+def test_merged_graph_counts_shared_edges_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    merged = storage_jobs.merge_user_graphs(spark, root, out=scratch)
+    live = storage_jobs.build_user_graph(spark, root, out=f"{scratch}/live")
+    archived = storage_jobs.archive_mention_graph(spark, root, out=f"{scratch}/archived")
+    for weight, alone in (("live_weight", live), ("archive_weight", archived)):
+        assert rows_of_spark(merged.where(f"{weight} > 0").select("src", "dst", weight)) == rows_of_spark(alone)
+    assert merged.where("weight < greatest(live_weight, archive_weight) OR weight > live_weight + archive_weight").isEmpty()
+    mentions = graph.mention_edges(posts.flatten_posts(storage_jobs.tables.read_post_messages(spark, root)))
+    again = graph.merged_edges(mentions, mentions)
+    assert rows_of_spark(again.select("src", "dst", "weight")) == rows_of_spark(live)
+    ends = merged.selectExpr("explode(array(src, dst)) AS id").distinct()
+    assert ends.join(spark.read.parquet(f"{scratch}/vertices"), "id", "left_anti").isEmpty()
+
+
+def test_archive_report_measures_the_archived_graph(spark, data_dir, scratch):
+    report = storage_jobs.archive_graph_analysis_report(spark, f"{data_dir}/sf0.001", out=scratch)
+    edges = storage_jobs.archive_mention_graph(spark, f"{data_dir}/sf0.001", out=f"{scratch}/graph").collect()
+    rows = {r.id: r for r in report.collect()}
+    pairs = [(e.src, e.dst) for e in edges]
+    assert {k: r.component for k, r in rows.items()} == brute.components(list(rows), pairs)
+    assert {k: r.triangles for k, r in rows.items()} == brute.triangles(list(rows), pairs)
+    assert {k: r.pagerank for k, r in rows.items()} == pytest.approx(brute.pagerank(list(rows), pairs))
+    assert sum(r.in_degree for r in rows.values()) == sum(r.out_degree for r in rows.values()) == len(pairs)
+    summary = spark.read.parquet(f"{scratch}/summary").first()
+    assert (summary.n_users, summary.n_edges) == (len(rows), len(pairs))
 
 
 def test_replay_numbers_in_arrival_order(spark, data_dir, scratch):

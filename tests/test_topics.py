@@ -21,10 +21,9 @@ def _planted(spark, n=120):
 def test_two_planted_groups_are_separated(spark):
     docs = _planted(spark)
     vocab = Tx.build_vocabulary(docs)
-    vectors = Tx.count_vectors(docs, vocab)
     tm = Tp.fit_topic_model(docs, vocab, "en", 2, max_iter=40, seed=123,
                             optimizer="em")
-    dist = Tp.topic_distributions(tm, docs, vectors)
+    dist = Tp.topic_distributions(tm, docs)
     topics = {r.tweet_id: r.topic for r in Tp.dominant_topic(dist).collect()}
     even = {topics[t] for t in topics if int(t) % 2 == 0}
     odd = {topics[t] for t in topics if int(t) % 2 == 1}
@@ -43,7 +42,6 @@ def test_same_seed_same_model_and_empty_documents(spark):
     docs = _planted(spark, 40).unionByName(
         spark.createDataFrame([("9999", "en", [])], "tweet_id string, language string, tokens array<string>"))
     vocab = Tx.build_vocabulary(docs)
-    vectors = Tx.count_vectors(docs, vocab)
     w1 = Tp.fit_topics_table(Tp.fit_topic_model(docs, vocab, "en", 3)).orderBy(
         "topic", "term_index").collect()
     w2 = Tp.fit_topics_table(Tp.fit_topic_model(docs, vocab, "en", 3)).orderBy(
@@ -51,7 +49,7 @@ def test_same_seed_same_model_and_empty_documents(spark):
     assert [r.weight for r in w1] == [r.weight for r in w2]
     assert all(r.weight > 0 for r in w1)
     tm = Tp.fit_topic_model(docs, vocab, "en", 3)
-    dist = Tp.topic_distributions(tm, docs, vectors)
+    dist = Tp.topic_distributions(tm, docs)
     empty = dist.where(F.col("tweet_id") == "9999").first()
     assert empty.distribution is None
     assert Tp.dominant_topic(dist).where(F.col("tweet_id") == "9999").first().topic is None
