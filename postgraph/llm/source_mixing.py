@@ -5,8 +5,8 @@ times its own size; what it cannot fill goes to the others by weight.  A documen
 is wanted in target / source size copies: its whole copies are certain, and the
 rest is its chance of one more.  Documents are ranked by random odds divided by
 inclusion odds, and the lowest ranks are taken until the target is met, which
-fixes the size of the sample while every document keeps its own chance.  One last
-document of fitting size closes the gap.
+fixes the size of the sample while every document keeps its own chance.  A few more
+documents of fitting size close the gap, which matters where documents are large.
 
 The last rank taken is found by a histogram of ranks and one sorted histogram bin
 for each source, so no task sorts a source.  Decisions then need one small table
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from postgraph.session import cut_lineage
 
 MAX_COPIES = 3
+#: Documents that a source takes out of turn to come near its target, at most.
+FILL_ROUNDS = 12
 #: Histogram bins of ranks: the bin that holds the last rank taken is sorted by one task.
 RANK_BINS = 1 << 16
 #: Sources whose table may be broadcast to the documents; more are joined by shuffle.
@@ -104,17 +106,34 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference:
         inside.withColumn("so_far", so_far).groupBy("source")
         .agg(F.coalesce(F.max(F.when(fits, F.col("rank"))), F.first("bin") / RANK_BINS - 1e-15).alias("last_rank"),
              (F.first("missing") - F.coalesce(F.max(F.when(fits, F.col("so_far"))), F.first("before"))).alias("gap")))
-    # The next document in rank would exceed the target; the one whose size is
-    # closest to what is missing takes its place.
-    extra = (_with_source(ranked.drop("target"), last_rank).where("rank > last_rank AND rank < 1")
-             .groupBy("source", "last_rank", "gap")
-             .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")).alias("off"), "rank")).alias("next"))
-             .select(F.col("source").alias("s"), "last_rank",
-                     F.when(F.col("next.off") < F.col("gap"), F.col("next.rank")).alias("extra_rank")))
-    return (targets.join(extra, F.col("source").eqNullSafe(F.col("s")), "left")
+    filled = _fill_gaps(ranked.drop("target"), last_rank)
+    return (targets.join(filled.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left")
             .select("source", "source_size", "preferred_size", "target",
                     F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank"),
-                    F.coalesce("extra_rank", F.lit(-1.0)).alias("extra_rank")))
+                    F.coalesce("extra_ranks", F.array().cast("array<double>")).alias("extra_ranks")))
+
+
+def _fill_gaps(ranked: DataFrame, last_rank: DataFrame) -> DataFrame:
+    """(source, last_rank, extra_ranks): further documents that fill what is missing of each target.
+
+    The next document in rank would exceed the target.  So in each round a source takes the
+    largest document that still fits, or at last one that exceeds the target by less than is missing.
+    """
+    filled = last_rank.withColumn("extra_ranks", F.array().cast("array<double>"))
+    for _ in range(FILL_ROUNDS):
+        free = "rank > last_rank AND rank < 1 AND size > 0 AND gap > 0 AND NOT array_contains(extra_ranks, rank)"
+        off = F.abs(F.col("size") - F.col("gap"))
+        found = cut_lineage(
+            _with_source(ranked, filled).where(free).where(off < F.col("gap")).groupBy("source")
+            .agg(F.min(F.struct((F.col("size") > F.col("gap")).alias("exceeds"), off.alias("off"), "rank", "size")).alias("next"))
+            .select(F.col("source").alias("s"), "next"))
+        if found.isEmpty():
+            break
+        filled = cut_lineage(filled.join(found, F.col("source").eqNullSafe(F.col("s")), "left").select(
+            "source", "last_rank", (F.col("gap") - F.coalesce("next.size", F.lit(0))).alias("gap"),
+            F.when(F.col("next").isNull(), F.col("extra_ranks"))
+            .otherwise(F.array_append("extra_ranks", F.col("next.rank"))).alias("extra_ranks")))
+    return filled.drop("gap")
 
 
 def _with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -127,7 +146,7 @@ def _with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _decide(sized: DataFrame, plan: DataFrame, preference: str, seed: int) -> DataFrame:
     copies, rank = _copies(preference), _rank(_copies(preference), seed)
-    once_more = (rank <= F.col("last_rank")) | (rank == F.col("extra_rank"))
+    once_more = (rank <= F.col("last_rank")) | F.array_contains("extra_ranks", rank)
     return _with_source(sized, plan).withColumn("copies", (F.floor(copies) + once_more.cast("int")).cast("int"))
 
 

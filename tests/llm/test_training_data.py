@@ -275,3 +275,21 @@ def test_copies_are_dropped_by_row_not_by_id(spark):
     assert kept.columns == docs.columns
     assert sorted(((r.doc_id or 0, r.text) for r in kept.collect()), key=str) == sorted(
         [(1, FILLER), (2, "a text of its own"), (0, "no id, own text"), (3, None), (4, "")], key=str)
+
+
+def test_few_large_documents_still_come_near_their_target(spark):
+    """Each source comes within a twentieth of the best sum that its documents allow."""
+    rng = random.Random(9)
+    sizes = {source: [rng.choice([40, 300, 900, 2500]) + rng.randrange(40) for _ in range(9)] for source in "abcdef"}
+    texts = [("w " * n, source) for source, own in sizes.items() for n in own]
+    mixed = source_mixing.mix_sources(documents(spark, [t for t, _ in texts], [s for _, s in texts])).collect()
+    for source, own in sizes.items():
+        rows = [r for r in mixed if texts[r.doc_id][1] == source]
+        target, taken = rows[0].target, sum(r.taken for r in rows)
+        certain = int(target / sum(own)) * sum(own)
+        sums = {certain}
+        for n in own:
+            sums |= {total + n for total in sums}
+        best = min(abs(total - target) for total in sums)
+        assert abs(taken - target) <= best + 0.05 * target, source
+        assert all(r.taken % r.size == 0 and r.taken <= 3 * r.size for r in rows)
