@@ -5,8 +5,8 @@ times its own size; what it cannot fill goes to the others by weight.  A documen
 is wanted in target / source size copies: its whole copies are certain, and the
 rest is its chance of one more.  Documents are ranked by random odds divided by
 inclusion odds, and the lowest ranks are taken until the target is met, which
-fixes the size of the sample while every document keeps its own chance.  A few more
-documents of fitting size close the gap, which matters where documents are large.
+fixes the size of the sample while every document keeps its own chance.  A few documents
+taken or put back out of turn close the gap, which matters where documents are large.
 
 The last rank taken is found by a histogram of ranks and one sorted histogram bin
 for each source, so no task sorts a source.  Decisions then need one small table
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from postgraph.session import cut_lineage
 
 MAX_COPIES = 3
-#: Documents that a source takes out of turn to come near its target, at most.
+#: Documents that a source takes or puts back out of turn to come near its target, at most.
 FILL_ROUNDS = 12
 #: Histogram bins of ranks: the bin that holds the last rank taken is sorted by one task.
 RANK_BINS = 1 << 16
@@ -110,29 +110,34 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference:
     return (targets.join(filled.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left")
             .select("source", "source_size", "preferred_size", "target",
                     F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank"),
-                    F.coalesce("extra_ranks", F.array().cast("array<double>")).alias("extra_ranks")))
+                    F.coalesce("exchanged", F.array().cast("array<double>")).alias("exchanged")))
+
+
+def _once_more() -> Column:
+    """Whether a document gives one more copy: by its rank, unless it was exchanged."""
+    return (F.col("rank") <= F.col("last_rank")) != F.array_contains("exchanged", F.col("rank"))
 
 
 def _fill_gaps(ranked: DataFrame, last_rank: DataFrame) -> DataFrame:
-    """(source, last_rank, extra_ranks): further documents that fill what is missing of each target.
+    """(source, last_rank, exchanged): documents taken or put back out of turn to meet each target.
 
-    The next document in rank would exceed the target.  So in each round a source takes the
-    largest document that still fits, or at last one that exceeds the target by less than is missing.
+    The next document in rank would exceed the target.  So in each round a source takes or
+    puts back the one document that brings it closest, until none brings it closer.
     """
-    filled = last_rank.withColumn("extra_ranks", F.array().cast("array<double>"))
+    filled = last_rank.withColumn("exchanged", F.array().cast("array<double>"))
     for _ in range(FILL_ROUNDS):
-        free = "rank > last_rank AND rank < 1 AND size > 0 AND gap > 0 AND NOT array_contains(extra_ranks, rank)"
-        off = F.abs(F.col("size") - F.col("gap"))
+        left = F.col("gap") - F.when(_once_more(), -F.col("size")).otherwise(F.col("size"))
         found = cut_lineage(
-            _with_source(ranked, filled).where(free).where(off < F.col("gap")).groupBy("source")
-            .agg(F.min(F.struct((F.col("size") > F.col("gap")).alias("exceeds"), off.alias("off"), "rank", "size")).alias("next"))
+            _with_source(ranked, filled).where("rank < 1").withColumn("left", left).where("abs(left) < abs(gap)")
+            .groupBy("source").agg(F.min(F.struct(F.abs("left").alias("off"), "rank", "left")).alias("next"))
             .select(F.col("source").alias("s"), "next"))
         if found.isEmpty():
             break
+        rank = F.array("next.rank")
+        exchanged = F.array_union(F.array_except("exchanged", rank), F.array_except(rank, "exchanged"))
         filled = cut_lineage(filled.join(found, F.col("source").eqNullSafe(F.col("s")), "left").select(
-            "source", "last_rank", (F.col("gap") - F.coalesce("next.size", F.lit(0))).alias("gap"),
-            F.when(F.col("next").isNull(), F.col("extra_ranks"))
-            .otherwise(F.array_append("extra_ranks", F.col("next.rank"))).alias("extra_ranks")))
+            "source", "last_rank", F.coalesce("next.left", "gap").alias("gap"),
+            F.when(F.col("next").isNull(), F.col("exchanged")).otherwise(exchanged).alias("exchanged")))
     return filled.drop("gap")
 
 
@@ -146,8 +151,8 @@ def _with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _decide(sized: DataFrame, plan: DataFrame, preference: str, seed: int) -> DataFrame:
     copies, rank = _copies(preference), _rank(_copies(preference), seed)
-    once_more = (rank <= F.col("last_rank")) | F.array_contains("extra_ranks", rank)
-    return _with_source(sized, plan).withColumn("copies", (F.floor(copies) + once_more.cast("int")).cast("int"))
+    return (_with_source(sized, plan).withColumn("rank", rank)
+            .withColumn("copies", (F.floor(copies) + _once_more().cast("int")).cast("int")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference: str = "1.0",

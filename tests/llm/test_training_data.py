@@ -278,7 +278,7 @@ def test_copies_are_dropped_by_row_not_by_id(spark):
 
 
 def test_few_large_documents_still_come_near_their_target(spark):
-    """Each source comes within a twentieth of the best sum that its documents allow."""
+    """No single document, taken or put back, would bring a source closer."""
     rng = random.Random(9)
     sizes = {source: [rng.choice([40, 300, 900, 2500]) + rng.randrange(40) for _ in range(9)] for source in "abcdef"}
     texts = [("w " * n, source) for source, own in sizes.items() for n in own]
@@ -286,10 +286,10 @@ def test_few_large_documents_still_come_near_their_target(spark):
     for source, own in sizes.items():
         rows = [r for r in mixed if texts[r.doc_id][1] == source]
         target, taken = rows[0].target, sum(r.taken for r in rows)
-        certain = int(target / sum(own)) * sum(own)
-        sums = {certain}
-        for n in own:
-            sums |= {total + n for total in sums}
-        best = min(abs(total - target) for total in sums)
-        assert abs(taken - target) <= best + 0.05 * target, source
-        assert all(r.taken % r.size == 0 and r.taken <= 3 * r.size for r in rows)
+        least = int(target / sum(own))
+        assert abs(taken - target) <= 0.1 * target, source
+        for row in rows:
+            copies = row.taken // row.size
+            assert row.taken == copies * row.size and copies in (least, least + 1)
+            exchanged = taken + (row.size if copies == least else -row.size)
+            assert abs(taken - target) <= abs(exchanged - target), source
