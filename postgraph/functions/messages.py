@@ -27,7 +27,7 @@ def parse_message(value: Column) -> Column:
     so only as part of an array does a message show what trails it.
     """
     marked = F.concat(F.lit("["), value, F.lit(f',{{"id_str":"{_END_MARK}"}}]'))
-    return F.from_json(marked, T.ArrayType(schemas.MESSAGE), {"allowSingleQuotes": "false"})
+    return F.from_json(marked, T.ArrayType(schemas.MESSAGE), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_json_object(value: Column, parts: Column) -> Column:

@@ -127,3 +127,10 @@ def test_sample_is_stable_and_near_fraction(spark, data_dir):
     assert a == b
     n = flat.select("status_id").distinct().count()
     assert abs(len(a) - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
+
+
+def test_numbers_that_json_lacks_make_a_message_unparseable(spark):
+    plain = json.dumps(post("1"))
+    values = [plain] + [plain[:-1] + f', "x": {x}}}' for x in ("1.5e3", "NaN", "Infinity", "-Infinity", '"NaN"')]
+    verdicts = P.split_valid_posts(log(spark, values)).orderBy("kafka_offset").collect()
+    assert [r.reason for r in verdicts] == [None, None, "bad_json", "bad_json", "bad_json", None]
