@@ -19,15 +19,23 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 # the message closes the array itself or holds more than one value.
 _END_MARK = "end of message"
 
+_TEXT_FIELDS = ("id_str", "text", "full_text", "screen_name", "location", "timestamp_ms", "lang", "expanded_url")
+# The key of a text field whose value is no text and not null.  A quote inside a JSON
+# string is escaped, so this can only match a key.
+_MISTYPED_KEY = rf'"(?:{"|".join(_TEXT_FIELDS)})"(?=[ \t\r\n]*+:[ \t\r\n]*+[^" \t\r\nn])'
+
 
 def parse_message(value: Column) -> Column:
     """Parse JSON text as ``[message, end mark]``, each of the declared message struct.
 
-    Mistyped fields become NULL.  The parser stops after the first complete value,
-    so only as part of an array does a message show what trails it.
+    Mistyped fields become NULL.  The parser would turn any value of a text field into
+    text, so keys of such values are blanked first.  It stops after the first complete
+    value, so only as part of an array does a message show what trails it.
     """
-    marked = F.concat(F.lit("["), value, F.lit(f',{{"id_str":"{_END_MARK}"}}]'))
-    return F.from_json(marked, T.ArrayType(schemas.MESSAGE), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    typed = F.regexp_replace(value, _MISTYPED_KEY, '""')
+    marked = F.concat(F.lit("["), typed, F.lit(f',{{"id_str":"{_END_MARK}"}}]'))
+    return F.from_json(marked, T.ArrayType(schemas.MESSAGE),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_json_object(value: Column, parts: Column) -> Column:

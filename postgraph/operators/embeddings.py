@@ -1,27 +1,100 @@
-"""Vertex embeddings from walks (skip-gram) and their 2-D projection (PCA)."""
+"""Vertex embeddings from walks and their 2-D projection (PCA).
+
+Skip-gram with negative sampling implicitly factorises the matrix of pointwise
+mutual information between words and their contexts (Levy and Goldberg, 2014).
+Here that matrix is counted from the walks and factorised directly, by randomised
+subspace iteration: a random block of columns is multiplied by the matrix and made
+orthogonal a few times.  Every multiplication is a join and an aggregation, so
+vectors stay distributed; only (size x size) matrices reach the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA, StandardScaler, Word2Vec
+import numpy as np
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postgraph.operators.graph import find_hubs, per_edge
+from postgraph.operators.walks import vertex_occurrences
+from postgraph.session import store
+
+
+def context_counts(walks: DataFrame, window: int = 5) -> DataFrame:
+    """(src, dst, weight): how often vertices stand within ``window`` steps, near ones weighing more."""
+    path = F.col("path")
+
+    def pairs_at(distance: int) -> Column:
+        n = F.greatest(F.size(path) - distance, F.lit(0))
+        ends = F.arrays_zip(F.slice(path, 1, n).alias("a"), F.slice(path, 1 + distance, n).alias("b"))
+        weight = F.lit((window + 1 - distance) / window).alias("w")
+        return F.transform(ends, lambda e: F.struct(
+            F.least(e["a"], e["b"]).alias("a"), F.greatest(e["a"], e["b"]).alias("b"), weight))
+
+    at_distance = [pairs_at(d) for d in range(1, window + 1)]
+    pairs = walks.select(F.inline(F.concat(*at_distance))).groupBy("a", "b").agg(F.sum("w").alias("w"))
+    forth = F.struct(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("w").alias("weight"))
+    back = F.struct(F.col("b").alias("src"), F.col("a").alias("dst"), F.col("w").alias("weight"))
+    same = F.struct(F.col("a").alias("src"), F.col("b").alias("dst"), (2 * F.col("w")).alias("weight"))
+    return pairs.select(F.inline(F.when(F.col("a") == F.col("b"), F.array(same)).otherwise(F.array(forth, back))))
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    """The row vector in an array column times a small matrix."""
+    columns = F.array(*[F.array(*map(F.lit, c)) for c in matrix.T.tolist()])
+    return F.transform(columns, lambda c: F.aggregate(
+        F.zip_with(vector, c, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x))
+
+
+def _principal(block: DataFrame, power: float) -> np.ndarray:
+    """The rotation of a block of columns to its principal axes, each divided by its length to a power."""
+    products = F.flatten(F.transform("y", lambda a: F.transform("y", lambda b: a * b)))
+    gram = block.agg(Summarizer.sum(array_to_vector(products)).alias("gram")).first().gram.toArray()
+    squares, axes = np.linalg.eigh(gram.reshape(int(len(gram) ** 0.5), -1))
+    squares, axes = squares[::-1], axes[:, ::-1]
+    axes = axes * np.where(axes[np.abs(axes).argmax(axis=0), range(len(axes))] < 0, -1.0, 1.0)
+    real = squares > 1e-12 * squares[0]
+    return axes * np.where(real, np.where(real, squares, 1.0) ** (-power / 2), 0.0)
+
 
 def vertex_embeddings(walks: DataFrame, size: int = 20, window: int = 5, min_count: int = 5,
-                      seed: int = 42, num_partitions: int = 1, max_iter: int = 1,
-                      step_size: float = 0.025) -> DataFrame:
-    """Skip-gram vectors: each path is a sentence, each vertex a word.
+                      seed: int = 42, rounds: int = 4) -> DataFrame:
+    """A vector for each vertex, so that vertices with the same company on walks lie close.
 
-    Vertices seen fewer than ``min_count`` times get no vector.  Training is
-    split over ``num_partitions`` tasks.
+    Vertices seen fewer than ``min_count`` times get no vector and are no context.
+    One that keeps no particular company gets zeros.
     """
-    w2v = Word2Vec(vectorSize=size, windowSize=window, minCount=min_count, seed=seed,
-                   numPartitions=num_partitions, maxIter=max_iter, stepSize=step_size,
-                   inputCol="path", outputCol="_v")
-    model = w2v.fit(walks.select("path"))
-    return model.getVectors().select(F.col("word").alias("id"),
-                                     vector_to_array("vector").alias("vector"))
+    kept = store(vertex_occurrences(walks).where(F.col("occurrences") >= min_count).select("id"))
+    counts = store(context_counts(walks, window))
+    totals = store(counts.groupBy("src").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("contexts"))
+                   .join(kept.withColumnRenamed("id", "src"), "src", "left_semi"))
+    hubs = find_hubs(totals, "src", "contexts")
+    everything = totals.agg(F.sum("total")).first()[0] or 0.0
+    known = per_edge(counts, totals.select("src", "total"), "src", "dst", hubs)
+    known = per_edge(known, totals.select(F.col("src").alias("dst"), F.col("total").alias("dst_total")),
+                     "dst", "src", hubs)
+    information = F.log(F.col("weight") * F.lit(everything) / F.col("total") / F.col("dst_total"))
+    matrix = store(known.select("src", "dst", information.alias("m")).where("m > 0"))
+
+    def multiplied(entries: DataFrame, columns: list[Column]) -> DataFrame:
+        sums = [F.sum(F.col("m") * c).alias(f"y{i}") for i, c in enumerate(columns)]
+        return entries.groupBy("src").agg(*sums).select("src", F.array(*[f"y{i}" for i in range(size)]).alias("y"))
+
+    # Numbers between -1 and 1 that depend on the vertex alone.
+    random = [F.pmod(F.xxhash64("dst", F.lit(seed), F.lit(i)), F.lit(1 << 30)) / float(1 << 29) - 1.0
+              for i in range(size)]
+    block = store(multiplied(matrix, random))
+    if block.isEmpty():
+        return kept.select("id", F.array_repeat(F.lit(0.0), size).alias("vector"))
+    for _ in range(rounds):
+        basis = block.select(F.col("src").alias("dst"), _times("y", _principal(block, 1.0)).alias("q"))
+        block = store(multiplied(per_edge(matrix, basis, "dst", "src", hubs), [F.col("q")[i] for i in range(size)]))
+    # Columns are as long as their singular values; vectors take the square root of these.
+    vectors = block.select(F.col("src").alias("id"), _times("y", _principal(block, 0.5)).alias("vector"))
+    return kept.join(vectors, "id", "left").select(
+        "id", F.coalesce("vector", F.array_repeat(F.lit(0.0), size)).alias("vector"))
 
 
 def project_embeddings(vectors: DataFrame, dims: int = 2) -> DataFrame:

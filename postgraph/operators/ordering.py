@@ -12,18 +12,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postgraph.session import cut_lineage
 
 
+def _sorted_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows in order, with consecutive ids (``_mid``) within each sorted slice (``_slice``)."""
+    ordered = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    return ordered.withColumn("_slice", F.shiftright(F.col("_mid"), 33))
+
+
+def running_total(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows that come earlier in ``order``."""
+    ordered = _sorted_slices(df, order)
+
+    def earlier(window: WindowSpec, column: str) -> Column:
+        total = F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0))
+
+    # One row per sorted slice.
+    starts = ordered.groupBy("_slice").agg(F.sum(amount).alias("_sum")).select(
+        "_slice", earlier(Window.orderBy("_slice"), "_sum").alias("_start"))
+    within = earlier(Window.partitionBy("_slice").orderBy("_mid"), amount)
+    return (ordered.withColumn("_within", within).join(F.broadcast(starts), "_slice")
+            .select(*df.columns, (F.col("_start") + F.col("_within")).alias(name)))
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
                 name: str = "row_number") -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` within ``partition_by``."""
     keys = [F.col(c) for c in partition_by]
-    ordered = cut_lineage(df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_slice", F.shiftright(F.col("_mid"), 33))
+    ordered = _sorted_slices(df, [*keys, *order])
     sizes = ordered.groupBy("_slice", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*partition_by).orderBy("_slice").rowsBetween(

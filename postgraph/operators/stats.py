@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postgraph.operators.ordering import number_rows
+from postgraph.operators.ordering import running_total
+from postgraph.session import cut_lineage
 
 HISTOGRAM_SCHEMA = "bin int, lo double, hi double, count bigint"
 
@@ -81,8 +82,8 @@ def trimmed_histogram(values: DataFrame, column: str, lower: float = 0.0, upper:
     last one; a single value v uses [v - 0.5, v + 0.5]).  All bins are
     returned, empty ones with count 0.
 
-    Ranks come from a distributed sort (no single task ranks every value);
-    without trimming there is no rank step at all.
+    Positions come from running totals over the distinct values, so equal values
+    are neither sorted nor sent to one task; without trimming there is no such step.
     """
     spark = values.sparkSession
     counts = (values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
@@ -96,10 +97,10 @@ def trimmed_histogram(values: DataFrame, column: str, lower: float = 0.0, upper:
     if first <= 0 and stop >= n:
         kept = counts.select("x", F.col("c").alias("k"))
     else:
-        x = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-        ranked = number_rows(x, [F.col("x").desc()], name="i")
-        kept = (ranked.where((F.col("i") >= F.lit(first)) & (F.col("i") < F.lit(stop)))
-                .groupBy("x").agg(F.count(F.lit(1)).alias("k")))
+        # Equal values take the positions from ``i`` to ``i + c``.
+        ranked = running_total(counts, [F.col("x").desc()], "c", "i")
+        inside = F.least(F.col("i") + F.col("c"), F.lit(stop)) - F.greatest(F.col("i"), F.lit(first))
+        kept = cut_lineage(ranked.select("x", inside.cast("bigint").alias("k")).where("k > 0"))
     mn, mx = kept.agg(F.min("x"), F.max("x")).first()
     if mn == mx:
         start, width = mn - 0.5, 1.0 / bins

@@ -9,7 +9,8 @@ that meet stay separate.
 Each edge is expanded into one row per unit of weight (``slots``), so a step
 is a plain equi-join on (vertex, slot) that touches exactly one row however
 many out-edges the vertex has; hubs cost nothing extra.  Walkers that reach
-a vertex without out-edges retire; the active set is checkpointed every step.
+a vertex without out-edges retire.  Each step stores the vertex every walker has
+reached; paths are put together once, at the end.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postgraph.session import cut_lineage
+from postgraph.session import store
 
 
 def walk_transitions(edges: DataFrame, weighted: bool = True, prefix_len: int = 2) -> DataFrame:
@@ -58,32 +59,23 @@ def random_walks(starts: DataFrame, transitions: DataFrame, num_walks: int = 5,
 
     ``starts`` has a column ``id``.  Returns (start, walk_no, path).
     """
-    slots = cut_lineage(transition_slots(transitions))
+    slots = store(transition_slots(transitions)).withColumnRenamed("src", "cur")
     totals = transitions.select(F.col("src").alias("start"), "total").distinct()
-    walkers = (starts.select(F.col("id").alias("start")).distinct()
-               .select("start", F.explode(F.sequence(F.lit(0), F.lit(num_walks - 1))).alias("walk_no"))
-               .withColumn("walk_no", F.col("walk_no").cast("int"))
-               .join(totals, "start", "left")
-               .select("start", "walk_no", F.col("start").alias("cur"),
-                       F.array(F.col("start")).alias("path"), "total"))
-    walkers = cut_lineage(walkers)
-    done = [walkers.where(F.col("total").isNull())]
-    active = walkers.where(F.col("total").isNotNull())
+    reached = store(starts.select(F.col("id").alias("start")).distinct()
+                    .select("start", F.explode(F.sequence(F.lit(0), F.lit(num_walks - 1))).alias("walk_no"))
+                    .join(totals, "start", "left")
+                    .select("start", "walk_no", F.lit(0).alias("step"), F.col("start").alias("cur"), "total"))
+    steps = reached
     for step in range(1, length):
         draw = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("start"), F.col("walk_no"), F.lit(step)),
                       F.col("total"))
-        moved = (active.withColumn("slot", draw)
-                 .join(slots.withColumnRenamed("src", "cur"), ["cur", "slot"])
-                 .select("start", "walk_no", F.col("dst").alias("cur"),
-                         F.array_append("path", F.col("dst")).alias("path"),
-                         F.col("dst_total").alias("total")))
-        moved = cut_lineage(moved)
-        done.append(moved.where(F.col("total").isNull()))
-        active = moved.where(F.col("total").isNotNull())
-    out = active
-    for part in done:
-        out = out.unionByName(part)
-    return out.select("start", "walk_no", "path")
+        reached = store(reached.where(F.col("total").isNotNull()).withColumn("slot", draw)
+                        .join(slots, ["cur", "slot"])
+                        .select("start", "walk_no", F.lit(step).alias("step"), F.col("dst").alias("cur"),
+                                F.col("dst_total").alias("total")))
+        steps = steps.unionByName(reached)
+    path = F.sort_array(F.collect_list(F.struct("step", "cur")))["cur"]
+    return steps.groupBy("start", "walk_no").agg(path.alias("path"))
 
 
 def nontrivial_walks(walks: DataFrame) -> DataFrame:

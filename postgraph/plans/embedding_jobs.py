@@ -16,11 +16,6 @@ from postgraph.session import cut_lineage, run_folder
 WALK_SEED = 11
 
 
-def _w2v_partitions(spark: SparkSession) -> int:
-    # Skip-gram training is split over a share of the cluster's cores.
-    return max(1, spark.sparkContext.defaultParallelism // 4)
-
-
 class GraphParts:
     """Flat posts, vertices, mention edges and weighted edges from one parse of the log."""
 
@@ -61,7 +56,7 @@ def walk_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def vertex_embeddings(spark: SparkSession, root: str) -> DataFrame:
     usable = cut_lineage(W.nontrivial_walks(walks(spark, root)))
-    return Em.vertex_embeddings(usable, num_partitions=_w2v_partitions(spark))
+    return Em.vertex_embeddings(usable)
 
 
 def project_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +72,7 @@ def language_walk_embeddings(spark: SparkSession, parts: GraphParts, language: s
     """Walks from the authors of one language across the whole graph, embedded."""
     starts = En.language_vertices(parts.flat, language).join(parts.vertices, "id", "left_semi")
     usable = cut_lineage(W.nontrivial_walks(W.random_walks(starts, parts.transitions, 5, 20, seed)))
-    return Em.vertex_embeddings(usable, num_partitions=_w2v_partitions(spark))
+    return Em.vertex_embeddings(usable)
 
 
 def language_embeddings(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
@@ -105,8 +100,7 @@ def user_embedding_map(spark: SparkSession, root: str, out: str | None = None) -
     all_walks = W.random_walks(parts.vertices, parts.transitions, 5, 20, WALK_SEED)
     all_walks.write.mode("overwrite").parquet(f"{out}/walks")
     usable = W.nontrivial_walks(spark.read.parquet(f"{out}/walks"))
-    Em.vertex_embeddings(usable, num_partitions=_w2v_partitions(spark)) \
-        .write.mode("overwrite").parquet(f"{out}/vectors")
+    Em.vertex_embeddings(usable).write.mode("overwrite").parquet(f"{out}/vectors")
     points = Em.project_embeddings(spark.read.parquet(f"{out}/vectors"))
     labelled = En.embedding_attributes(points, *graph_metrics(parts))
     labelled.write.mode("overwrite").parquet(f"{out}/points")

@@ -154,8 +154,8 @@ def stream_graph_merge(stream: DataFrame, out: str, checkpoint: str, lateness: s
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep per-day weighted mention edges current, each post and edge counted once.
 
-    Redelivered posts are dropped by ``status_id`` and repeated edges by their
-    full value while they are within ``lateness`` of the newest event time;
+    Redelivered posts are dropped by ``status_id`` and repeated edges by a digest
+    of their full value, so the state holds no texts, while they are within ``lateness`` of the newest event time;
     each trigger stores its new (day, src, dst) counts, summed on read by
     :func:`merged_graph`.  Posts dated outside the years 1 to 9999 belong to no
     day and are left out; such a date would also end the wait for late posts.
@@ -165,11 +165,13 @@ def stream_graph_merge(stream: DataFrame, out: str, checkpoint: str, lateness: s
             .withColumn("event_time", F.timestamp_millis("timestamp_ms")))
     unique_posts = (flat.withWatermark("event_time", lateness)
                     .dropDuplicatesWithinWatermark(["status_id"]))
-    edge_cols = schemas.MENTION_EDGE_COLUMNS
+    edge = F.struct(*schemas.MENTION_EDGE_COLUMNS)
     edges = (unique_posts.select(F.explode(F.array_distinct("user_mentions")).alias("src"),
-                                 F.col("user_name").alias("dst"), *edge_cols[2:], "event_time")
+                                 F.col("user_name").alias("dst"), *schemas.MENTION_EDGE_COLUMNS[2:], "event_time")
              .where(F.col("src").isNotNull() & (F.col("src") != F.col("dst")))
-             .dropDuplicatesWithinWatermark(edge_cols))
+             .select("src", "dst", "event_time",
+                     F.unhex(F.sha2(F.to_json(edge, {"ignoreNullFields": "false"}), 256)).alias("edge_digest"))
+             .dropDuplicatesWithinWatermark(["edge_digest"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = F.to_date(F.col("event_time")).alias("day")

@@ -134,3 +134,19 @@ def test_numbers_that_json_lacks_make_a_message_unparseable(spark):
     values = [plain] + [plain[:-1] + f', "x": {x}}}' for x in ("1.5e3", "NaN", "Infinity", "-Infinity", '"NaN"')]
     verdicts = P.split_valid_posts(log(spark, values)).orderBy("kafka_offset").collect()
     assert [r.reason for r in verdicts] == [None, None, "bad_json", "bad_json", "bad_json", None]
+
+
+def test_only_text_counts_in_text_fields(spark):
+    # Made-up posts with values of the wrong type.
+    odd = [post("1") | {"lang": {"x": 1}}, post("2") | {"timestamp_ms": 1773446400000},
+           post("3") | {"id_str": 17}, post("4") | {"user": {"screen_name": 42, "id_str": "u"}},
+           post("5", text='says "lang": 5 and "text" : [1]', tags=("a",)),
+           post("6") | {"entities": {"user_mentions": [{"screen_name": True, "id_str": "m"}],
+                                     "hashtags": [{"text": ["x"]}, {"text": "y"}], "urls": []}},
+           post("7") | {"user": {"screen_name": "a", "location": 3.5}}]
+    reasons = {r.kafka_offset: r.reason for r in P.split_valid_posts(log(spark, odd)).collect()}
+    assert [reasons[i] for i in range(7)] == [None, "missing_timestamp", "not_a_post", "missing_user", None, None, None]
+    rows = {r.status_id: r for r in P.flatten_posts(log(spark, odd)).collect()}
+    assert rows["1"].language is None and rows["7"].location is None
+    assert rows["5"].text == 'says "lang": 5 and "text" : [1]' and rows["5"].hashtags == ["a"]
+    assert rows["6"].user_mentions == [None] and rows["6"].hashtags == [None, "y"]

@@ -72,7 +72,7 @@ def test_embeddings_separate_two_cliques(spark):
     walks = W.nontrivial_walks(W.random_walks(v, W.walk_transitions(e), num_walks=40, length=20,
                                               seed=2))
     vec = {r.id: np.array(r.vector) for r in
-           Em.vertex_embeddings(walks, size=20, seed=42, max_iter=5).collect()}
+           Em.vertex_embeddings(walks, size=20, seed=42).collect()}
     assert all(len(x) == 20 and np.isfinite(x).all() for x in vec.values())
 
     def cos(a, b):
@@ -80,7 +80,35 @@ def test_embeddings_separate_two_cliques(spark):
 
     within = np.mean([cos(vec[x], vec[y]) for g in (left, right) for x in g for y in g if x != y])
     across = np.mean([cos(vec[x], vec[y]) for x in left for y in right])
-    assert within > across
+    assert within > across + 0.3
+
+
+def test_vectors_reproduce_the_information_of_pairs(spark):
+    """With as many dimensions as vertices the factors give back the whole matrix, up to signs of its parts."""
+    rng = np.random.default_rng(3)
+    paths = [[f"v{i}" for i in rng.integers(0, 6, rng.integers(2, 9))] for _ in range(60)]
+    walks = spark.createDataFrame([(p,) for p in paths], "path array<string>")
+    counts = np.zeros((6, 6))
+    for path in paths:
+        at = [int(v[1:]) for v in path]
+        for i, a in enumerate(at):
+            for j, b in enumerate(at):
+                if 0 < abs(i - j) <= 3:
+                    counts[a, b] += (4 - abs(i - j)) / 3
+    total = counts.sum(axis=0)
+    with np.errstate(divide="ignore"):
+        matrix = np.maximum(np.log(counts * counts.sum() / np.outer(total, total)), 0)
+    got = {r.id: r.vector for r in Em.vertex_embeddings(walks, size=6, window=3, min_count=1).collect()}
+    v = np.array([got[f"v{i}"] for i in range(6)])
+    values, axes = np.linalg.eigh(matrix)
+    assert np.allclose(v @ v.T, axes * np.abs(values) @ axes.T, atol=1e-6)
+
+
+def test_embeddings_without_walks_or_company(spark):
+    none = spark.createDataFrame([], "path array<string>")
+    assert Em.vertex_embeddings(none).collect() == []
+    lonely = spark.createDataFrame([(["a"] * 6,)], "path array<string>")
+    assert [(r.id, r.vector) for r in Em.vertex_embeddings(lonely, size=3).collect()] == [("a", [0.0] * 3)]
 
 
 def test_projection_keeps_a_plane(spark):
