@@ -1,9 +1,10 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source gets a share of all words by its weight, but at most ``MAX_COPIES``
-times its own size; what it cannot fill goes to the others by weight.  A document
-is wanted in target / source size copies: its whole copies are certain, and the
-rest is its chance of one more.  Documents are ranked by random odds divided by
+times its own size; what it cannot fill goes to the others by weight.  A source wants
+copies of its documents in proportion to a preference, by default half as many of short
+ones, and what the limit of copies cuts off goes to its other documents.  The whole copies
+of a document are certain, and the rest is its chance of one more.  Documents are ranked by random odds divided by
 inclusion odds, and the lowest ranks are taken until the target is met, which
 fixes the size of the sample while every document keeps its own chance.  A few documents
 taken or put back out of turn close the gap, which matters where documents are large.
@@ -29,6 +30,8 @@ MAX_COPIES = 3
 FILL_ROUNDS = 12
 #: Histogram bins of ranks: the bin that holds the last rank taken is sorted by one task.
 RANK_BINS = 1 << 16
+#: How much a document is wanted within its source: texts under 50 words have little context to learn from.
+PREFERENCE = "IF(size < 50, 0.5D, 1.0D)"
 #: Sources whose table may be broadcast to the documents; more are joined by shuffle.
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -70,21 +73,40 @@ def _rank(copies: Column, seed: int) -> Column:
 
 
 def _copies(preference: str) -> Column:
-    """Copies wanted of a document, by its source's target and its preference within the source."""
-    wanted = F.try_divide("target", "preferred_size") * F.expr(preference)
+    """Copies wanted of a document, by its preference and the scale of its source."""
+    wanted = F.round(F.col("scale") * F.expr(preference), 9)
     return F.least(F.coalesce(wanted, F.lit(0.0)), F.lit(float(MAX_COPIES)))
 
 
-def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference: str = "1.0",
+def _scales(sized: DataFrame, targets: DataFrame, preference: str) -> DataFrame:
+    """(s, scale): copies per unit of preference with which a source meets its target.
+
+    Documents that are wanted most reach the limit of copies first; the first level
+    of preference that does not reach it sets the scale.
+    """
+    levels = (_with_source(sized, targets).groupBy("source", F.expr(preference).cast("double").alias("p"))
+              .agg(F.sum("size").alias("n"), F.first("target").alias("target")).where("p > 0 AND n > 0"))
+    source = Window.partitionBy("source")
+    so_far = source.orderBy(F.col("p").desc())
+    full = MAX_COPIES * (F.sum("n").over(so_far) - F.col("n"))
+    wanted = F.col("p") * F.col("n")
+    rest = F.sum(wanted).over(source) - F.sum(wanted).over(so_far) + wanted
+    scaled = levels.withColumn("scale", (F.col("target") - full) / rest)
+    first_unfilled = F.max(F.when(F.col("scale") * F.col("p") <= MAX_COPIES, F.struct("p", "scale")))["scale"]
+    return scaled.groupBy(F.col("source").alias("s")).agg(
+        F.coalesce(first_unfilled, MAX_COPIES / F.min("p")).alias("scale"))
+
+
+def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference: str = PREFERENCE,
              seed: int = 17) -> DataFrame:
     """One row per source: its target and the last rank that gets one more copy.
 
     ``sized`` has doc_id, source and size.  ``preference`` is SQL over its columns,
-    at least 0: documents with twice the value are wanted twice as often.
+    at least 0 and of few different values: documents with twice the value are wanted twice as often.
     """
-    targets = cut_lineage(source_targets(sized, weights).join(
-        sized.groupBy(F.col("source").alias("s")).agg(F.sum(F.expr(preference) * F.col("size")).alias("preferred_size")),
-        F.col("source").eqNullSafe(F.col("s"))).drop("s"))
+    targets = cut_lineage(source_targets(sized, weights))
+    targets = cut_lineage(targets.join(_scales(sized, targets, preference),
+                                       F.col("source").eqNullSafe(F.col("s")), "left").drop("s"))
     ranked = (_with_source(sized, targets).withColumn("copies", _copies(preference))
               .withColumn("rank", _rank(F.col("copies"), seed))
               .withColumn("bin", F.floor(F.col("rank") * RANK_BINS)))
@@ -108,7 +130,7 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference:
              (F.first("missing") - F.coalesce(F.max(F.when(fits, F.col("so_far"))), F.first("before"))).alias("gap")))
     filled = _fill_gaps(ranked.drop("target"), last_rank)
     return (targets.join(filled.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")), "left")
-            .select("source", "source_size", "preferred_size", "target",
+            .select("source", "source_size", "scale", "target",
                     F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank"),
                     F.coalesce("exchanged", F.array().cast("array<double>")).alias("exchanged")))
 
@@ -155,7 +177,7 @@ def _decide(sized: DataFrame, plan: DataFrame, preference: str, seed: int) -> Da
             .withColumn("copies", (F.floor(copies) + _once_more().cast("int")).cast("int")))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference: str = "1.0",
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference: str = PREFERENCE,
                 seed: int = 17) -> DataFrame:
     """One row per document: its size, its source's size and target, and the words taken of it."""
     sized = cut_lineage(docs.select("doc_id", "source", word_count().alias("size")))
@@ -164,9 +186,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preferenc
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 17) -> DataFrame:
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), preference: str = PREFERENCE,
+             seed: int = 17) -> DataFrame:
     """The mixed documents themselves, each row as often as it was taken."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count().alias("size"))
-    plan = cut_lineage(plan_mix(cut_lineage(rows.select("doc_id", "source", "size")), weights, seed=seed))
-    return (_decide(rows, plan, "1.0", seed).where("copies > 0")
+    plan = cut_lineage(plan_mix(cut_lineage(rows.select("doc_id", "source", "size")), weights, preference, seed))
+    return (_decide(rows, plan, preference, seed).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -43,15 +43,20 @@ class TokenTree:
 
     def __init__(self, text: str, count: Callable[[str], int], segment: int = SEGMENT_CHARACTERS):
         self.count = count
+        self.segment = segment
         self.encoded = 0
+        self.parts = self._cut(text)
+        self._build([self._measure(part) for part in self.parts])
+
+    def _cut(self, text: str) -> list[str]:
         cuts = [0]
-        while (found := _WORD_END.search(text, cuts[-1] + segment)) is not None:
+        while (found := _WORD_END.search(text, cuts[-1] + self.segment)) is not None:
             cuts.append(found.end())
-        self.parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-        self.size = 1 << (len(self.parts) - 1).bit_length()
-        self.sums = [(0, 0)] * (2 * self.size)
-        for i, part in enumerate(self.parts):
-            self.sums[self.size + i] = self._measure(part)
+        return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+    def _build(self, leaves: list[tuple[int, int]]) -> None:
+        self.size = 1 << (len(leaves) - 1).bit_length()
+        self.sums = [(0, 0)] * self.size + leaves + [(0, 0)] * (self.size - len(leaves))
         for node in range(self.size - 1, 0, -1):
             self._add_up(node)
 
@@ -93,16 +98,27 @@ class TokenTree:
         if not 0 <= start <= end <= total:
             raise IndexError((start, end))
         if not total:
-            self._set(0, new)
+            self._put(0, len(self.parts) - 1, new)
             return
         # One character of context on each side keeps the outer borders as they are.
         first, offset = self._segment_at(max(start - 1, 0))
         last, _ = self._segment_at(min(end, total - 1))
         region = "".join(self.parts[first:last + 1])
-        for i in range(first + 1, last + 1):
-            if self.parts[i]:
-                self._set(i, "")
-        self._set(first, region[:start - offset] + new + region[end - offset:])
+        self._put(first, last, region[:start - offset] + new + region[end - offset:])
+
+    def _put(self, first: int, last: int, region: str) -> None:
+        """Cut a region again and put it in the place of the segments from ``first`` to ``last``."""
+        parts = self._cut(region)
+        places = last + 1 - first
+        if len(parts) <= places:
+            for i, part in enumerate(parts + [""] * (places - len(parts)), first):
+                if part or self.parts[i]:
+                    self._set(i, part)
+            return
+        leaves = self.sums[self.size:self.size + len(self.parts)]
+        leaves[first:last + 1] = map(self._measure, parts)
+        self.parts[first:last + 1] = parts
+        self._build(leaves)
 
 
 @lru_cache(maxsize=2)
@@ -114,15 +130,39 @@ def token_counter(ranks_file: str) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
-def edits(text: str, replacements: Iterable[tuple[re.Pattern, str]]) -> Iterator[tuple[int, int, str]]:
-    """Non-overlapping replacements from the end of the text to its start."""
+def edits(text: str, replacements: Iterable[tuple[re.Pattern, str]]) -> list[tuple[int, int, str]]:
+    """Non-overlapping replacements in the order of the text."""
     found = sorted((m.start(), m.end(), new) for pattern, new in replacements for m in pattern.finditer(text))
     kept, reach = [], 0
     for start, end, new in found:
         if start >= reach:
             kept.append((start, end, new))
             reach = end
-    return reversed(kept)
+    return kept
+
+
+def join_close_edits(text: str, found: list[tuple[int, int, str]],
+                     gap: int = SEGMENT_CHARACTERS) -> Iterator[tuple[int, int, str]]:
+    """Edits from the end of the text to its start, those less than ``gap`` characters apart as one.
+
+    They touch the same segments, which would otherwise be encoded again for each of them.
+    """
+    group: list[tuple[int, int, str]] = []
+
+    def joined() -> tuple[int, int, str]:
+        ends = [end for _, end, _ in group]
+        between = [text[end:start] for end, (start, _, _) in zip(ends, group[1:])] + [""]
+        return group[0][0], ends[-1], "".join(new + kept for (_, _, new), kept in zip(group, between))
+
+    for edit in reversed(found):
+        if group and group[-1][0] - edit[1] >= gap:
+            group.reverse()
+            yield joined()
+            group = []
+        group.append(edit)
+    if group:
+        group.reverse()
+        yield joined()
 
 
 _COUNTS = ["n_tokens", "n_edits", "n_tokens_after", "n_segments", "reencoded_chars"]
@@ -139,11 +179,10 @@ def count_with_redactions(docs: DataFrame, ranks_file: str, redactions: dict[str
         for value in column:
             text = value.as_py() or ""
             tree = TokenTree(text, counter)
-            before, first_pass, n = tree.tokens, tree.encoded, 0
-            for edit in edits(text, compiled):
+            before, first_pass, found = tree.tokens, tree.encoded, edits(text, compiled)
+            for edit in join_close_edits(text, found):
                 tree.replace(*edit)
-                n += 1
-            rows.append((before, n, tree.tokens, len(tree.parts), tree.encoded - first_pass))
+            rows.append((before, len(found), tree.tokens, len(tree.parts), tree.encoded - first_pass))
         columns = list(zip(*rows)) or [[] for _ in _COUNTS]
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=_COUNTS)
 

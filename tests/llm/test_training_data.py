@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -131,6 +132,22 @@ def test_edited_counts_equal_new_counts():
             assert tree.text() == text and tree.tokens == count(text)
 
 
+def test_many_edits_encode_a_text_about_once():
+    """A long list of made-up addresses: close edits are joined, and edited segments are cut again."""
+    count = token_counts.token_counter(tokenizer("byte_bpe_50k.tiktoken"))
+    text = " ".join(f"person.{i}@mail{i % 7}.example" + " and so on" * (i % 50) for i in range(5000))
+    patterns = [(re.compile(p), new) for p, new in token_counts.REDACTIONS.items()]
+    found = token_counts.edits(text, patterns)
+    tree = token_counts.TokenTree(text, count)
+    for edit in token_counts.join_close_edits(text, found):
+        tree.replace(*edit)
+    expected = text
+    for start, end, new in reversed(found):
+        expected = expected[:start] + new + expected[end:]
+    assert len(found) == 5000 and tree.text() == expected and tree.tokens == count(expected)
+    assert tree.encoded < 3 * len(text) and max(map(len, tree.parts)) < 400
+
+
 def test_benchmark_passages(spark, odd):
     items = spark.createDataFrame([(1, FILLER[:200]), (2, "One!"), (3, None), (1, FILLER[:200])],
                                   "item_id long, text string")
@@ -207,6 +224,22 @@ def test_mix_meets_targets(spark, none):
     assert source_mixing.mix_sources(none).collect() == []
 
 
+def test_chances_follow_the_preference(spark):
+    """Short texts are wanted half as often; where long ones are at their limit, short ones fill the rest."""
+    texts = ["w " * (20 if i % 2 else 80) for i in range(3000)]
+    docs = documents(spark, texts, ["large" if i % 9 else "small" for i in range(3000)])
+    sized = docs.selectExpr("doc_id", "source", "IF(doc_id % 2 = 1, 20L, 80L) AS size")
+    rows = source_mixing.mix_sources(docs.where("source = 'large'")).collect()
+    assert all(r.taken <= 3 * r.size for r in rows)
+    copies = {n: [r.taken / r.size for r in rows if r.size == n] for n in (20, 80)}
+    mean = {n: sum(c) / len(c) for n, c in copies.items()}
+    assert mean[20] == pytest.approx(mean[80] / 2, rel=0.1)
+    assert sum(r.taken for r in rows) == pytest.approx(rows[0].target, rel=0.01)
+    plan = source_mixing.plan_mix(sized, weights=(1, 1000))
+    full = next(r for r in plan.collect() if r.source == "small")
+    assert full.target == 3 * full.source_size and full.scale * 0.5 >= 3
+
+
 def test_source_without_words_gets_nothing(spark):
     docs = documents(spark, ["a b c", "d e", None, "", " \n"], ["full", "full", "empty", "empty", "empty"])
     assert {r.doc_id: r.taken > 0 for r in source_mixing.mix_sources(docs).collect()} == {
@@ -282,7 +315,8 @@ def test_few_large_documents_still_come_near_their_target(spark):
     rng = random.Random(9)
     sizes = {source: [rng.choice([40, 300, 900, 2500]) + rng.randrange(40) for _ in range(9)] for source in "abcdef"}
     texts = [("w " * n, source) for source, own in sizes.items() for n in own]
-    mixed = source_mixing.mix_sources(documents(spark, [t for t, _ in texts], [s for _, s in texts])).collect()
+    docs = documents(spark, [t for t, _ in texts], [s for _, s in texts])
+    mixed = source_mixing.mix_sources(docs, preference="1.0").collect()
     for source, own in sizes.items():
         rows = [r for r in mixed if texts[r.doc_id][1] == source]
         target, taken = rows[0].target, sum(r.taken for r in rows)
