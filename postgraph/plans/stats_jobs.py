@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postgraph.operators import cascades
 from postgraph.operators import graph as G
 from postgraph.operators import posts as P
 from postgraph.operators import stats as St
@@ -48,5 +49,9 @@ def language_corpus(spark: SparkSession, root: str) -> DataFrame:
     return P.language_corpus(ingest.posts(spark, root))
 
 
+def repost_cascades(spark: SparkSession, root: str) -> DataFrame:
+    return cascades.repost_cascades(ingest.messages(spark, root))
+
+
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return St.daily_activity(ingest.posts(spark, root))

@@ -51,3 +51,8 @@ def stream_batch_stats(spark: SparkSession, root: str, out: str | None = None) -
 def stream_graph_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     store = _run(spark, root, "stream_graph_merge", C.stream_graph_merge, out)
     return C.merged_graph(spark, store)
+
+
+def stream_top_hashtags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    store = _run(spark, root, "stream_top_hashtags", C.stream_top_hashtags, out)
+    return C.current_top_hashtags(spark, store)

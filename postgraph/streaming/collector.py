@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postgraph import schemas
 from postgraph.operators import graph as G
 from postgraph.operators import posts as P
+from postgraph.operators.stats import event_hour
 
 BATCH_PARTITION = "batch"
 #: What one trigger takes at most, so that a long backlog drains in many bounded steps.
@@ -184,3 +185,42 @@ def stream_graph_merge(stream: DataFrame, out: str, checkpoint: str, lateness: s
 def merged_graph(spark: SparkSession, out: str) -> DataFrame:
     deltas = read_batches(spark, f"{out}/deltas")
     return deltas.groupBy("day", "src", "dst").agg(F.sum("weight").cast("bigint").alias("weight"))
+
+
+def top_hashtags(entries: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tags of each hour with the most posts, ties by tag."""
+    counts = entries.groupBy("hour", "tag").agg(F.count_distinct("status_id").alias("posts"),
+                                                F.count_distinct("user_name").alias("authors"))
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.col("posts").desc(), "tag"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select("hour", "rank", "tag", "posts", "authors")
+
+
+def stream_top_hashtags(stream: DataFrame, out: str, checkpoint: str, k: int = 10,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep the most used hashtags of each hour of event time current.
+
+    Each trigger stores who used which tag in which post, and lists the hours it
+    touched again from all that is stored of them.  So repeated and late messages of
+    any age count right.  :func:`current_top_hashtags` reads the newest list of each hour.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tags = F.explode(F.array_distinct("hashtags")).alias("tag")
+        (P.flatten_posts(batch).select(event_hour().alias("hour"), tags, "status_id", "user_name")
+         .where("hour IS NOT NULL AND tag IS NOT NULL").distinct()
+         .write.mode("overwrite").parquet(batch_folder(f"{out}/entries", batch_id)))
+        hours = spark.read.parquet(batch_folder(f"{out}/entries", batch_id)).select("hour").distinct()
+        # Comparing with a short list of hours lets the scan skip what lies outside of them.
+        touched = F.col("hour").isin([row.hour for row in hours.collect()])
+        (top_hashtags(read_batches(spark, f"{out}/entries").where(touched), k)
+         .write.mode("overwrite").parquet(batch_folder(f"{out}/lists", batch_id)))
+
+    return _start(stream, handle, checkpoint, trigger, "stream_top_hashtags")
+
+
+def current_top_hashtags(spark: SparkSession, out: str) -> DataFrame:
+    lists = spark.read.parquet(f"{out}/lists")
+    newest = F.max(BATCH_PARTITION).over(Window.partitionBy("hour"))
+    return (lists.withColumn("newest", newest).where(F.col("newest") == F.col(BATCH_PARTITION))
+            .select("hour", "rank", "tag", "posts", "authors"))
