@@ -30,6 +30,9 @@ LANGUAGE_SECTIONS = (("net/", "block"), ("example.net/en/", "allow"),
                      ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Words between dots and hyphens of a host that sells or tracks instead of informing.
 JUNK_WORDS = ("casino", "bets", "pills", "adult", "ads", "spam")
+#: Marks of text that machines left behind instead of words; & is escaped in HTML.
+_NOISE = r"[*#%$]{3}|(&amp;){3}"
+_MARKUP = r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>"
 _TRACKING = r"^(utm_[^=]*|gclid|fbclid|msclkid|mc_eid)(=|$)"
 #: Starts the key of a whole URL; no host or path contains it.
 _WHOLE = "?"
@@ -54,10 +57,19 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(path, "/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
-def junk_urls(pages: DataFrame, words: tuple[str, ...] = JUNK_WORDS) -> DataFrame:
-    """Canonical URLs (url) of pages on hosts named by one of the words."""
+def junk_urls(pages: DataFrame, words: tuple[str, ...] = JUNK_WORDS, noise: float = 0.15) -> DataFrame:
+    """Canonical URLs (url) of junk pages.
+
+    A page is junk if its host is named by one of the words, or if its text has at least
+    ``noise`` runs of symbols per word.  Every other spelling of its URL is listed with it,
+    whatever the page was when fetched by that spelling.
+    """
     host, _ = split_url(F.col("url"))
-    return (pages.where(F.arrays_overlap(F.split(host, r"[.:-]"), F.array(*map(F.lit, words))))
+    text = F.regexp_replace("html", _MARKUP, " ")
+    runs = F.regexp_count(text, F.lit(_NOISE))
+    noisy = (runs > 0) & (runs >= noise * F.regexp_count(text, F.lit(r"\S+")))
+    named = F.arrays_overlap(F.split(host, r"[.:-]"), F.array(*map(F.lit, words)))
+    return (pages.where((F.instr("url", "://") > 0) & (named | noisy))
             .select(canonical_url(F.col("url")).alias("url")).distinct())
 
 

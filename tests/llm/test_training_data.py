@@ -1,5 +1,6 @@
 """Operators on documents against plain definitions, with odd rows and clashing columns."""
 
+import hashlib
 import math
 import os
 import random
@@ -159,6 +160,33 @@ def test_benchmark_passages(spark, odd):
     assert ODD_TEXTS[6][passage.start:passage.end].lower() == FILLER[:200].rsplit(" ", 1)[0]
 
 
+@pytest.mark.parametrize("part_characters", [decontamination.PART_CHARACTERS, 60])
+def test_benchmark_passages_equal_all_windows(spark, part_characters):
+    """Few different words, so that items and documents share runs of every length."""
+    draw = random.Random(5)
+
+    def text(most):
+        return " ".join(draw.choice("ab" if draw.random() < 0.9 else "abcdé") for _ in range(draw.randrange(most)))
+
+    items = [(i, text(40)) for i in range(25)] + [(90, "a " * 50), (91, "b"), (92, None), (None, "c c"), (93, "a " * 50)]
+    docs = [text(300) for _ in range(60)] + ["a " * 3000, "", None, "B-b", "c, c"]
+    docs += [f"x {draw.choice(items[:25])[1]} x" for _ in range(30)]
+    found = documents(spark, docs).select("doc_id", decontamination.contamination(
+        "text", spark.createDataFrame(items, "item_id long, text string"), part_characters=part_characters).alias("f"))
+    got = {r.doc_id: (r.f.n_words, r.f.n_hit, r.f.items_sha256) for r in found.collect()}
+    for doc_id, doc in enumerate(docs):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (doc or "").lower())
+        hit, ids = set(), set()
+        for item_id, item in items:
+            of_item = (item or "").split()
+            size = min(13, len(of_item))
+            windows = {tuple(of_item[i:i + size]) for i in range(len(of_item) - size + 1)} if size else set()
+            at = [i for i in range(len(own) - size + 1) if tuple(own[i:i + size]) in windows]
+            hit.update(i + n for i in at for n in range(size))
+            ids.update([str(item_id)] if at and item_id is not None else [])
+        assert got[doc_id] == (len(own), len(hit), hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()), doc_id
+
+
 def test_language_model_counts(spark, odd, none):
     rows = language_model.score_texts(odd).collect()
     learned = [words(t) + ["<end>"] for i, t in enumerate(ODD_TEXTS) if zlib.crc32(str(i).encode()) % 10]
@@ -263,7 +291,7 @@ def test_blocked_urls_decide_where_no_rule_does(spark):
     urls = ["http://WWW.free-bets.example.com:80/en/1/?utm_source=feed#top", "https://free-bets.example.com/en/1",
             "https://free-bets.example.com/en/2", "http://free-bets.example.com/en/1?b=2&gclid=x&a=1",
             "http://pills.example.net/en/1", "http://alphabets.example.com/", None]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
     rules = spark.createDataFrame(url_filter.LANGUAGE_SECTIONS, "rule string, verdict string")
 
     def judged(rules, blocked):
@@ -279,6 +307,19 @@ def test_blocked_urls_decide_where_no_rule_does(spark):
     assert judged(rules.limit(0), one) == [block, block, allow, allow, allow, allow, allow]
 
 
+def test_pages_of_symbols_block_every_spelling_of_their_url(spark):
+    noise, prose = "<p>Ab*** cd### ef &amp;&amp;&amp; gh</p>", "<script>'***'</script><p>Plain words of 3 $ &amp; more ***</p>" + "<p>word</p>" * 9
+    pages = spark.createDataFrame([
+        (1, "http://www.a.example.com/x/?utm_source=f", noise), (2, "https://a.example.com/x#top", prose),
+        (3, "http://a.example.com/y", prose), (4, "http://b.example.com/", None), (5, None, noise), (6, "none", noise),
+    ], "page_id long, url string, html string")
+    junk = url_filter.junk_urls(pages)
+    assert [r.url for r in junk.collect()] == ["a.example.com/x"]
+    rules = spark.createDataFrame(url_filter.LANGUAGE_SECTIONS, "rule string, verdict string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, junk).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
+
+
 def test_weak_secrets_need_a_partner(spark):
     # These credentials are made up for the test.
     key, access = "aB3" * 12, "AKIA" + "Z9" * 8
