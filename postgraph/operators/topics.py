@@ -100,19 +100,21 @@ def dominant_topic(distributions: DataFrame) -> DataFrame:
                                 topic.alias("topic"))
 
 
-def topic_trends(posts: DataFrame, topics: DataFrame) -> DataFrame:
+def topic_trends(posts: DataFrame, topics: DataFrame, *groups: str) -> DataFrame:
     """Posts of each topic per language, k and hour of event time, and their share of the hour.
 
     ``topics`` names a document by tweet_id, language and text_id.  A post counts at its
     own time with the topic of its own document, so reposts count when they were made.
+    ``groups`` are columns of the posts to tell apart as well.
     """
-    own = posts.select("language", "tweet_id", F.xxhash64("text").alias("text_id"), event_hour().alias("hour"))
+    own = posts.select(*groups, "language", "tweet_id", F.xxhash64("text").alias("text_id"), event_hour().alias("hour"))
     # Posts of one document and hour are counted first, so a viral post joins as a few rows.
     hourly = own.groupBy(*own.columns).agg(F.count(F.lit(1)).alias("posts"))
     document = [F.col(f"p.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("language", "tweet_id", "text_id")]
     counted = (hourly.alias("p").join(topics.alias("t"), document)
-               .groupBy("p.language", "k", "hour", "topic").agg(F.sum("posts").alias("posts")))
-    everything = F.sum("posts").over(Window.partitionBy("language", "k", "hour"))
+               .groupBy(*(f"p.{c}" for c in groups), "p.language", "k", "hour", "topic")
+               .agg(F.sum("posts").alias("posts")))
+    everything = F.sum("posts").over(Window.partitionBy(*groups, "language", "k", "hour"))
     return counted.withColumn("share", F.col("posts") / everything)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgraph.operators import graph as G
+from postgraph.operators import growth
 from postgraph.operators import stats as St
 from postgraph.plans import ingest
 from postgraph.session import cut_lineage
@@ -155,3 +156,9 @@ def pagerank_reversed(spark: SparkSession, root: str) -> DataFrame:
 def hashtag_graph_measures(spark: SparkSession, root: str) -> DataFrame:
     posts = cut_lineage(ingest.posts(spark, root).select("hashtags"))
     return G.hashtag_measures(cut_lineage(G.hashtag_vertices(posts)), G.hashtag_edges(posts))
+
+
+def graph_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Users, edges, triangles and components of the mention graph after each hour."""
+    # Repeated deliveries of a post add nothing to the graph, so they need not be removed.
+    return growth.graph_growth(ingest.flat_posts(spark, root))
