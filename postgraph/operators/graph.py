@@ -13,8 +13,8 @@ Scale notes
 * Triangles orient every edge from lower to higher (degree, id) before
   forming wedges, so a vertex's out-list is at most sqrt(2m) long however big
   the hub (Suri and Vassilvitskii, 2011).
-* Two-hop path counts are derived from degrees; paths are listed only where
-  the result is the list itself, or distinct end points must be counted.
+* Two-hop path counts are derived from degrees.  Distinct ends are listed only
+  for vertices in the middle of few paths, and counted in groups behind hubs.
 * Iterative algorithms (components, PageRank) cut their lineage every round
   with a reliable checkpoint in the shared folder.
 """
@@ -31,6 +31,8 @@ from postgraph.session import cut_lineage, store
 HUB_EDGES = 100_000
 #: Rows of a per-vertex table that may be broadcast; larger tables are joined by shuffle.
 BROADCAST_VERTICES = 100_000
+#: Two-hop paths through one vertex up to which their ends are listed to count distinct ones.
+LISTED_PATHS = 10_000
 
 
 # ---------------------------------------------------------------------------
@@ -281,10 +283,48 @@ def two_hop_path_counts(edges: DataFrame) -> DataFrame:
             .where(F.col("paths") > 0))
 
 
-def two_hop_reach(edges: DataFrame) -> DataFrame:
-    """Distinct vertices reachable in exactly two steps (other than the start)."""
-    ends = two_hop_paths(edges).where(F.col("a") != F.col("c")).select("a", "c").distinct()
-    return ends.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
+def two_hop_reach(edges: DataFrame, listed_paths: int = LISTED_PATHS) -> DataFrame:
+    """Distinct vertices reachable in exactly two steps (other than the start).
+
+    Paths through most vertices are listed and their ends counted.  A vertex in the middle
+    of more than ``listed_paths`` paths is a junction.  Ends behind junctions are counted in
+    groups: all ends behind the same junctions are one group with a size, and all starts
+    that lead to the same junctions reach the same groups.
+    """
+    e = cut_lineage(edges.select("src", "dst"))
+    ends = e.select(F.inline(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                                     F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")))))
+    degree = cut_lineage(ends.groupBy("id").agg(F.sum("o").alias("o"), F.sum("i").alias("i")))
+    # A junction has more than 2 * sqrt(listed_paths) edges, so there are few.
+    junctions = cut_lineage(degree.where(F.col("o") * F.col("i") > listed_paths)
+                            .select("id", F.monotonically_increasing_id().alias("junction")))
+    first, second = e.toDF("a", "b"), e.toDF("b", "c")
+    if junctions.isEmpty():
+        listed = first.join(second, "b").where("a != c")
+        return listed.select("a", "c").distinct().groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("reach"))
+
+    middle = F.broadcast(junctions.withColumnRenamed("id", "b"))
+    through = F.array_sort(F.collect_list("junction"))
+    starts = cut_lineage(first.join(middle, "b").groupBy("a").agg(through.alias("to")))
+    behind = cut_lineage(second.join(middle, "b").groupBy("c").agg(through.alias("from")))
+    met = F.coalesce(F.arrays_overlap("to", "from"), F.lit(False))
+
+    groups = cut_lineage(behind.groupBy("from").agg(F.count(F.lit(1)).alias("n"))
+                         .select("from", "n", F.monotonically_increasing_id().alias("group")))
+    routes = cut_lineage(starts.select("to").distinct().select("to", F.monotonically_increasing_id().alias("route")))
+    reached = (routes.select("route", F.explode("to").alias("junction"))
+               .join(groups.select("group", "n", F.explode("from").alias("junction")), "junction")
+               .select("route", "group", "n").distinct().groupBy("route").agg(F.sum("n").alias("n")))
+    # A start may lie behind its own junctions.
+    grouped = (starts.join(routes.join(reached, "route"), "to").join(behind.withColumnRenamed("c", "a"), "a", "left")
+               .select("a", (F.col("n") - F.when(met, 1).otherwise(0)).alias("n")))
+
+    hubs = find_hubs(degree.select("id", F.greatest("o", "i").alias("n")), "id", "n")
+    first = per_edge(first.join(middle, "b", "left_anti"), starts, "a", "b", hubs, "left")
+    second = per_edge(second.join(middle, "b", "left_anti"), behind, "c", "b", hubs, "left")
+    listed = first.join(second, "b").where((F.col("a") != F.col("c")) & ~met).select("a", "c").distinct()
+    return (grouped.unionByName(listed.groupBy("a").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(F.col("a").alias("id")).agg(F.sum("n").cast("bigint").alias("reach")).where("reach > 0"))
 
 
 # ---------------------------------------------------------------------------

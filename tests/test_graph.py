@@ -83,6 +83,18 @@ def test_directed_cycle_chain_star_and_empty(spark):
     assert G.triangle_total(G.triangle_counts(e, v)).first().n_triangles == 0
 
 
+def test_reach_through_a_hub_does_not_list_its_paths(spark):
+    """20,000 users on either side of a hub make 400 million paths, far too many to list here."""
+    side = spark.range(20_000)
+    edges = side.selectExpr("concat('a', id) AS src", "'hub' AS dst").union(
+        side.selectExpr("'hub'", "concat('c', id)")).union(
+        spark.createDataFrame([("hub", "a0"), ("a0", "x"), ("x", "c0"), ("x", "new")], "src string, dst string"))
+    reach = G.two_hop_reach(edges)
+    assert reach.where("id NOT IN ('a0', 'hub')").select("reach").distinct().collect() == [(20_001,)]
+    # Its own place behind the hub does not count, and c0 counts once.
+    assert dict(reach.where("id IN ('a0', 'hub')").collect()) == {"a0": 20_001, "hub": 1}
+
+
 def test_hashtag_pairs_case_and_repeats(spark):
     posts = spark.createDataFrame([(["b", "a", "A"],), (["x", "x", "y"],), (["solo"],), (None,)],
                                   "hashtags array<string>")
@@ -108,6 +120,7 @@ def test_measures_match_brute_force(spark, pairs):
     paths, reach = brute.two_hop(set(loop_free))
     assert dict(G.two_hop_path_counts(e).collect()) == paths
     assert dict(G.two_hop_reach(e).collect()) == reach
+    assert dict(G.two_hop_reach(e, listed_paths=3).collect()) == reach
     pr = dict(G.pagerank(e, v).collect())
     want = brute.pagerank(vertex_ids, set(loop_free))
     assert all(abs(pr[k] - want[k]) < 1e-9 for k in vertex_ids)
