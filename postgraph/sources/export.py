@@ -1,10 +1,10 @@
 """Posts as delimited text files that read back to exactly the same rows.
 
-Every field is written as text, quoted, with quotes escaped, so newlines, tab
-runs, quotes and commas survive.  Lists are written as JSON arrays.  As in
-database COPY files, a backslash in a value is doubled and NULL is the bare
-marker ``\\N``, so NULL, the empty string, the text ``\\N``, ``[]`` and a NULL
-list all stay apart.
+Every field is written as text, quoted, with quotes escaped, so tab runs,
+quotes and commas survive.  Lists are written as JSON arrays.  Line breaks are
+written as ``\\n`` and ``\\r`` and a backslash as ``\\s``, so each row is one line
+and many tasks can read one file.  NULL is the bare marker ``\\N``, so NULL, the
+empty string, the text ``\\N``, ``[]`` and a NULL list all stay apart.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from postgraph import schemas
 
 NULL_MARKER = "\\N"
 
-# Spark's own NULL marker must never match an encoded field; with backslashes
-# doubled, no field is ever a single backslash and a dash.
+# What stands for a character in a field.  The backslash comes first when writing and last when reading.
+ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+# Spark's own NULL marker must never match an encoded field; a dash never
+# follows a backslash there.
 NEVER_A_FIELD = "\\-"
 
 CSV_OPTIONS = {
@@ -29,7 +32,6 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "nullValue": NEVER_A_FIELD,
     "header": "true",
-    "multiLine": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -38,11 +40,15 @@ CSV_OPTIONS = {
 
 def _encode(c: Column, data_type: T.DataType) -> Column:
     text = F.to_json(c) if isinstance(data_type, T.ArrayType) else c.cast("string")
-    return F.when(text.isNull(), F.lit(NULL_MARKER)).otherwise(F.replace(text, F.lit("\\"), F.lit("\\\\")))
+    for plain, escaped in ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return F.coalesce(text, F.lit(NULL_MARKER))
 
 
 def _decode(c: Column, data_type: T.DataType) -> Column:
-    text = F.when(c != NULL_MARKER, F.replace(c, F.lit("\\\\"), F.lit("\\")))
+    text = F.when(c != NULL_MARKER, c)
+    for plain, escaped in reversed(ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
     if isinstance(data_type, T.ArrayType):
         return F.from_json(text, data_type)
     return text.cast(data_type)

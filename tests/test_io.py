@@ -40,6 +40,22 @@ def test_export_round_trip_keeps_awkward_values(spark, scratch):
     assert rows_of_spark(back) == rows_of_spark(posts)
 
 
+def test_one_exported_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up texts with line breaks and backslashes.
+    texts = ["a\nb", "a\r\nb\r", "a\\nb", "\\s\\\\n\\", "\n", "\\r\n\\N"]
+    rows = [(str(i), "u", "ann", None, i, "t", False, texts[i % 6], "en", [], ["x\ny"], None, None) for i in range(6000)]
+    posts = spark.createDataFrame(rows, schemas.POST)
+    export.write_post_rows(posts, f"{scratch}/posts", files=1)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        back = export.read_post_rows(spark, f"{scratch}/posts")
+        assert back.rdd.getNumPartitions() > 4
+        assert rows_of_spark(back) == rows_of_spark(posts)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_export_of_collection_equals_posts(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     back = storage_jobs.export_post_rows(spark, root, out=scratch)
