@@ -10,26 +10,31 @@ from postgraph.session import run_folder
 from postgraph.sources import tables
 from postgraph.streaming import collector as C
 
+#: Stored bytes that one trigger of the collector takes (one file at least).  A trigger's posts go to a few
+#: files, so this bounds what the task behind each of them has to read.
+BYTES_PER_TRIGGER = 256 << 20
 
-def log_stream(spark: SparkSession, root: str) -> DataFrame:
+
+def log_stream(spark: SparkSession, root: str, options: dict | None = None) -> DataFrame:
     """The stored message log as a stream: a folder of files, or a single file."""
     path = tables.table_path(root, "post_messages")
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(path)
-        return C.message_stream(spark, folder, file_glob=name)
-    return C.message_stream(spark, path)
+        return C.message_stream(spark, folder, options=options, file_glob=name)
+    return C.message_stream(spark, path, options=options)
 
 
-def _run(spark: SparkSession, root: str, job: str, start, out: str | None):
+def _run(spark: SparkSession, root: str, job: str, start, out: str | None, options: dict | None = None):
     out = out or run_folder(spark, job)
-    stream = log_stream(spark, root)
+    stream = log_stream(spark, root, options)
     query = start(stream, f"{out}/store", f"{out}/checkpoint")
     query.awaitTermination()
     return f"{out}/store"
 
 
 def ingest_post_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    store = _run(spark, root, "ingest_post_stream", C.ingest_post_stream, out)
+    store = _run(spark, root, "ingest_post_stream", C.ingest_post_stream, out,
+                 {"maxBytesPerTrigger": BYTES_PER_TRIGGER})
     return C.read_batches(spark, f"{store}/posts")
 
 

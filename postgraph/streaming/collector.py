@@ -38,7 +38,8 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     ``options`` carry the servers; needs the Spark Kafka connector).  Any
     file format reads a folder or file of stored messages with the declared
     log schema from the folder ``source`` (only files matching ``file_glob``
-    when given), at most ``max_files_per_trigger`` at a time.  A broker hands over
+    when given), at most ``max_files_per_trigger`` at a time, or about as many bytes as
+    ``maxBytesPerTrigger`` in ``options`` says instead.  A broker hands over
     ``OFFSETS_PER_TRIGGER`` messages at a time unless ``options`` say otherwise.
     """
     options = dict(options or {})
@@ -49,7 +50,8 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                           F.col("offset").alias("kafka_offset"), "topic",
                           F.col("timestamp").alias("received_at"),
                           F.col("value").cast("string").alias("value"))
-    options = {"maxFilesPerTrigger": max_files_per_trigger} | options
+    if "maxBytesPerTrigger" not in options:
+        options = {"maxFilesPerTrigger": max_files_per_trigger} | options
     reader = spark.readStream.schema(schemas.MESSAGE_LOG).format(fmt).options(**options)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

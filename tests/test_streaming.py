@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postgraph.operators import posts as P
+from postgraph.plans import stream_jobs
 from postgraph.sources import archive_sql, replay, tables
 from postgraph.streaming import collector as C
 from tests.messages import log, post
@@ -119,3 +120,12 @@ def test_a_long_backlog_drains_in_several_triggers(spark, scratch):
     C.stream_batch_stats(C.message_stream(spark, f"{scratch}/log"), f"{scratch}/b", f"{scratch}/bc").awaitTermination()
     counts = [r.messages for r in C.read_batches(spark, f"{scratch}/b/metrics").collect()]
     assert sorted(counts) == [1, C.FILES_PER_TRIGGER]
+
+
+def test_collector_takes_a_large_log_in_bounded_triggers(spark, scratch, monkeypatch):
+    log(spark, [post(str(i)) for i in range(4)]).repartitionById(4, F.col("kafka_offset").cast("int")).write.parquet(
+        f"{scratch}/post_messages.parquet")
+    monkeypatch.setattr(stream_jobs, "BYTES_PER_TRIGGER", 1)
+    stored = stream_jobs.ingest_post_stream(spark, scratch, out=f"{scratch}/out")
+    assert sorted(r.status_id for r in stored.collect()) == ["0", "1", "2", "3"]
+    assert len(glob.glob(f"{scratch}/out/store/posts/batch=*")) == 4
