@@ -2,6 +2,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from postgraph import schemas
 from postgraph.operators import graph, posts
@@ -155,3 +156,19 @@ def test_replay_numbers_in_arrival_order(spark, data_dir, scratch):
     assert [r.seq for r in back] == list(range(len(back)))
     keys = [(r.received_at, r.kafka_partition, r.kafka_offset) for r in back]
     assert keys == sorted(keys)
+
+
+def _check_hub_report(report):
+    """20,000 users on either side of a hub, so 400 million two-hop paths."""
+    assert report.count() == 40_001
+    assert report.where("id LIKE 'a%'").select("paths", "reach", "triangles").distinct().collect() == [(20_000, 20_000, 0)]
+    assert report.select("component").distinct().collect() == [("a0",)]
+
+
+def test_report_on_users_around_a_hub(spark, scratch):
+    side = spark.range(20_000)
+    named = side.selectExpr("concat('c', id) AS user_name", "array('hub') AS user_mentions").union(
+        side.selectExpr("'hub'", "collect_list(concat('a', id))"))
+    posts = named.select(*[F.col(f.name) if f.name in named.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in schemas.POST.fields])
+    _check_hub_report(storage_jobs.measure_users(posts.localCheckpoint(), scratch))
