@@ -172,3 +172,15 @@ def test_report_on_users_around_a_hub(spark, scratch):
     posts = named.select(*[F.col(f.name) if f.name in named.columns else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in schemas.POST.fields])
     _check_hub_report(storage_jobs.measure_users(posts.localCheckpoint(), scratch))
+
+
+def test_archive_report_on_users_around_a_hub(spark, scratch):
+    # Made-up archive lines.
+    def line(user, mentions):
+        return f"concat_ws('\\t\\t', {user}, 'Town', '1773446472210', '1', 'False', 'text', 'en', {mentions}, 'None', 'None') AS line"
+
+    side = spark.range(20_000)
+    lines = side.selectExpr("'f' AS source_file", "id AS line_no", line("concat('c', id)", "'hub'")).union(
+        side.selectExpr("'g'", "0L", line("'hub'", "array_join(collect_list(concat('a', id)), ',')")))
+    lines.write.parquet(f"{scratch}/post_archive.parquet")
+    _check_hub_report(storage_jobs.archive_graph_analysis_report(spark, scratch, f"{scratch}/out"))
