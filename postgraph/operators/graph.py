@@ -15,8 +15,8 @@ Scale notes
   the hub (Suri and Vassilvitskii, 2011).
 * Two-hop path counts are derived from degrees.  Distinct ends are listed only
   for vertices in the middle of few paths, and counted in groups behind hubs.
-* Iterative algorithms (components, PageRank) cut their lineage every round
-  with a reliable checkpoint in the shared folder.
+* Iterative algorithms (components, PageRank) store their tables between rounds
+  as Parquet in the shared folder, which is smaller than a checkpoint and computed once.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postgraph import schemas
-from postgraph.session import cut_lineage, store
+from postgraph.session import store
 
 #: Edges of one vertex that a task may get in a join; a hub's edges are cut into parts of about this size.
 HUB_EDGES = 100_000
@@ -33,6 +33,8 @@ HUB_EDGES = 100_000
 BROADCAST_VERTICES = 100_000
 #: Two-hop paths through one vertex up to which their ends are listed to count distinct ones.
 LISTED_PATHS = 10_000
+#: Groups of ends that one task matches with the routes leading to them.
+GROUPS_AT_ONCE = 1_000
 
 
 # ---------------------------------------------------------------------------
@@ -45,7 +47,7 @@ def find_hubs(counts: DataFrame, key: str, count: str, most: int = HUB_EDGES) ->
     ``counts`` holds the number of edges of each vertex.  There are at most
     (edges / most) hubs, so their table is broadcast.
     """
-    hubs = cut_lineage(counts.where(F.col(count) > most)
+    hubs = store(counts.where(F.col(count) > most)
                        .select(F.col(key).alias("hub"), F.ceil(F.col(count) / most).cast("int").alias("parts")))
     return None if hubs.isEmpty() else hubs
 
@@ -191,8 +193,8 @@ def neighbour_counts(edges: DataFrame) -> DataFrame:
 
 def _oriented_edges(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Undirected edges pointed from lower to higher (degree, id)."""
-    und = cut_lineage(undirected_edges(edges))
-    deg = cut_lineage(neighbour_counts(und.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    und = store(undirected_edges(edges))
+    deg = store(neighbour_counts(und.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     hubs = find_hubs(deg, "id", "neighbours", hub_edges)
     da = deg.select(F.col("id").alias("a"), F.col("neighbours").alias("da"))
     db = deg.select(F.col("id").alias("b"), F.col("neighbours").alias("db"))
@@ -206,7 +208,7 @@ def _oriented_edges(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
 
 def triangle_list(edges: DataFrame) -> DataFrame:
     """Each triangle once, as (u, v, w) in increasing (degree, id) order."""
-    o = cut_lineage(_oriented_edges(edges))
+    o = store(_oriented_edges(edges))
     first = o.select("u", F.col("v"), F.col("dv"))
     second = o.select("u", F.col("v").alias("w"), F.col("dv").alias("dw"))
     wedges = (first.join(second, "u")
@@ -283,6 +285,23 @@ def two_hop_path_counts(edges: DataFrame) -> DataFrame:
             .where(F.col("paths") > 0))
 
 
+def ends_behind(routes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(route, n): the ends in all groups that share a junction with the route.
+
+    ``routes`` has route and to, ``groups`` has group, from and their size n; to and from are
+    lists of junctions.  A route and a group often share several.  The pair counts at the
+    smallest of them, so pairs are summed where they meet instead of being made distinct.
+    """
+    # Groups are dealt out in small parts, since each may meet most routes.
+    met = groups.repartition(groups.count() // GROUPS_AT_ONCE + 1, "group").select(
+        "n", "from", F.explode("from").alias("junction"))
+    leading = routes.select("route", "to", F.explode("to").alias("junction"))
+    if routes.count() <= BROADCAST_VERTICES:
+        leading = F.broadcast(leading)
+    return (met.join(leading, "junction").where(F.array_min(F.array_intersect("to", "from")) == F.col("junction"))
+            .groupBy("route").agg(F.sum("n").alias("n")))
+
+
 def two_hop_reach(edges: DataFrame, listed_paths: int = LISTED_PATHS) -> DataFrame:
     """Distinct vertices reachable in exactly two steps (other than the start).
 
@@ -291,12 +310,12 @@ def two_hop_reach(edges: DataFrame, listed_paths: int = LISTED_PATHS) -> DataFra
     groups: all ends behind the same junctions are one group with a size, and all starts
     that lead to the same junctions reach the same groups.
     """
-    e = cut_lineage(edges.select("src", "dst"))
+    e = store(edges.select("src", "dst"))
     ends = e.select(F.inline(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
                                      F.struct(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")))))
-    degree = cut_lineage(ends.groupBy("id").agg(F.sum("o").alias("o"), F.sum("i").alias("i")))
+    degree = store(ends.groupBy("id").agg(F.sum("o").alias("o"), F.sum("i").alias("i")))
     # A junction has more than 2 * sqrt(listed_paths) edges, so there are few.
-    junctions = cut_lineage(degree.where(F.col("o") * F.col("i") > listed_paths)
+    junctions = store(degree.where(F.col("o") * F.col("i") > listed_paths)
                             .select("id", F.monotonically_increasing_id().alias("junction")))
     first, second = e.toDF("a", "b"), e.toDF("b", "c")
     if junctions.isEmpty():
@@ -305,16 +324,14 @@ def two_hop_reach(edges: DataFrame, listed_paths: int = LISTED_PATHS) -> DataFra
 
     middle = F.broadcast(junctions.withColumnRenamed("id", "b"))
     through = F.array_sort(F.collect_list("junction"))
-    starts = cut_lineage(first.join(middle, "b").groupBy("a").agg(through.alias("to")))
-    behind = cut_lineage(second.join(middle, "b").groupBy("c").agg(through.alias("from")))
+    starts = store(first.join(middle, "b").groupBy("a").agg(through.alias("to")))
+    behind = store(second.join(middle, "b").groupBy("c").agg(through.alias("from")))
     met = F.coalesce(F.arrays_overlap("to", "from"), F.lit(False))
 
-    groups = cut_lineage(behind.groupBy("from").agg(F.count(F.lit(1)).alias("n"))
+    groups = store(behind.groupBy("from").agg(F.count(F.lit(1)).alias("n"))
                          .select("from", "n", F.monotonically_increasing_id().alias("group")))
-    routes = cut_lineage(starts.select("to").distinct().select("to", F.monotonically_increasing_id().alias("route")))
-    reached = (routes.select("route", F.explode("to").alias("junction"))
-               .join(groups.select("group", "n", F.explode("from").alias("junction")), "junction")
-               .select("route", "group", "n").distinct().groupBy("route").agg(F.sum("n").alias("n")))
+    routes = store(starts.select("to").distinct().select("to", F.monotonically_increasing_id().alias("route")))
+    reached = ends_behind(routes, groups)
     # A start may lie behind its own junctions.
     grouped = (starts.join(routes.join(reached, "route"), "to").join(behind.withColumnRenamed("c", "a"), "a", "left")
                .select("a", (F.col("n") - F.when(met, 1).otherwise(0)).alias("n")))
@@ -353,10 +370,10 @@ def _gather(pairs: DataFrame, stars: DataFrame, small: bool, hub_edges: int) ->
     """One round: large-star, then small-star.  Each adds no edge and shortens paths."""
     low = F.least("u", "low")
     # Duplicates are harmless here: the distinct below removes them.
-    larger = cut_lineage(_with_star(_symmetric(pairs).where(F.col("v") > F.col("u")), stars, small, hub_edges)
+    larger = store(_with_star(_symmetric(pairs).where(F.col("v") > F.col("u")), stars, small, hub_edges)
                          .select(F.col("v").alias("a"), low.alias("b")))
     lower = _symmetric(larger).where(F.col("v") < F.col("u"))
-    own = cut_lineage(_stars(lower))
+    own = store(_stars(lower))
     moved = _with_star(lower, own, small, hub_edges).where(F.col("v") != F.col("low"))
     return (moved.select(F.col("v").alias("a"), F.col("low").alias("b"))
             .unionByName(own.select(F.col("u").alias("a"), F.col("low").alias("b"))).distinct())
@@ -375,7 +392,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         small = pairs.count() <= BROADCAST_VERTICES // 2
         if small:
             pairs = pairs.coalesce(1)
-        stars = cut_lineage(_stars(_symmetric(pairs)))
+        stars = store(_stars(_symmetric(pairs)))
         # In a finished star, a vertex with a smaller neighbour has no other.
         if stars.where("smaller > 0 AND n > 1").isEmpty():
             break
@@ -420,20 +437,20 @@ def pagerank(edges: DataFrame, vertices: DataFrame, reset: float = 0.15, max_ite
     if reverse:
         e = reverse_edges(e)
     e = e.where(F.col("src") != F.col("dst")).distinct()
-    e = cut_lineage(e)
-    outdeg = cut_lineage(e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
+    e = store(e)
+    outdeg = store(e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
     hubs = find_hubs(outdeg, "src", "deg", hub_edges)
-    share = cut_lineage(per_edge(e, outdeg, "src", "dst", hubs).select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    share = store(per_edge(e, outdeg, "src", "dst", hubs).select("src", "dst", (1.0 / F.col("deg")).alias("w")))
     damp = F.lit(1.0 - reset)
     sums = share.groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("s"))
     for i in range(1, max_iter):
         if i % checkpoint_every == 0:
-            sums = cut_lineage(sums)
+            sums = store(sums)
         prev = sums.select(F.col("id").alias("src"), "s")
         rank = F.lit(reset) + damp * F.coalesce(F.col("s"), F.lit(0.0))
         sums = (per_edge(share, prev, "src", "dst", hubs, "left")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(rank * F.col("w")).alias("s")))
-    ranks = cut_lineage(vertices.select("id").join(sums, "id", "left").select(
+    ranks = store(vertices.select("id").join(sums, "id", "left").select(
         "id", (F.lit(reset) + damp * F.coalesce(F.col("s"), F.lit(0.0))).alias("r")))
     n, total = ranks.agg(F.count(F.lit(1)), F.sum("r")).first()
     scale = float(n) / total if total else 1.0
@@ -446,7 +463,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, reset: float = 0.15, max_ite
 
 def hashtag_measures(tags: DataFrame, pairs: DataFrame) -> DataFrame:
     """Degree, component and PageRank of every hashtag; pairs count in both directions."""
-    pairs = cut_lineage(pairs.select("src", "dst"))
+    pairs = store(pairs.select("src", "dst"))
     both = pairs.unionByName(reverse_edges(pairs))
     shared = both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     return (connected_components(pairs, tags).join(pagerank(both, tags), "id").join(shared, "id", "left")

@@ -11,7 +11,7 @@ from postgraph.operators import graph as G
 from postgraph.operators import topics as Tp
 from postgraph.operators import walks as W
 from postgraph.plans import graph_jobs, ingest
-from postgraph.session import cut_lineage, run_folder
+from postgraph.session import run_folder, store
 
 WALK_SEED = 11
 
@@ -20,16 +20,16 @@ class GraphParts:
     """Flat posts, vertices, mention edges and weighted edges from one parse of the log."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.flat = cut_lineage(ingest.flat_posts(spark, root))
-        self.vertices = cut_lineage(G.user_vertices(self.flat))
+        self.flat = store(ingest.flat_posts(spark, root))
+        self.vertices = store(G.user_vertices(self.flat))
         self.mentions = G.mention_edges(self.flat)
-        self.edges = cut_lineage(G.weighted_edges(self.mentions))
+        self.edges = store(G.weighted_edges(self.mentions))
         self._transitions = None
 
     @property
     def transitions(self) -> DataFrame:
         if self._transitions is None:
-            self._transitions = cut_lineage(W.walk_transitions(self.edges))
+            self._transitions = store(W.walk_transitions(self.edges))
         return self._transitions
 
 
@@ -55,12 +55,12 @@ def walk_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vertex_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    usable = cut_lineage(W.nontrivial_walks(walks(spark, root)))
+    usable = store(W.nontrivial_walks(walks(spark, root)))
     return Em.vertex_embeddings(usable)
 
 
 def project_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    return Em.project_embeddings(cut_lineage(vertex_embeddings(spark, root)))
+    return Em.project_embeddings(store(vertex_embeddings(spark, root)))
 
 
 def language_vertices(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
@@ -71,7 +71,7 @@ def language_walk_embeddings(spark: SparkSession, parts: GraphParts, language: s
                              seed: int = WALK_SEED) -> DataFrame:
     """Walks from the authors of one language across the whole graph, embedded."""
     starts = En.language_vertices(parts.flat, language).join(parts.vertices, "id", "left_semi")
-    usable = cut_lineage(W.nontrivial_walks(W.random_walks(starts, parts.transitions, 5, 20, seed)))
+    usable = store(W.nontrivial_walks(W.random_walks(starts, parts.transitions, 5, 20, seed)))
     return Em.vertex_embeddings(usable)
 
 
@@ -80,13 +80,13 @@ def language_embeddings(spark: SparkSession, root: str, language: str = "en") ->
 
 
 def user_language(spark: SparkSession, root: str) -> DataFrame:
-    flat = cut_lineage(ingest.flat_posts(spark, root))
+    flat = store(ingest.flat_posts(spark, root))
     return En.user_language(G.user_vertices(flat), G.mention_edges(flat))
 
 
 def graph_metrics(parts: GraphParts):
     """Language, clustering coefficient, PageRank and triangles of every user."""
-    triangles = cut_lineage(G.triangle_counts(parts.edges, parts.vertices))
+    triangles = store(G.triangle_counts(parts.edges, parts.vertices))
     languages = En.user_language(parts.vertices, parts.mentions)
     coefficients = G.clustering_coefficients(parts.edges, triangles)
     ranks = G.pagerank(parts.edges, parts.vertices)
@@ -122,7 +122,7 @@ def topic_embedding_map(spark: SparkSession, root: str, out: str | None = None)
     graph = GraphParts(spark, root)
     everyone = graph.flat.distinct()
     for language in topic_jobs.LANGUAGES:
-        vectors = cut_lineage(language_walk_embeddings(spark, graph, language))
+        vectors = store(language_walk_embeddings(spark, graph, language))
         points = Em.project_embeddings(vectors)
         by_k = [Tp.user_topic(everyone, topics, language, k)
                 .select(F.col("user_name").alias("id"), F.col("topic_first").alias("topic"))

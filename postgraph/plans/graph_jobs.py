@@ -9,7 +9,7 @@ from postgraph.operators import graph as G
 from postgraph.operators import growth
 from postgraph.operators import stats as St
 from postgraph.plans import ingest
-from postgraph.session import cut_lineage
+from postgraph.session import store
 
 
 def vertices(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def top_mentioned_users(spark: SparkSession, root: str, k: int = 20) -> DataFram
 
 
 def degree_histograms(spark: SparkSession, root: str) -> DataFrame:
-    e = cut_lineage(edges(spark, root))
+    e = store(edges(spark, root))
     parts = []
     for direction, table, col in (("in", G.in_degrees(e), "in_degree"),
                                   ("out", G.out_degrees(e), "out_degree")):
@@ -139,7 +139,7 @@ def coefficient_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def graph(spark: SparkSession, root: str):
     """(vertices, weighted edges) from one parse of the message log."""
-    flat = cut_lineage(ingest.flat_posts(spark, root))
+    flat = store(ingest.flat_posts(spark, root))
     return G.user_vertices(flat), G.weighted_edges(G.mention_edges(flat))
 
 
@@ -154,8 +154,8 @@ def pagerank_reversed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hashtag_graph_measures(spark: SparkSession, root: str) -> DataFrame:
-    posts = cut_lineage(ingest.posts(spark, root).select("hashtags"))
-    return G.hashtag_measures(cut_lineage(G.hashtag_vertices(posts)), G.hashtag_edges(posts))
+    posts = store(ingest.posts(spark, root).select("hashtags"))
+    return G.hashtag_measures(store(G.hashtag_vertices(posts)), G.hashtag_edges(posts))
 
 
 def graph_growth(spark: SparkSession, root: str) -> DataFrame:

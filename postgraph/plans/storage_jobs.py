@@ -9,7 +9,7 @@ from postgraph.operators import graph as G
 from postgraph.operators import posts as P
 from postgraph.operators import stats as St
 from postgraph.plans import graph_jobs, ingest
-from postgraph.session import cut_lineage, run_folder
+from postgraph.session import run_folder, store
 from postgraph.sources import archive, export, replay, tables
 
 
@@ -41,7 +41,7 @@ def replay_posts_to_stream(spark: SparkSession, root: str, out: str | None = Non
 def build_user_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store vertices, mention edges and weighted edges; return the stored weighted edges."""
     out = out or run_folder(spark, "build_user_graph")
-    flat = cut_lineage(ingest.flat_posts(spark, root))
+    flat = store(ingest.flat_posts(spark, root))
     G.user_vertices(flat).write.mode("overwrite").parquet(f"{out}/vertices")
     G.mention_edges(flat).write.mode("overwrite").parquet(f"{out}/mention_edges")
     mentions = spark.read.parquet(f"{out}/mention_edges")
@@ -68,7 +68,7 @@ def archive_graph_analysis_report(spark: SparkSession, root: str, out: str | Non
 def merge_user_graphs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One weighted graph of archived and live posts; a post that both hold counts once."""
     out = out or run_folder(spark, "merge_user_graphs")
-    live = cut_lineage(ingest.flat_posts(spark, root))
+    live = store(ingest.flat_posts(spark, root))
     archived = archive.ingest_archive(tables.read_post_archive(spark, root), f"{out}/archive")
     G.user_vertices(live).union(G.user_vertices(archived)).distinct().write.mode("overwrite").parquet(f"{out}/vertices")
     G.merged_edges(G.mention_edges(live), G.mention_edges(archived)).write.mode("overwrite").parquet(f"{out}/edges")
@@ -85,7 +85,7 @@ def purge_deleted_posts(spark: SparkSession, root: str, out: str | None = None)
 
 def graph_analysis_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Measure every user of the live mention graph."""
-    return measure_users(cut_lineage(ingest.flat_posts(spark, root)), out or run_folder(spark, "graph_analysis_report"))
+    return measure_users(store(ingest.flat_posts(spark, root)), out or run_folder(spark, "graph_analysis_report"))
 
 
 def measure_users(flat: DataFrame, out: str) -> DataFrame:
@@ -94,10 +94,10 @@ def measure_users(flat: DataFrame, out: str) -> DataFrame:
     Stores the per-user table and a one-row summary (collection sizes with the
     triangle and component totals); returns the stored per-user table.
     """
-    vertices = cut_lineage(G.user_vertices(flat))
-    edges = cut_lineage(G.weighted_edges(G.mention_edges(flat)))
-    triangles = cut_lineage(G.triangle_counts(edges, vertices))
-    components = cut_lineage(G.connected_components(edges, vertices))
+    vertices = store(G.user_vertices(flat))
+    edges = store(G.weighted_edges(G.mention_edges(flat)))
+    triangles = store(G.triangle_counts(edges, vertices))
+    components = store(G.connected_components(edges, vertices))
     ranks = G.pagerank(edges, vertices)
     # Each measure contributes rows (id, its columns); one aggregation by id
     # lines them up, so the table costs one shuffle instead of a join per measure.

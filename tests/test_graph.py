@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -124,3 +127,14 @@ def test_measures_match_brute_force(spark, pairs):
     pr = dict(G.pagerank(e, v).collect())
     want = brute.pagerank(vertex_ids, set(loop_free))
     assert all(abs(pr[k] - want[k]) < 1e-9 for k in vertex_ids)
+
+
+def test_routes_and_groups_are_summed_where_they_meet(spark):
+    draw = random.Random(5)
+    routes = [(i, sorted(draw.sample(range(9), draw.randint(1, 5)))) for i in range(30)]
+    groups = [(i, sorted(draw.sample(range(9), draw.randint(1, 5))), draw.randint(1, 7)) for i in range(40)]
+    found = G.ends_behind(spark.createDataFrame(routes, "route long, to array<long>"),
+                          spark.createDataFrame(groups, "group long, from array<long>, n long"))
+    assert dict(found.collect()) == {r: sum(n for _, behind, n in groups if set(to) & set(behind)) for r, to in routes}
+    # Pairs may be many times more than edges, so no step may shuffle them.
+    assert not re.search(r"keys=\[[^\]]*group#", found._jdf.queryExecution().executedPlan().toString())
