@@ -15,6 +15,9 @@ Scale notes
   the hub (Suri and Vassilvitskii, 2011).
 * Two-hop path counts are derived from degrees.  Distinct ends are listed only
   for vertices in the middle of few paths, and counted in groups behind hubs.
+* Jobs that take many measures first number the vertices in the order of their names
+  (``number_graph``).  Numbers are smaller to shuffle and faster to compare than names,
+  and the smallest number of a group still belongs to its smallest name.
 * Iterative algorithms (components, PageRank) store their tables between rounds
   as Parquet in the shared folder, which is smaller than a checkpoint and computed once.
 """
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postgraph import schemas
+from postgraph.operators.ordering import number_rows
 from postgraph.session import store
 
 #: Edges of one vertex that a task may get in a join; a hub's edges are cut into parts of about this size.
@@ -69,6 +73,27 @@ def per_edge(edges: DataFrame, rows: DataFrame, key: str, other: str, hubs: Data
     return dealt.join(copied, [key, "part"], how).drop("part")
 
 
+def number_graph(vertices: DataFrame, edges: DataFrame,
+                 hub_edges: int = HUB_EDGES) -> tuple[DataFrame, DataFrame]:
+    """(names, edges): a number for each vertex, ascending with its name, and the edges between numbers.
+
+    ``names`` has id, the number, and name.  Other columns of the edges stay.
+    """
+    names = store(number_rows(vertices.select(F.col("id").alias("name")), [F.col("name")], name="id"))
+    hubs = find_hubs(degrees(edges), "id", "degree", hub_edges)
+    for end, other in (("src", "dst"), ("dst", "src")):
+        numbers = names.select(F.col("name").alias(end), F.col("id").alias("number"))
+        edges = per_edge(edges, numbers, end, other, hubs).drop(end).withColumnRenamed("number", end)
+    return names, store(edges)
+
+
+def name_vertices(rows: DataFrame, names: DataFrame, column: str, other: str, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """Replace the numbers in ``column`` by names; a number in many rows is dealt out by ``other``."""
+    hubs = find_hubs(rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")), column, "n", hub_edges)
+    named = per_edge(rows, names.select(F.col("id").alias(column), "name"), column, other, hubs)
+    return named.select(*(F.col("name").alias(c) if c == column else F.col(c) for c in rows.columns))
+
+
 # ---------------------------------------------------------------------------
 # Construction
 

@@ -94,15 +94,15 @@ def measure_users(flat: DataFrame, out: str) -> DataFrame:
     Stores the per-user table and a one-row summary (collection sizes with the
     triangle and component totals); returns the stored per-user table.
     """
-    vertices = store(G.user_vertices(flat))
-    edges = store(G.weighted_edges(G.mention_edges(flat)))
+    names, edges = G.number_graph(store(G.user_vertices(flat)), store(G.weighted_edges(G.mention_edges(flat))))
+    vertices = names.select("id")
     triangles = store(G.triangle_counts(edges, vertices))
     components = store(G.connected_components(edges, vertices))
     ranks = G.pagerank(edges, vertices)
     # Each measure contributes rows (id, its columns); one aggregation by id
     # lines them up, so the table costs one shuffle instead of a join per measure.
     parts = [
-        vertices.select("id"),
+        vertices,
         G.in_degrees(edges).select("id", "in_degree"),
         G.out_degrees(edges).select("id", "out_degree"),
         triangles.select("id", "triangles"),
@@ -119,7 +119,7 @@ def measure_users(flat: DataFrame, out: str) -> DataFrame:
     metrics = (stacked.groupBy("id").agg(*[F.max(c).alias(c) for c in (
         "in_degree", "out_degree", "triangles", "component", "paths", "reach", "coefficient",
         "pagerank")])
-        .join(vertices.select("id"), "id", "left_semi")
+        .join(vertices, "id", "left_semi")
         .select("id",
                 F.coalesce("in_degree", zero).alias("in_degree"),
                 F.coalesce("out_degree", zero).alias("out_degree"),
@@ -127,7 +127,9 @@ def measure_users(flat: DataFrame, out: str) -> DataFrame:
                 F.coalesce("paths", zero).alias("paths"),
                 F.coalesce("reach", zero).alias("reach"),
                 "coefficient", "pagerank"))
-    metrics.write.mode("overwrite").parquet(f"{out}/user_metrics")
+    metrics = store(G.name_vertices(store(metrics), names, "component", "id"))
+    (metrics.join(names, "id").select(F.col("name").alias("id"), *metrics.columns[1:])
+     .write.mode("overwrite").parquet(f"{out}/user_metrics"))
     summary = St.dataset_summary(flat.distinct(), vertices, edges)
     totals = G.triangle_total(triangles).unionByName(
         G.component_count(components).withColumnRenamed("n_components", "n_triangles"))

@@ -138,3 +138,16 @@ def test_routes_and_groups_are_summed_where_they_meet(spark):
     assert dict(found.collect()) == {r: sum(n for _, behind, n in groups if set(to) & set(behind)) for r, to in routes}
     # Pairs may be many times more than edges, so no step may shuffle them.
     assert not re.search(r"keys=\[[^\]]*group#", found._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("hub_edges", [2, 1000])
+def test_numbers_follow_the_order_of_names(spark, hub_edges):
+    names = ["b", "B", "a_1", "é", "a1", "alone"]
+    edges = [("b", "B", 2), ("b", "a_1", 1), ("b", "é", 3), ("a1", "b", 1)]
+    table, numbered = G.number_graph(spark.createDataFrame([(n,) for n in names], "id string"),
+                                     spark.createDataFrame(edges, "src string, dst string, weight long"), hub_edges)
+    name = {r.id: r.name for r in table.collect()}
+    assert [name[i] for i in range(6)] == sorted(names, key=str.encode)
+    assert sorted((name[r.src], name[r.dst], r.weight) for r in numbered.collect()) == sorted(edges)
+    back = G.name_vertices(numbered, table, "src", "dst", hub_edges)
+    assert sorted((r.src, name[r.dst]) for r in back.collect()) == sorted(e[:2] for e in edges)
