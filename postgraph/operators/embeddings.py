@@ -4,23 +4,31 @@ Skip-gram with negative sampling implicitly factorises the matrix of pointwise
 mutual information between words and their contexts (Levy and Goldberg, 2014).
 Here that matrix is counted from the walks and factorised directly, by randomised
 subspace iteration: a random block of columns is multiplied by the matrix and made
-orthogonal a few times.  Every multiplication is a join and an aggregation, so
-vectors stay distributed; only (size x size) matrices reach the driver.
+orthogonal a few times.  Vectors stay distributed; only (size x size) matrices reach
+the driver.
+
+The matrix is cut into parts of some ten thousand rows.  A multiplication sends each
+vector once to every part that needs it, and sums up rows where they lie.  This
+shuffles much less than a vector for every entry.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postgraph.operators.graph import find_hubs, per_edge
+from postgraph.operators.graph import HUB_EDGES, find_hubs, per_edge
 from postgraph.operators.walks import vertex_occurrences
 from postgraph.session import store
 
+#: Rows of the matrix in one part, which one task multiplies at once.
+PART_ROWS = 50_000
+
 
 def context_counts(walks: DataFrame, window: int = 5) -> DataFrame:
     """(src, dst, weight): how often vertices stand within ``window`` steps, near ones weighing more."""
@@ -59,8 +67,25 @@ def _principal(block: DataFrame, power: float) -> np.ndarray:
     return axes * np.where(real, np.where(real, squares, 1.0) ** (-power / 2), 0.0)
 
 
+def _multiply_part(entries: pa.Table, vectors: pa.Table) -> pa.Table:
+    """(row, y): the entries (row, col, m) of one part times the vectors q of its columns."""
+    if not entries.num_rows or not vectors.num_rows:
+        return pa.table({"row": pa.array([], pa.int64()), "y": pa.array([], pa.list_(pa.float64()))})
+    rows, row = np.unique(entries["row"].to_numpy(), return_inverse=True)
+    known, first = np.unique(vectors["col"].to_numpy(), return_index=True)
+    col = entries["col"].to_numpy()
+    at = np.minimum(np.searchsorted(known, col), len(known) - 1)
+    # A column without a vector adds nothing.
+    m = np.where(known[at] == col, entries["m"].to_numpy(), 0.0)
+    q = vectors["q"].combine_chunks().flatten().to_numpy().reshape(vectors.num_rows, -1)
+    y = np.stack([np.bincount(row, m * q[first[at], i], len(rows)) for i in range(q.shape[1])], axis=1)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * q.shape[1]
+    return pa.table({"row": rows, "y": pa.ListArray.from_arrays(ends, y.ravel())})
+
+
 def vertex_embeddings(walks: DataFrame, size: int = 20, window: int = 5, min_count: int = 5,
-                      seed: int = 42, rounds: int = 4) -> DataFrame:
+                      seed: int = 42, rounds: int = 4, part_rows: int = PART_ROWS,
+                      hub_edges: int = HUB_EDGES) -> DataFrame:
     """A vector for each vertex, so that vertices with the same company on walks lie close.
 
     Vertices seen fewer than ``min_count`` times get no vector and are no context.
@@ -69,30 +94,44 @@ def vertex_embeddings(walks: DataFrame, size: int = 20, window: int = 5, min_cou
     kept = store(vertex_occurrences(walks).where(F.col("occurrences") >= min_count).select("id"))
     counts = store(context_counts(walks, window))
     totals = store(counts.groupBy("src").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("contexts"))
-                   .join(kept.withColumnRenamed("id", "src"), "src", "left_semi"))
-    hubs = find_hubs(totals, "src", "contexts")
-    everything = totals.agg(F.sum("total")).first()[0] or 0.0
-    known = per_edge(counts, totals.select("src", "total"), "src", "dst", hubs)
-    known = per_edge(known, totals.select(F.col("src").alias("dst"), F.col("total").alias("dst_total")),
-                     "dst", "src", hubs)
-    information = F.log(F.col("weight") * F.lit(everything) / F.col("total") / F.col("dst_total"))
-    matrix = store(known.select("src", "dst", information.alias("m")).where("m > 0"))
-
-    def multiplied(entries: DataFrame, columns: list[Column]) -> DataFrame:
-        sums = [F.sum(F.col("m") * c).alias(f"y{i}") for i, c in enumerate(columns)]
-        return entries.groupBy("src").agg(*sums).select("src", F.array(*[f"y{i}" for i in range(size)]).alias("y"))
+                   .join(kept.withColumnRenamed("id", "src"), "src", "left_semi")
+                   .withColumn("row", F.monotonically_increasing_id()))
+    hubs = find_hubs(totals, "src", "contexts", hub_edges)
+    n, everything = totals.agg(F.count(F.lit(1)), F.sum("total")).first()
+
+    def part_of(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(n // part_rows + 1)).cast("int")
+
+    # A hub's row is spread over the parts of its columns.
+    own_part = F.when(F.col("contexts") <= hub_edges, part_of("src")).alias("own_part")
+    known = per_edge(counts, totals.select("src", "total", "row", own_part), "src", "dst", hubs)
+    known = per_edge(known, totals.select(F.col("src").alias("dst"), F.col("total").alias("dst_total"),
+                                          F.col("row").alias("col")), "dst", "src", hubs)
+    information = F.log(F.col("weight") * F.lit(everything or 0.0) / F.col("total") / F.col("dst_total"))
+    matrix = store(known.select(F.coalesce("own_part", part_of("dst")).alias("part"), "row", "col", "dst",
+                                information.alias("m")).where("m > 0"))
+
+    def summed(rows: DataFrame, columns: list[Column]) -> DataFrame:
+        sums = [F.sum(c).alias(f"y{i}") for i, c in enumerate(columns)]
+        return rows.groupBy("row").agg(*sums).select("row", F.array(*[f"y{i}" for i in range(size)]).alias("y"))
 
     # Numbers between -1 and 1 that depend on the vertex alone.
     random = [F.pmod(F.xxhash64("dst", F.lit(seed), F.lit(i)), F.lit(1 << 30)) / float(1 << 29) - 1.0
               for i in range(size)]
-    block = store(multiplied(matrix, random))
+    # Entries are smaller to shuffle than their sums.
+    block = store(summed(matrix.repartition("row"), [F.col("m") * r for r in random]))
     if block.isEmpty():
         return kept.select("id", F.array_repeat(F.lit(0.0), size).alias("vector"))
+    entries = matrix.select("part", "row", "col", "m").groupBy("part")
+    needed = store(matrix.groupBy("col").agg(F.collect_set("part").alias("parts")))
     for _ in range(rounds):
-        basis = block.select(F.col("src").alias("dst"), _times("y", _principal(block, 1.0)).alias("q"))
-        block = store(multiplied(per_edge(matrix, basis, "dst", "src", hubs), [F.col("q")[i] for i in range(size)]))
+        basis = block.select(F.col("row").alias("col"), _times("y", _principal(block, 1.0)).cast("array<float>").alias("q"))
+        sent = basis.join(needed, "col").select(F.explode("parts").alias("part"), "col", "q").groupBy("part")
+        products = entries.cogroup(sent).applyInArrow(_multiply_part, "row long, y array<double>")
+        block = store(summed(products, [F.col("y")[i] for i in range(size)]))
     # Columns are as long as their singular values; vectors take the square root of these.
-    vectors = block.select(F.col("src").alias("id"), _times("y", _principal(block, 0.5)).alias("vector"))
+    vectors = block.select("row", _times("y", _principal(block, 0.5)).alias("vector")).join(
+        totals.select("row", F.col("src").alias("id")), "row")
     return kept.join(vectors, "id", "left").select(
         "id", F.coalesce("vector", F.array_repeat(F.lit(0.0), size)).alias("vector"))
 

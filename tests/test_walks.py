@@ -104,6 +104,16 @@ def test_vectors_reproduce_the_information_of_pairs(spark):
     assert np.allclose(v @ v.T, axes * np.abs(values) @ axes.T, atol=1e-6)
 
 
+def test_vectors_do_not_depend_on_how_the_matrix_is_cut(spark):
+    rng = np.random.default_rng(5)
+    paths = [[f"v{i}" for i in rng.zipf(1.5, 12) % 30] for _ in range(150)]
+    walks = spark.createDataFrame([(p,) for p in paths], "path array<string>")
+    whole = {r.id: r.vector for r in Em.vertex_embeddings(walks, size=4).collect()}
+    cut = {r.id: r.vector for r in Em.vertex_embeddings(walks, size=4, part_rows=3, hub_edges=10).collect()}
+    assert set(cut) == set(whole) and np.abs(np.array(list(whole.values()))).max() > 0.1
+    assert all(np.allclose(cut[v], whole[v], atol=1e-4) for v in whole)
+
+
 def test_embeddings_without_walks_or_company(spark):
     none = spark.createDataFrame([], "path array<string>")
     assert Em.vertex_embeddings(none).collect() == []
