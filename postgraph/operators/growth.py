@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postgraph.operators.graph import connected_components, triangle_list
+from postgraph.operators.graph import connected_components, number_graph, triangle_list
 from postgraph.operators.stats import event_hour
 from postgraph.session import store
 
@@ -33,8 +33,11 @@ def component_growth(vertices: DataFrame, pairs: DataFrame, hours: list[int],
                      hours_at_once: int = HOURS_AT_ONCE) -> DataFrame:
     """(hour, components, largest) after each of the ascending ``hours``.
 
-    ``vertices`` has id and ``pairs`` has a and b, both with the hour they appeared in.
+    ``vertices`` has id, a number from 0 on, and ``pairs`` has a and b, both with the hour
+    they appeared in.
     """
+    # In the copy of the graph for the n-th hour, a vertex has the number n * width + id.
+    width = F.lit((vertices.agg(F.max("id")).first()[0] or 0) + 1)
     # ``merged`` maps each earlier vertex to the one that stands for its component.
     merged = vertices.limit(0).select("id", F.col("id").alias("root"))
     result = None
@@ -47,20 +50,21 @@ def component_growth(vertices: DataFrame, pairs: DataFrame, hours: list[int],
         new = vertices.where(inside).select("id", F.col("id").alias("root"), "hour")
         known = store(merged.withColumn("hour", F.lit(block[0])).unionByName(new))
         sizes = known.groupBy("root").agg(F.count(F.lit(1)).alias("size"), F.min("hour").alias("hour"))
-        copies = store(sizes.select("root", "size", later).select(F.struct("n", "root").alias("id"), "size"))
+        copies = store(sizes.select("root", "size", later).select((F.col("n") * width + F.col("root")).alias("id"), "size"))
         links = pairs.where(inside)
         for end in ("a", "b"):
             links = links.join(known.select(F.col("id").alias(end), F.col("root").alias(f"{end}_root")), end)
         links = links.select("a_root", "b_root", later).select(
-            F.struct("n", F.col("a_root").alias("root")).alias("src"),
-            F.struct("n", F.col("b_root").alias("root")).alias("dst"))
+            (F.col("n") * width + F.col("a_root")).alias("src"), (F.col("n") * width + F.col("b_root")).alias("dst"))
 
+        number = ((F.col("component") - F.col("component") % width) / width).cast("int")
         found = store(connected_components(links, copies.select("id")))
         grown = (found.join(copies, "id").groupBy("component").agg(F.sum("size").alias("size"))
-                 .groupBy(F.element_at(F.array(*map(F.lit, block)), F.col("component.n").cast("int")).alias("hour"))
+                 .groupBy(F.element_at(F.array(*map(F.lit, block)), number).alias("hour"))
                  .agg(F.count(F.lit(1)).alias("components"), F.max("size").alias("largest")))
         result = grown if result is None else result.unionByName(grown)
-        last = found.where(F.col("id.n") == len(block)).select("id.root", F.col("component.root").alias("new"))
+        last = found.where(F.col("id") >= len(block) * width).select(
+            (F.col("id") % width).alias("root"), (F.col("component") % width).alias("new"))
         merged = known.join(last, "root").select("id", F.col("new").alias("root"))
     return result
 
@@ -79,6 +83,8 @@ def graph_growth(posts: DataFrame, hours_at_once: int = HOURS_AT_ONCE) -> DataFr
     vertices = store(timed.select(names.alias("id"), "hour").where("id IS NOT NULL").groupBy("id").agg(appeared))
     edges = store(timed.select(F.explode("user_mentions").alias("src"), F.col("user_name").alias("dst"), "hour")
                   .where("src != dst").groupBy("src", "dst").agg(appeared))
+    names, edges = number_graph(vertices, edges)
+    vertices = store(names.join(vertices.withColumnRenamed("id", "name"), "name").select("id", "hour"))
     pairs = store(edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(appeared))
 
     table = timed.select("hour").distinct()
