@@ -1,9 +1,11 @@
 import random
 import re
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postgraph.operators import graph as G
 from postgraph.operators import graph_sql as S
@@ -151,3 +153,20 @@ def test_numbers_follow_the_order_of_names(spark, hub_edges):
     assert sorted((name[r.src], name[r.dst], r.weight) for r in numbered.collect()) == sorted(edges)
     back = G.name_vertices(numbered, table, "src", "dst", hub_edges)
     assert sorted((r.src, name[r.dst]) for r in back.collect()) == sorted(e[:2] for e in edges)
+
+
+def test_two_hop_paths_through_a_hub_take_little_space(spark, scratch):
+    into = spark.range(50).select(F.concat(F.lit("in"), "id").alias("src"), F.lit("hub").alias("dst"))
+    out_of = spark.range(20_000).select(F.lit("hub").alias("src"), F.concat(F.lit("out"), "id").alias("dst"))
+    G.two_hop_paths(into.union(out_of)).write.parquet(f"{scratch}/paths")
+    stored = spark.read.parquet(f"{scratch}/paths")
+    assert stored.count() == stored.distinct().count() == 1_000_000
+    assert sum(p.stat().st_size for p in Path(scratch, "paths").glob("*.parquet")) < 500_000
+
+
+@pytest.mark.parametrize("task_paths", [1, 7, 1000])
+def test_two_hop_paths_do_not_depend_on_tasks(spark, task_paths):
+    rng = random.Random(5)
+    pairs = {(rng.choice("abc") if rng.random() < 0.4 else str(rng.randrange(30)), rng.choice("abcdefgh")) for _ in range(90)}
+    paths = G.two_hop_paths(spark.createDataFrame(sorted(pairs), "src string, dst string"), task_paths)
+    assert sorted(map(tuple, paths.collect())) == sorted((a, b, d) for a, b in pairs for c, d in pairs if b == c)
