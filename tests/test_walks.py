@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from postgraph.operators import embeddings as Em
 from postgraph.operators import graph_sql as S
@@ -114,6 +115,23 @@ def test_vectors_do_not_depend_on_how_the_matrix_is_cut(spark):
     assert all(np.allclose(cut[v], whole[v], atol=1e-4) for v in whole)
 
 
+def test_vectors_are_sent_a_few_times_however_many_there_are():
+    # Twenty steps of five walks from every vertex, and pairs within five steps.
+    assert [Em.group_count(n, 5 * 20 * 5 * n) for n in (10_000, 100_000, 1_000_000)] == [3, 3, 5]
+    # A vertex without company on the walks costs no more than its group.
+    assert Em.group_count(5_000_000, 0) == 5
+
+
+def test_multiplying_a_matrix_in_blocks():
+    entries = pa.table({"a": pa.array([0, 0, 3], pa.int32()), "b": pa.array([0, 3, 5], pa.int32()),
+                        "weight": pa.array(np.exp([1.0, 2.0, 3.0]), pa.float32())})
+    vectors = pa.table({"row": pa.array([5, 0, 3], pa.int32()), "base": pa.array([0.0] * 3, pa.float32()),
+                        "q": pa.array([[1.0, 0.0], [10.0, 1.0], [100.0, 0.0]], pa.list_(pa.float32()))})
+    got = {r["row"]: r["y"] for r in Em._multiply_block(entries, vectors).to_pylist()}
+    want = {0: [210.0, 1.0], 3: [23.0, 2.0], 5: [300.0, 0.0]}
+    assert got.keys() == want.keys() and all(np.allclose(got[v], want[v]) for v in want)
+
+
 def test_embeddings_without_walks_or_company(spark):
     none = spark.createDataFrame([], "path array<string>")
     assert Em.vertex_embeddings(none).collect() == []
